@@ -474,3 +474,31 @@ def stockout_alerts(spark: SparkSession, root: str, as_of: dt.date = AS_OF, days
                     bound: str = "yhat_lower") -> DataFrame:
     i = Inputs(spark, root)
     return inv.stockout_alerts(i.inventory, _tsb(i), as_of, days, bound)
+
+
+# --- fitted forecasts --------------------------------------------------------------------------
+
+from replenix.operators.forecast import fitted
+
+
+def _dense(i: Inputs) -> DataFrame:
+    return series.fill_date_gaps(series.daily_demand(i.sales))
+
+
+def stationarity_test(spark: SparkSession, root: str) -> DataFrame:
+    """ADF test per SKU deciding the differencing order of its daily series."""
+    return fitted.stationarity_test(_dense(Inputs(spark, root)))
+
+
+def forecast_sarima(spark: SparkSession, root: str, horizon: int = 30) -> DataFrame:
+    """Seasonal ARIMA forecasts per SKU, d chosen by the ADF test, with in-sample metrics."""
+    dense = _dense(Inputs(spark, root))
+    return fitted.forecast_sarima(dense, horizon, d=fitted.stationarity_test(dense))
+
+
+def forecast_trend_seasonal(spark: SparkSession, root: str, horizon: int = 30,
+                            mode: str = "multiplicative") -> DataFrame:
+    """Trend-and-seasonality forecasts per SKU with holiday, payday and price regressors."""
+    i = Inputs(spark, root)
+    design = fitted.trend_seasonal_design(_dense(i), i.sales, i.t.holidays, i.t.exchange_rates, horizon)
+    return fitted.forecast_trend_seasonal(design, mode)

@@ -460,3 +460,8 @@ ORACLES: dict[str, str] = {
           (SELECT *, row_number() OVER (PARTITION BY sku_id ORDER BY date) AS rn FROM tsb) GROUP BY sku_id) t ON i.sku_id = t.sku_id
         WHERE i.current_stock IS NOT NULL AND i.current_stock < t.th"""),
 }
+
+ORACLES["stream_daily_demand"] = _q(CLEAN_SALES_CTE, body="""SELECT sku_id, date, sum(quantity_sold) AS quantity_sold,
+    count(*) AS n_lines FROM cs
+    WHERE sku_id IS NOT NULL AND received_at < CAST(date + 4 AS TIMESTAMP) AT TIME ZONE 'UTC'
+    GROUP BY sku_id, date""")
