@@ -18,7 +18,7 @@ from replenix.operators.forecast import native
 from replenix.plans.common import AS_OF, Inputs
 from replenix.session import run_dir
 from replenix.sources import schemas
-from replenix.sources.files import export_csv, read_latest_snapshot, write_snapshot
+from replenix.sources.files import export_csv, read_csv_export, read_latest_snapshot, write_snapshot
 
 FEATURES = T.StructType([
     T.StructField("record_id", T.LongType()), T.StructField("sku_id", T.StringType()),
@@ -88,7 +88,7 @@ def upload_sales(spark: SparkSession, root: str, out: str | None = None, upload:
     features = enrich.engineer_features(cleaned, i.t.exchange_rates)
     path = f"{_out(spark, out, 'upload_sales')}/processed_sales_csv"
     export_csv(features, path)
-    return spark.read.schema(FEATURES).option("header", True).csv(path)
+    return read_csv_export(spark, path, FEATURES)
 
 
 def validation_findings(i: Inputs, as_of: dt.date = AS_OF) -> DataFrame:
