@@ -72,19 +72,26 @@ REC_COLUMNS = ("sku_id", "sku_name", "current_stock", "avg_daily_demand", "safet
                "min_order_qty")
 
 
-def reorder_recommendations(inventory: DataFrame, sales: DataFrame, primary: DataFrame,
+def line_demand(sales: DataFrame) -> DataFrame:
+    """Mean quantity per sales line for each SKU (the policy's average demand)."""
+    return (sales.where(F.col("sku_id").isNotNull()).groupBy("sku_id")
+                 .agg(F.avg("quantity_sold").alias("avg_line_demand")))
+
+
+def reorder_recommendations(inventory: DataFrame, sales: DataFrame | None, primary: DataFrame,
                             default_avg: float = rules.DEFAULT_AVG_DEMAND,
-                            cover_days: int = rules.COVER_DAYS) -> DataFrame:
+                            cover_days: int = rules.COVER_DAYS, demand: DataFrame | None = None) -> DataFrame:
     """Rule-of-thumb reorder policy over every current inventory SKU.
 
     avg = mean quantity per sales line (``default_avg`` without sales);
     safety = max(3 avg, min_stock_level or 10); point = avg * L + safety;
     reorder when stock <= point, for max(MOQ, trunc(avg (L + 14) - stock)).
     SKUs without a usable primary supplier use their own lead time (or 7),
-    MOQ 50 and ``Unknown Supplier``.
+    MOQ 50 and ``Unknown Supplier``. ``demand`` (from :func:`line_demand`)
+    replaces ``sales`` when the averages are already computed.
     """
-    avg = (sales.where(F.col("sku_id").isNotNull()).groupBy("sku_id")
-                .agg(F.avg("quantity_sold").alias("_avg")))
+    demand = line_demand(sales) if demand is None else demand
+    avg = demand.select("sku_id", F.col("avg_line_demand").alias("_avg"))
     p = (primary.where(F.col("supplier_found"))
                 .select("sku_id", F.col("supplier_name").alias("_sname"),
                         F.col("lead_time_days").alias("_plead"), F.col("min_order_qty").alias("_pmoq")))

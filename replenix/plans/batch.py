@@ -202,7 +202,7 @@ def forecast_demand_tables(spark: SparkSession, root: str, models=MODELS, horizo
     forecasts, metrics = [], []
     cols = list(native.FORECAST_COLUMNS)
     if "sarima" in members:
-        fit = fitted.forecast_sarima(dense, horizon, d=fitted.stationarity_test(dense))
+        fit = fitted.forecast_sarima(dense, horizon)
         fit.write.mode("overwrite").parquet(f"{base}/sarima")
         fit = spark.read.parquet(f"{base}/sarima")
         forecasts.append(fit.where(F.col("date").isNotNull()).select(*cols))

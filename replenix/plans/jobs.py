@@ -492,8 +492,7 @@ def stationarity_test(spark: SparkSession, root: str) -> DataFrame:
 
 def forecast_sarima(spark: SparkSession, root: str, horizon: int = 30) -> DataFrame:
     """Seasonal ARIMA forecasts per SKU, d chosen by the ADF test, with in-sample metrics."""
-    dense = _dense(Inputs(spark, root))
-    return fitted.forecast_sarima(dense, horizon, d=fitted.stationarity_test(dense))
+    return fitted.forecast_sarima(_dense(Inputs(spark, root)), horizon)
 
 
 def forecast_trend_seasonal(spark: SparkSession, root: str, horizon: int = 30,

@@ -28,7 +28,7 @@ def _latest_version(spark: SparkSession, path: str, below: int) -> DataFrame | N
     return None if v is None else df.where(F.col("batch_id") == v).drop("batch_id")
 
 
-def _writer(spark: SparkSession, inventory: DataFrame, sales: DataFrame, primary: DataFrame, out: str,
+def _writer(spark: SparkSession, inventory: DataFrame, demand: DataFrame, primary: DataFrame, out: str,
             as_of: dt.date):
     def write(changed: DataFrame, batch_id: int) -> None:
         rows = changed.select("sku_id", F.col("latest.seq").alias("seq"), F.col("latest.new_stock").alias("new_stock"),
@@ -40,7 +40,7 @@ def _writer(spark: SparkSession, inventory: DataFrame, sales: DataFrame, primary
               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy("batch_id").parquet(f"{out}/latest_stock"))
         updated = apply_latest(inventory, state, as_of)
-        alerts = inv.stock_alerts(inv.reorder_recommendations(updated, sales, primary))
+        alerts = inv.stock_alerts(inv.reorder_recommendations(updated, None, primary, demand=demand))
         (alerts.withColumn("batch_id", F.lit(batch_id))
                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                .partitionBy("batch_id").parquet(f"{out}/alert_history"))
@@ -60,7 +60,18 @@ def apply_latest(inventory: DataFrame, latest: DataFrame, as_of: dt.date) -> Dat
 def run_stock_alert_stream(spark: SparkSession, inbox: str, inventory: DataFrame, sales: DataFrame,
                            primary: DataFrame, out: str, checkpoint: str, as_of: dt.date,
                            files_per_batch: int = 1, available_now: bool = True):
-    """Start (and with ``available_now`` run to completion) the stock-update stream over ``inbox``."""
+    """Start (and with ``available_now`` run to completion) the stock-update stream over ``inbox``.
+
+    The static inputs (current inventory, per-SKU line demand, primary
+    suppliers) are written once under ``out`` and read back, so a micro-batch
+    never recomputes them from the sales history.
+    """
+    for name, df in (("static_inventory", inventory), ("static_demand", inv.line_demand(sales)),
+                     ("static_primary", primary)):
+        df.write.mode("overwrite").parquet(f"{out}/{name}")
+    inventory = spark.read.parquet(f"{out}/static_inventory")
+    demand = spark.read.parquet(f"{out}/static_demand")
+    primary = spark.read.parquet(f"{out}/static_primary")
     updates = (spark.readStream.schema(schemas.STOCK_UPDATES).option("maxFilesPerTrigger", files_per_batch)
                     .parquet(inbox))
     known = inventory.select("sku_id")
@@ -68,7 +79,7 @@ def run_stock_alert_stream(spark: SparkSession, inbox: str, inventory: DataFrame
     state = accepted.groupBy("sku_id").agg(F.max_by(F.struct("seq", "new_stock"), "seq").alias("latest"),
                                            F.count(F.lit(1)).alias("n_updates"))
     writer = (state.writeStream.outputMode("update")
-                   .foreachBatch(_writer(spark, inventory, sales, primary, out, as_of))
+                   .foreachBatch(_writer(spark, inventory, demand, primary, out, as_of))
                    .option("checkpointLocation", checkpoint))
     query = writer.trigger(availableNow=True).start() if available_now else writer.start()
     if available_now:
