@@ -37,15 +37,18 @@ def series_positions(df: DataFrame, key: str = "sku_id", order: Sequence[str] =
     """
     day, tiebreak = order[0], list(order[1:])
     in_day = Window.partitionBy(key, day).orderBy(*tiebreak)
-    ranked = df.withColumn("_rank_in_day", F.row_number().over(in_day) - 1)
-    counts = df.groupBy(key, day).agg(F.count(F.lit(1)).alias("_n_day"))
+    ranked = (df.withColumn("_rank_in_day", F.row_number().over(in_day) - 1)
+                .withColumn("_n_day", F.count(F.lit(1)).over(Window.partitionBy(key, day))))
+    # One row per (key, day) taken from the ranked rows: the same exchange feeds
+    # both branches, so the fact table is scanned and shuffled once.
+    counts = ranked.where(F.col("_rank_in_day") == 0).select(key, day, "_n_day")
     by_day = Window.partitionBy(key).orderBy(day)
     offsets = counts.select(
         key, day,
         F.coalesce(F.sum("_n_day").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
         F.sum("_n_day").over(Window.partitionBy(key)).alias("_n"),
     )
-    return (ranked.join(offsets, [key, day])
+    return (ranked.drop("_n_day").join(offsets, [key, day])
                   .withColumn("_pos", F.col("_offset") + F.col("_rank_in_day"))
                   .drop("_offset", "_rank_in_day"))
 
