@@ -206,7 +206,7 @@ def compliance_summary(violations: DataFrame) -> DataFrame:
 FINDING_SCHEMA = "section string, rule string, subject string, n_rows bigint, observed double, threshold double"
 
 
-def _finding(df: DataFrame, section: str, rule: str, subject=None, n_rows=None, observed=None, threshold=None) -> DataFrame:
+def finding(df: DataFrame, section: str, rule: str, subject=None, n_rows=None, observed=None, threshold=None) -> DataFrame:
     def lit_or(c, typ):
         if c is None:
             return F.lit(None).cast(typ)

@@ -77,7 +77,7 @@ def blocked_window(df: DataFrame, columns: Callable[[Window], dict[str, Column]]
     return out.where(~F.col("_halo")).drop("_halo", "_blk")
 
 
-def _series(cs: DataFrame, block_rows: int) -> DataFrame:
+def _series(cs: DataFrame) -> DataFrame:
     return series_positions(cs.where(F.col("sku_id").isNotNull()))
 
 
@@ -87,14 +87,14 @@ def lag_columns(w: Window, lags: Sequence[int] = (1, 7, 14, 30), value: str = "q
 
 def lag_features(cs: DataFrame, lags: Sequence[int] = (1, 7, 14, 30), block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Quantity of the line k positions earlier in the SKU's series (rows, not days)."""
-    s = _series(cs, block_rows)
+    s = _series(cs)
     out = blocked_window(s, lambda w: lag_columns(w, lags), reach=max(lags), block_rows=block_rows)
     return out.select("record_id", "sku_id", "date", "quantity_sold", *[f"lag_{k}" for k in lags])
 
 
 def time_since_last_sale(cs: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Days since the SKU's previous line; 0 on the same day, NULL on the first line."""
-    s = _series(cs, block_rows)
+    s = _series(cs)
     out = blocked_window(s, lambda w: {"days_since_last": F.datediff("date", F.lag("date", 1).over(w))},
                          reach=1, block_rows=block_rows)
     return out.select("record_id", "sku_id", "date", "days_since_last")
@@ -111,7 +111,7 @@ def rolling_columns(w: Window, n: int = 7, value: str = "quantity_sold", mean: s
 
 def rolling_stats(cs: DataFrame, n: int = 7, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Trailing n-line mean and sample deviation, current line included."""
-    s = _series(cs, block_rows)
+    s = _series(cs)
     out = blocked_window(s, lambda w: rolling_columns(w, n), reach=n - 1 if n > 1 else 1, block_rows=block_rows)
     return out.select("record_id", "sku_id", "date", "quantity_sold", "rolling_mean", "rolling_std")
 

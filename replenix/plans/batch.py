@@ -97,7 +97,7 @@ def validation_findings(i: Inputs, as_of: dt.date = AS_OF) -> DataFrame:
     daily = series.daily_demand(cs)
     dense = series.fill_date_gaps(daily)
     current = i.inventory
-    f = quality._finding
+    f = quality.finding
     checked = quality.check_contract(cs, "sales")
     schema_errors = (checked.select(F.explode("reasons").alias("_rule")).groupBy("_rule")
                             .agg(F.count(F.lit(1)).alias("_n"))
@@ -155,20 +155,20 @@ def forecast_replenishment(spark: SparkSession, root: str, as_of: dt.date = AS_O
     i = Inputs(spark, root)
     cs = i.sales
     forecast = native.forecast_tsb(series.daily_demand(cs))
-    forecast.write.mode("overwrite").parquet(f"{base}/forecast")
+    forecast.write.mode("errorifexists").parquet(f"{base}/forecast")
     forecast = spark.read.schema(schemas.FORECAST).parquet(f"{base}/forecast")
     stats = series.demand_stats(cs)
     primary = i.primary
     current = i.inventory
     safety = inv.safety_stock(stats, primary, service_level)
     plan = inv.reorder_plan(current, stats, safety, primary, forecast)
-    plan.write.mode("overwrite").parquet(f"{base}/reorder_plan")
+    plan.write.mode("errorifexists").parquet(f"{base}/reorder_plan")
     plan = spark.read.parquet(f"{base}/reorder_plan")
-    inv.stockout_alerts(current, forecast, as_of).write.mode("overwrite").parquet(f"{base}/stockout_alerts")
+    inv.stockout_alerts(current, forecast, as_of).write.mode("errorifexists").parquet(f"{base}/stockout_alerts")
     orders = (plan.where(F.col("reorder_needed")).groupBy("supplier_name")
                   .agg(F.sort_array(F.collect_list(F.struct("sku_id", "reorder_quantity"))).alias("lines"),
                        F.sum("reorder_quantity").cast("long").alias("total_items")))
-    orders.write.mode("overwrite").parquet(f"{base}/purchase_orders")
+    orders.write.mode("errorifexists").parquet(f"{base}/purchase_orders")
     return plan.select(*inv.PLAN_COLUMNS)
 
 
@@ -196,14 +196,14 @@ def forecast_demand_tables(spark: SparkSession, root: str, models=MODELS, horizo
     i = Inputs(spark, root)
     sales = cleaning.select_series(i.sales, sku_ids)
     daily = series.daily_demand(sales)
-    series.fill_date_gaps(daily).write.mode("overwrite").parquet(f"{base}/daily_panel")
+    series.fill_date_gaps(daily).write.mode("errorifexists").parquet(f"{base}/daily_panel")
     dense = spark.read.parquet(f"{base}/daily_panel")
     members = [m for m in ("sarima", "trend_seasonal", "tsb") if m in models or "ensemble" in models]
     forecasts, metrics = [], []
     cols = list(native.FORECAST_COLUMNS)
     if "sarima" in members:
         fit = fitted.forecast_sarima(dense, horizon)
-        fit.write.mode("overwrite").parquet(f"{base}/sarima")
+        fit.write.mode("errorifexists").parquet(f"{base}/sarima")
         fit = spark.read.parquet(f"{base}/sarima")
         forecasts.append(fit.where(F.col("date").isNotNull()).select(*cols))
         metrics.append(fit.groupBy("sku_id", "model").agg(F.first("fit_mape").alias("mape"),
@@ -212,7 +212,7 @@ def forecast_demand_tables(spark: SparkSession, root: str, models=MODELS, horizo
     if "trend_seasonal" in members:
         design = fitted.trend_seasonal_design(dense, sales, i.t.holidays, i.t.exchange_rates, horizon)
         fit = fitted.forecast_trend_seasonal(design)
-        fit.write.mode("overwrite").parquet(f"{base}/trend_seasonal")
+        fit.write.mode("errorifexists").parquet(f"{base}/trend_seasonal")
         fit = spark.read.parquet(f"{base}/trend_seasonal")
         forecasts.append(fit.where(F.col("date").isNotNull()).select(*cols))
         metrics.append(fit.groupBy("sku_id", "model").agg(F.first("fit_mape").alias("mape"),
@@ -236,8 +236,8 @@ def forecast_demand_tables(spark: SparkSession, root: str, models=MODELS, horizo
         ens = native.blend_forecasts(allf, weights.select("sku_id", "model", "weight"))
         allf = allf.unionByName(ens)
     result = allf.where(F.col("model").isin(*models))
-    result.write.mode("overwrite").parquet(f"{base}/forecasts")
-    allm.write.mode("overwrite").parquet(f"{base}/metrics")
+    result.write.mode("errorifexists").parquet(f"{base}/forecasts")
+    allm.write.mode("errorifexists").parquet(f"{base}/metrics")
     return spark.read.parquet(f"{base}/forecasts"), spark.read.parquet(f"{base}/metrics")
 
 

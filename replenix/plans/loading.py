@@ -166,7 +166,7 @@ def initial_load(spark: SparkSession, root: str, out: str | None = None) -> Data
     mapping = insert_missing_sku_suppliers(spark, root, out=base)
     events = insert_missing_events(spark, root, out=base)
     report = integrity_findings(sales, Inputs(spark, root).t.sales_raw, products, inventory, suppliers, mapping, events)
-    report.write.mode("overwrite").parquet(f"{base}/integrity_report")
+    report.write.mode("errorifexists").parquet(f"{base}/integrity_report")
     counts = None
     for name, df in (("products", products), ("sales", sales), ("inventory", inventory), ("suppliers", suppliers),
                      ("sku_suppliers", mapping), ("calendar_events", events)):

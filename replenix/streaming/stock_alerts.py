@@ -12,6 +12,7 @@ that batch id. Updates for unknown SKUs and NULL stock are ignored.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -66,12 +67,12 @@ def run_stock_alert_stream(spark: SparkSession, inbox: str, inventory: DataFrame
     suppliers) are written once under ``out`` and read back, so a micro-batch
     never recomputes them from the sales history.
     """
-    for name, df in (("static_inventory", inventory), ("static_demand", inv.line_demand(sales)),
-                     ("static_primary", primary)):
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
-    inventory = spark.read.parquet(f"{out}/static_inventory")
-    demand = spark.read.parquet(f"{out}/static_demand")
-    primary = spark.read.parquet(f"{out}/static_primary")
+    static = f"{out}/static/{uuid.uuid4().hex}"  # fresh per start; earlier starts' copies stay
+    for name, df in (("inventory", inventory), ("demand", inv.line_demand(sales)), ("primary", primary)):
+        df.write.parquet(f"{static}/{name}")
+    inventory = spark.read.parquet(f"{static}/inventory")
+    demand = spark.read.parquet(f"{static}/demand")
+    primary = spark.read.parquet(f"{static}/primary")
     updates = (spark.readStream.schema(schemas.STOCK_UPDATES).option("maxFilesPerTrigger", files_per_batch)
                     .parquet(inbox))
     known = inventory.select("sku_id")
