@@ -95,22 +95,25 @@ def supply_histogram(recs: DataFrame, bins: int = 20, column: str = "days_of_sup
 def profile_table(df: DataFrame) -> DataFrame:
     """Row count, missing and blank values, distinct values per column, and duplicate rows.
 
-    One pass computes every per-column figure; duplicate rows come from one
-    whole-row aggregate.
+    NULL and blank counts come from one pass. Each column's distinct count is
+    its own grouped aggregate over that one column: several exact distinct
+    counts in a single aggregate would make Spark copy every row once per
+    column. Duplicate rows come from one whole-row aggregate.
     """
     text = {f.name for f in df.schema.fields if f.dataType.simpleString() == "string"}
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for c in df.columns:
         aggs.append(F.count_if(F.col(c).isNull()).alias(f"null__{c}"))
         aggs.append((F.count_if(F.trim(F.col(c)) == "") if c in text else F.lit(0).cast("long")).alias(f"blank__{c}"))
-        aggs.append(F.countDistinct(F.col(c)).alias(f"distinct__{c}"))
-    wide = df.agg(*aggs)
-    distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("_distinct_rows"))
-    j = _one_row(wide, distinct_rows)
+    frames = [df.agg(*aggs), df.distinct().agg(F.count(F.lit(1)).alias("_distinct_rows"))]
+    for c in df.columns:
+        frames.append(df.select(c).where(F.col(c).isNotNull()).groupBy(c).count()
+                        .agg(F.count(F.lit(1)).alias(f"distinct__{c}")))
+    j = _one_row(*frames)
     entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"null__{c}").alias("n_null"),
                                  F.col(f"blank__{c}").cast("long").alias("n_blank"),
                                  F.col(f"distinct__{c}").alias("n_distinct")) for c in df.columns])
-    return (j.select("_rows", "_distinct_rows", F.posexplode(entries).alias("_i", "e"))
+    return (j.select("_rows", "_distinct_rows", F.explode(entries).alias("e"))
              .select(F.col("e.column_name").alias("column_name"), F.col("_rows").alias("n_rows"),
                      F.lit(len(df.columns)).alias("n_columns"), F.col("e.n_null").alias("n_null"),
                      F.col("e.n_blank").alias("n_blank"), F.col("e.n_distinct").alias("n_distinct"),

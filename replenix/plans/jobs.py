@@ -207,9 +207,18 @@ def available_skus(spark: SparkSession, root: str) -> DataFrame:
 # --- quality -----------------------------------------------------------------------------------
 
 
-def check_contract(spark: SparkSession, root: str, kind: str = "sales") -> DataFrame:
-    """Validity and broken rules of each cleaned line against the sales contract."""
-    return quality.check_contract(Inputs(spark, root).sales, kind).select("record_id", "valid", "reasons")
+def check_contract(spark: SparkSession, root: str, kind: str = "sales", quarantine: str | None = None) -> DataFrame:
+    """Validity and broken rules of each cleaned line against the sales contract.
+
+    Schema problems raise before any data is read. Rejected lines are written
+    to their own quarantine table (under ``quarantine``, default a fresh
+    folder of this run) and the checked rows are returned.
+    """
+    from replenix.session import run_dir
+    checked = quality.check_contract(Inputs(spark, root).sales, kind)
+    _, rejected = quality.split_valid(checked)
+    rejected.write.mode("errorifexists").parquet(quarantine or f"{run_dir(spark, 'check_contract')}/rejected_sales")
+    return checked.select("record_id", "valid", "reasons")
 
 
 def check_forecast_input(spark: SparkSession, root: str) -> DataFrame:

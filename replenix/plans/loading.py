@@ -109,9 +109,10 @@ def integrity_findings(sales: DataFrame, raw_sales: DataFrame, products: DataFra
     """Orphan foreign keys, duplicate keys and NULL required values as one findings table."""
     def orphans(child: DataFrame, col: str, parent: DataFrame, pcol: str, table: str) -> DataFrame:
         keys = parent.select(F.col(pcol).alias(col)).distinct()
-        return (child.where(F.col(col).isNotNull()).join(keys, col, "left_anti")
-                     .groupBy(F.col(col).alias("subject")).agg(F.count(F.lit(1)).alias("n_rows"))
-                     .select(F.lit("orphan").alias("check"), F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
+        # Count per key first (combined map-side), then anti-join the small distinct set.
+        counts = child.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n_rows"))
+        return (counts.join(keys, col, "left_anti").withColumnRenamed(col, "subject")
+                      .select(F.lit("orphan").alias("check"), F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
                              "subject", "n_rows"))
 
     def dups(df: DataFrame, keys, table: str) -> DataFrame:

@@ -465,3 +465,28 @@ ORACLES["stream_daily_demand"] = _q(CLEAN_SALES_CTE, body="""SELECT sku_id, date
     count(*) AS n_lines FROM cs
     WHERE sku_id IS NOT NULL AND received_at < CAST(date + 4 AS TIMESTAMP) AT TIME ZONE 'UTC'
     GROUP BY sku_id, date""")
+
+# Current inventory after queued stock updates: the accepted update with the highest seq wins.
+UPDATED_INVENTORY_CTE = """
+accepted AS (
+  SELECT u.sku_id, arg_max(u.new_stock, u.seq) AS new_stock, count(*) AS n
+  FROM stock_updates u JOIN cur_inv i ON u.sku_id = i.sku_id WHERE u.new_stock IS NOT NULL GROUP BY u.sku_id
+),
+cur_inv_upd AS (
+  SELECT i.sku_id, i.sku_name, CASE WHEN a.sku_id IS NOT NULL THEN a.new_stock ELSE i.current_stock END AS current_stock,
+         i.min_stock_level, i.supplier_lead_time, i.expiry_date,
+         CASE WHEN a.sku_id IS NOT NULL THEN DATE '2025-12-31' ELSE i.last_restock_date END AS last_restock_date,
+         COALESCE(a.n, 0) AS updated_count
+  FROM cur_inv i LEFT JOIN accepted a ON i.sku_id = a.sku_id
+)"""
+
+ORACLES["apply_stock_updates"] = _q(INVENTORY_CTE, UPDATED_INVENTORY_CTE,
+                                    body="SELECT sku_id, current_stock, last_restock_date, updated_count FROM cur_inv_upd")
+ORACLES["stream_stock_alerts"] = _q(CLEAN_SALES_CTE, INVENTORY_CTE, UPDATED_INVENTORY_CTE, PRIMARY_CTE,
+                                    RECS_CTE.replace("FROM cur_inv i LEFT JOIN avgq", "FROM cur_inv_upd i LEFT JOIN avgq"),
+                                    ALERTS_CTE, body="SELECT * FROM alerts")
+ORACLES["upsert_inventory"] = _q(INVENTORY_CTE, body="SELECT * FROM cur_inv")
+ORACLES["build_product_dim"] = _q(CLEAN_SALES_CTE, body="""SELECT p.sku_id, p.sku_name, p.category, p.base_price, p.expiry_days,
+    CASE WHEN p.seasonality IS NOT NULL THEN '[' || array_to_string(p.seasonality.peak_months, ',') || ']' END AS peak_months,
+    p.seasonality.peak_boost AS peak_boost
+    FROM products p WHERE p.sku_id IN (SELECT sku_id FROM cs WHERE sku_id IS NOT NULL)""")

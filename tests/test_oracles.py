@@ -29,4 +29,4 @@ def test_job_matches_reference_sql(spark, folder, name):
 
 
 def test_every_oracle_has_a_job():
-    assert BATCH_ONLY <= {"stream_daily_demand"}
+    assert BATCH_ONLY <= {"stream_daily_demand", "stream_stock_alerts"}
