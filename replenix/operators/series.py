@@ -24,19 +24,24 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 # Series order of sales lines within a SKU: date, then the line id, then quantity.
 SERIES_ORDER = ("date", "record_id", "quantity_sold")
+# Further tie-breaks (NULL first) so repeated lines that differ only in price or name
+# always get the same positions, run after run.
+TIEBREAK = ("price", "sku_name")
 # Lines per window block; each block is sorted within one task.
 BLOCK_ROWS = 1 << 20
 
 
-def series_positions(df: DataFrame, key: str = "sku_id", order: Sequence[str] = SERIES_ORDER) -> DataFrame:
+def series_positions(df: DataFrame, key: str = "sku_id", order: Sequence[str] = SERIES_ORDER,
+                     tiebreak: Sequence[str] = TIEBREAK) -> DataFrame:
     """Add ``_pos`` (0-based position of the line in its key's series) and ``_n`` (lines of the key).
 
     The first order column must be a day-grain column; the rest break ties
     within a day. Offsets come from a per-(key, day) count table whose windows
     are bounded by the number of days.
     """
-    day, tiebreak = order[0], list(order[1:])
-    in_day = Window.partitionBy(key, day).orderBy(*tiebreak)
+    day = order[0]
+    ties = list(order[1:]) + [c for c in tiebreak if c in df.columns]
+    in_day = Window.partitionBy(key, day).orderBy(*ties)
     ranked = (df.withColumn("_rank_in_day", F.row_number().over(in_day) - 1)
                 .withColumn("_n_day", F.count(F.lit(1)).over(Window.partitionBy(key, day))))
     # One row per (key, day) taken from the ranked rows: the same exchange feeds
@@ -130,7 +135,7 @@ def recent_demand(cs: DataFrame, n: int = 30) -> DataFrame:
                   F.avg("quantity_sold").alias("mean_demand"),
                   F.stddev_samp("quantity_sold").alias("std_demand")))
     first = s.groupBy("sku_id").agg(
-        F.min_by("sku_name", F.struct(*[F.col(c) for c in SERIES_ORDER])).alias("sku_name"))
+        F.min_by("sku_name", F.struct(*[F.col(c) for c in (*SERIES_ORDER, *TIEBREAK)])).alias("sku_name"))
     return tail.join(first, "sku_id").select("sku_id", "sku_name", "n_rows", "mean_demand", "std_demand")
 
 

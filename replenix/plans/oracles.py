@@ -161,7 +161,7 @@ tsb AS (
 
 SERIES_CTE = """
 ser AS (
-  SELECT *, row_number() OVER (PARTITION BY sku_id ORDER BY date, record_id, quantity_sold) AS rn
+  SELECT *, row_number() OVER (PARTITION BY sku_id ORDER BY date, record_id, quantity_sold, price NULLS FIRST, sku_name NULLS FIRST) AS rn
   FROM cs WHERE sku_id IS NOT NULL
 )"""
 
@@ -490,3 +490,89 @@ ORACLES["build_product_dim"] = _q(CLEAN_SALES_CTE, body="""SELECT p.sku_id, p.sk
     CASE WHEN p.seasonality IS NOT NULL THEN '[' || array_to_string(p.seasonality.peak_months, ',') || ']' END AS peak_months,
     p.seasonality.peak_boost AS peak_boost
     FROM products p WHERE p.sku_id IN (SELECT sku_id FROM cs WHERE sku_id IS NOT NULL)""")
+
+CORRECTED_CTE = """
+csc AS (
+  SELECT c.* REPLACE (CASE WHEN c.price < b.min_price THEN b.min_price WHEN c.price > b.max_price THEN b.max_price
+                           ELSE c.price END AS price)
+  FROM cs c LEFT JOIN price_bands b ON c.sku_id = b.sku_id
+)"""
+
+
+def _features_sql(source: str) -> str:
+    return f"""
+sf AS (
+  SELECT *, row_number() OVER (PARTITION BY sku_id ORDER BY date, record_id, quantity_sold, price NULLS FIRST, sku_name NULLS FIRST) AS rn
+  FROM {source} WHERE sku_id IS NOT NULL
+)
+SELECT s.record_id, s.sku_id, s.date, s.sku_id || '_' || strftime(s.date, '%Y%m%d') AS daily_sku_id_date,
+  CAST(year(s.date) AS INTEGER) AS year, CAST(month(s.date) AS INTEGER) AS month, CAST(day(s.date) AS INTEGER) AS day,
+  CAST(isodow(s.date) - 1 AS INTEGER) AS day_of_week, CAST(weekofyear(s.date) AS INTEGER) AS week_of_year,
+  CAST(quarter(s.date) AS INTEGER) AS quarter, CAST(dayofyear(s.date) AS INTEGER) AS day_of_year,
+  isodow(s.date) >= 6 AS is_weekend,
+  CASE WHEN month(s.date) <= 4 THEN 'Term1' WHEN month(s.date) <= 8 THEN 'Term2' ELSE 'Term3' END AS school_term,
+  s.quantity_sold, s.price,
+  CAST(datediff('day', lag(s.date) OVER w, s.date) AS INTEGER) AS time_since_last_sale,
+  lag(s.quantity_sold, 1) OVER w AS lag_1, lag(s.quantity_sold, 7) OVER w AS lag_7,
+  lag(s.quantity_sold, 14) OVER w AS lag_14, lag(s.quantity_sold, 30) OVER w AS lag_30,
+  avg(s.quantity_sold) OVER (w ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS rolling_avg,
+  x.exchange_rate, s.price / x.exchange_rate AS price_usd
+FROM sf s LEFT JOIN exchange_rates x ON strftime(s.date, '%Y-%m') = x.period
+WINDOW w AS (PARTITION BY s.sku_id ORDER BY s.rn)"""
+
+
+ORACLES["engineer_features"] = "WITH " + CLEAN_SALES_CTE + "," + _features_sql("cs")
+ORACLES["upload_sales"] = ORACLES["engineer_features"]
+ORACLES["prepare_sales"] = "WITH " + CLEAN_SALES_CTE + "," + CORRECTED_CTE + "," + _features_sql("csc")
+
+ORACLES["model_features"] = _q(CLEAN_SALES_CTE, body="""SELECT s.record_id, s.sku_id, s.date, s.quantity_sold,
+    COALESCE(x.exchange_rate, 1.0) AS exchange_rate, s.price / COALESCE(x.exchange_rate, 1.0) AS price_usd,
+    COALESCE((SELECT arg_max(t.term, t.s) FROM (VALUES
+        ('Term1', DATE '2024-01-15', DATE '2024-04-05'), ('Term2', DATE '2024-05-06', DATE '2024-08-09'),
+        ('Term3', DATE '2024-09-10', DATE '2024-12-15'), ('Term1', DATE '2025-01-15', DATE '2025-04-05'),
+        ('Term2', DATE '2025-05-06', DATE '2025-08-09'), ('Term3', DATE '2025-09-10', DATE '2025-12-15')) t(term, s, e)
+      WHERE s.date BETWEEN t.s AND t.e), 'Holiday') AS school_term,
+    day(s.date) > 25 OR s.date = last_day(s.date) AS is_payday, s.is_public_holiday AS is_holiday,
+    lag(s.quantity_sold, 1) OVER w AS lag_1, lag(s.quantity_sold, 7) OVER w AS lag_7,
+    lag(s.quantity_sold, 14) OVER w AS lag_14, lag(s.quantity_sold, 30) OVER w AS lag_30,
+    avg(s.quantity_sold) OVER (w ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS rolling_avg_7d,
+    stddev_samp(s.quantity_sold) OVER (w ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS rolling_std_7d
+    FROM (SELECT *, row_number() OVER (PARTITION BY sku_id ORDER BY date, record_id, quantity_sold, price NULLS FIRST, sku_name NULLS FIRST) AS rn
+          FROM cs WHERE sku_id IS NOT NULL) s
+    LEFT JOIN exchange_rates x ON strftime(s.date, '%Y-%m') = x.period
+    WINDOW w AS (PARTITION BY s.sku_id ORDER BY s.rn)""")
+
+ORACLES["check_integrity"] = _q(CLEAN_SALES_CTE, body="""
+    SELECT 'orphan' AS "check", 'sku_suppliers' AS table_name, 'supplier_id' AS column_name, supplier_id AS subject, count(*) AS n_rows
+      FROM sku_suppliers WHERE supplier_id IS NOT NULL AND supplier_id NOT IN (SELECT supplier_id FROM suppliers WHERE supplier_id IS NOT NULL) GROUP BY supplier_id
+    UNION ALL SELECT 'orphan', 'sku_suppliers', 'sku_id', sku_id, count(*)
+      FROM sku_suppliers WHERE sku_id IS NOT NULL AND sku_id NOT IN (SELECT sku_id FROM products WHERE sku_id IS NOT NULL) GROUP BY sku_id
+    UNION ALL SELECT 'orphan', 'inventory', 'sku_id', sku_id, count(*)
+      FROM inventory WHERE sku_id IS NOT NULL AND sku_id NOT IN (SELECT sku_id FROM products WHERE sku_id IS NOT NULL) GROUP BY sku_id
+    UNION ALL SELECT 'orphan', 'sales', 'sku_id', sku_id, count(*)
+      FROM cs WHERE sku_id IS NOT NULL AND sku_id NOT IN (SELECT sku_id FROM products WHERE sku_id IS NOT NULL) GROUP BY sku_id
+    UNION ALL SELECT 'duplicate', 'suppliers', 'supplier_id', supplier_id, count(*) FROM suppliers GROUP BY supplier_id HAVING count(*) > 1
+    UNION ALL SELECT 'duplicate', 'sku_suppliers', 'sku_id,supplier_id', concat_ws('|', sku_id, supplier_id), count(*)
+      FROM sku_suppliers GROUP BY sku_id, supplier_id HAVING count(*) > 1
+    UNION ALL SELECT 'duplicate', 'calendar_events', 'date,name', concat_ws('|', strftime(date, '%Y-%m-%d'), name), count(*)
+      FROM calendar_events GROUP BY date, name HAVING count(*) > 1
+    UNION ALL SELECT 'duplicate', 'products', 'sku_id', sku_id, count(*) FROM products GROUP BY sku_id HAVING count(*) > 1
+    UNION ALL SELECT * FROM (
+      SELECT 'null', 'sales_raw', c, c, n FROM (
+        SELECT 'date' AS c, count(*) FILTER (WHERE date IS NULL) AS n FROM sales_raw
+        UNION ALL SELECT 'sku_id', count(*) FILTER (WHERE sku_id IS NULL) FROM sales_raw
+        UNION ALL SELECT 'quantity_sold', count(*) FILTER (WHERE quantity_sold IS NULL) FROM sales_raw) WHERE n > 0)""")
+
+ORACLES["insert_missing_suppliers"] = """SELECT supplier_id, name, contact, lead_time_days, min_order_qty, primary_products, location
+    FROM (SELECT *, row_number() OVER (PARTITION BY supplier_id ORDER BY contact IS NULL, contact, name, lead_time_days,
+                                        min_order_qty, primary_products, location) AS rn FROM suppliers) WHERE rn = 1"""
+ORACLES["insert_missing_sku_suppliers"] = "SELECT DISTINCT * FROM sku_suppliers"
+ORACLES["insert_missing_events"] = "SELECT DISTINCT * FROM calendar_events"
+ORACLES["append_sales"] = _q(CLEAN_SALES_CTE, body="SELECT date, sku_id, quantity_sold, price, category, promotion_flag FROM cs")
+ORACLES["initial_load"] = _q(CLEAN_SALES_CTE, INVENTORY_CTE, body="""
+    SELECT 'products' AS table_name, count(*) AS n_rows FROM products WHERE sku_id IN (SELECT sku_id FROM cs WHERE sku_id IS NOT NULL)
+    UNION ALL SELECT 'sales', count(*) FROM cs
+    UNION ALL SELECT 'inventory', count(*) FROM cur_inv
+    UNION ALL SELECT 'suppliers', count(DISTINCT supplier_id) FROM suppliers
+    UNION ALL SELECT 'sku_suppliers', count(*) FROM (SELECT DISTINCT sku_id, supplier_id FROM sku_suppliers)
+    UNION ALL SELECT 'calendar_events', count(*) FROM (SELECT DISTINCT date, name FROM calendar_events)""")
