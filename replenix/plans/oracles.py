@@ -576,3 +576,57 @@ ORACLES["initial_load"] = _q(CLEAN_SALES_CTE, INVENTORY_CTE, body="""
     UNION ALL SELECT 'suppliers', count(DISTINCT supplier_id) FROM suppliers
     UNION ALL SELECT 'sku_suppliers', count(*) FROM (SELECT DISTINCT sku_id, supplier_id FROM sku_suppliers)
     UNION ALL SELECT 'calendar_events', count(*) FROM (SELECT DISTINCT date, name FROM calendar_events)""")
+
+SNAIVE_CTE = """
+snaive AS (
+  SELECT a.sku_id, 'seasonal_naive' AS model, count(*) AS n_pairs,
+    100 * avg(CASE WHEN a.quantity_sold <> 0 THEN abs(a.quantity_sold - p.quantity_sold) / abs(a.quantity_sold) END) AS mape,
+    sqrt(avg((a.quantity_sold - p.quantity_sold) ^ 2)) AS rmse, avg(abs(a.quantity_sold - p.quantity_sold)) AS mae,
+    avg(p.quantity_sold - a.quantity_sold) AS bias
+  FROM daily a JOIN daily p ON a.sku_id = p.sku_id AND p.date = a.date - 7
+  WHERE a.date BETWEEN DATE '2025-12-01' AND DATE '2025-12-31' GROUP BY a.sku_id
+)"""
+
+HOLDOUT_CTE = """
+hb_split AS (
+  SELECT sku_id, count(*) AS n, CAST(floor(count(*) * 0.8) AS INTEGER) AS n_train, min(date) AS f FROM dense GROUP BY sku_id
+),
+hb_rows AS (
+  SELECT d.sku_id, d.quantity_sold, datediff('day', s.f, d.date) + 1 AS t, s.n, s.n_train
+  FROM dense d JOIN hb_split s USING (sku_id) WHERE s.n - s.n_train >= 2 AND s.n_train >= 5
+),
+hb_pos AS (
+  SELECT *, count(*) OVER (PARTITION BY sku_id) AS m, row_number() OVER (PARTITION BY sku_id ORDER BY t) AS j
+  FROM hb_rows WHERE t <= n_train AND quantity_sold > 0
+),
+hb_state AS (
+  SELECT sku_id,
+    sum(CASE WHEN t = 1 THEN pow(0.9, n_train - 1) ELSE 0.1 * pow(0.9, n_train - t) END) *
+    sum(CASE WHEN j = 1 THEN pow(0.9, m - 1) ELSE 0.1 * pow(0.9, m - j) END * quantity_sold) AS p
+  FROM hb_pos GROUP BY sku_id
+),
+holdout AS (
+  SELECT r.sku_id, 'tsb' AS model, any_value(r.n_train) AS n_train, CAST(any_value(r.n - r.n_train) AS INTEGER) AS n_test,
+    100 * avg(CASE WHEN r.quantity_sold <> 0 THEN abs(r.quantity_sold - s.p) / abs(r.quantity_sold) END) AS mape,
+    sqrt(avg((r.quantity_sold - s.p) ^ 2)) AS rmse, avg(abs(r.quantity_sold - s.p)) AS mae, avg(s.p - r.quantity_sold) AS bias
+  FROM hb_rows r JOIN hb_state s USING (sku_id) WHERE r.t > r.n_train GROUP BY r.sku_id
+)"""
+
+ORACLES["holdout_backtest"] = _q(CLEAN_SALES_CTE, DAILY_CTE, DENSE_CTE, HOLDOUT_CTE,
+                                 body="SELECT *, 100 - mape AS accuracy FROM holdout")
+ORACLES["model_leaderboard"] = _q(CLEAN_SALES_CTE, DAILY_CTE, DENSE_CTE, HOLDOUT_CTE, SNAIVE_CTE, body="""SELECT model,
+    count(*) AS n_skus, avg(mape) AS mean_mape, avg(rmse) AS mean_rmse, avg(bias) AS mean_bias,
+    CASE WHEN count(mape) > 0 THEN count(*) FILTER (WHERE mape < 15) / count(mape) END AS share_under_target
+    FROM (SELECT model, mape, rmse, bias FROM snaive UNION ALL SELECT model, mape, rmse, bias FROM holdout) GROUP BY model""")
+ORACLES["inverse_mape_weights"] = _q(CLEAN_SALES_CTE, DAILY_CTE, DENSE_CTE, HOLDOUT_CTE, SNAIVE_CTE, TSB_CTE, body="""
+    SELECT sku_id, model, mape, (1 / (mape + 1e-6)) / sum(1 / (mape + 1e-6)) OVER (PARTITION BY sku_id) AS weight FROM (
+      SELECT c.sku_id, c.model, COALESCE(m.mape, 100.0) AS mape FROM (
+        SELECT DISTINCT sku_id, 'seasonal_naive' AS model FROM daily
+        UNION ALL SELECT DISTINCT sku_id, 'tsb' FROM tsb) c
+      LEFT JOIN (SELECT sku_id, model, mape FROM snaive UNION ALL SELECT sku_id, model, mape FROM holdout) m
+        ON c.sku_id = m.sku_id AND c.model = m.model)""")
+ORACLES["forecast_wide"] = _q(CLEAN_SALES_CTE, DAILY_CTE, "spans AS (SELECT sku_id, min(date) AS f, max(date) AS l FROM daily GROUP BY sku_id)",
+                              TSB_CTE, SERIES_CTE, RECENT_CTE, MA_CTE, body="""SELECT k.sku_id, k.date, t.yhat AS tsb, m.yhat AS moving_average,
+    greatest(0.0, (COALESCE(t.yhat, 0) + COALESCE(m.yhat, 0)) / ((t.yhat IS NOT NULL)::INT + (m.yhat IS NOT NULL)::INT)) AS final
+    FROM (SELECT sku_id, date FROM tsb UNION SELECT sku_id, date FROM ma) k
+    LEFT JOIN tsb t ON k.sku_id = t.sku_id AND k.date = t.date LEFT JOIN ma m ON k.sku_id = m.sku_id AND k.date = m.date""")
