@@ -135,7 +135,7 @@ def recent_demand(cs: DataFrame, n: int = 30) -> DataFrame:
                   F.avg("quantity_sold").alias("mean_demand"),
                   F.stddev_samp("quantity_sold").alias("std_demand")))
     first = s.groupBy("sku_id").agg(
-        F.min_by("sku_name", F.struct(*[F.col(c) for c in (*SERIES_ORDER, *TIEBREAK)])).alias("sku_name"))
+        F.min_by("sku_name", F.struct(*[F.col(c) for c in (*SERIES_ORDER, *TIEBREAK) if c in s.columns])).alias("sku_name"))
     return tail.join(first, "sku_id").select("sku_id", "sku_name", "n_rows", "mean_demand", "std_demand")
 
 
