@@ -15,6 +15,13 @@ PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 SALES_DATE_FORMATS = ("yyyy-MM-dd", "d/M/yyyy")
 # Accepted inventory-date formats (ISO first, then month first).
 INVENTORY_DATE_FORMATS = ("yyyy-MM-dd", "M/d/yyyy")
+# Text shape of each format: a format is only tried on text of its shape, so
+# lines in another format never pay for a failed parse.
+FORMAT_SHAPES = {
+    "yyyy-MM-dd": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
+    "d/M/yyyy": r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$",
+    "M/d/yyyy": r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$",
+}
 
 TRUE_WORDS = ("true", "1", "yes")
 FALSE_WORDS = ("false", "0", "no")
@@ -42,9 +49,10 @@ def parse_price(text, fill: float | None = 0.0) -> Column:
     remains must be a plain number; anything else, NULL included, becomes
     ``fill`` (``fill=None`` keeps NULL).
     """
-    t = F.regexp_replace(F.upper(F.trim(_col(text))), ",", "")
+    t = F.translate(F.upper(F.trim(_col(text))), ",", "")
     millions = (F.length(t) > 1) & t.contains("M")
-    value = F.when(millions, plain_number(F.regexp_replace(t, "M", "")) * F.lit(1e6)).otherwise(plain_number(t))
+    body = F.when(millions, F.translate(t, "M", "")).otherwise(t)
+    value = plain_number(body) * F.when(millions, F.lit(1e6)).otherwise(F.lit(1.0))
     return value if fill is None else F.coalesce(value, F.lit(float(fill)))
 
 
@@ -62,7 +70,8 @@ def parse_flag(text) -> Column:
 def parse_date(text, formats=SALES_DATE_FORMATS) -> Column:
     """First format that parses the text as a real calendar date, else NULL."""
     t = _col(text)
-    return F.coalesce(*[F.try_to_date(t, f) for f in formats])
+    return F.coalesce(*[F.when(t.rlike(FORMAT_SHAPES[f]), F.try_to_date(t, f)) if f in FORMAT_SHAPES
+                        else F.try_to_date(t, f) for f in formats])
 
 
 def parse_int_text(text, default: int = 1) -> Column:

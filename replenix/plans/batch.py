@@ -119,11 +119,11 @@ def validation_findings(i: Inputs, as_of: dt.date = AS_OF) -> DataFrame:
         f(me, "quality_issues", "month_end_uplift", observed="month_end_mean", threshold="threshold"),
         f(zs, "quality_issues", "zero_sales", subject="sku_id", observed="n_zero_days", threshold="threshold"),
         f(ex, "quality_issues", "expired_stock", n_rows="n_expired"),
-        f(es, "quality_issues", "essential_stock", n_rows="n_low", threshold=F.lit(5.0)),
+        f(es, "quality_issues", "essential_stock", n_rows="n_low"),
         f(hu, "anomalies", "holiday_uplift", observed="holiday_mean", threshold="threshold"),
-        f(sp, "anomalies", "demand_spikes", n_rows="_n", observed="_m", threshold=F.lit(3.0)),
+        f(sp, "anomalies", "demand_spikes", n_rows="_n", observed="_m"),
         f(sd, "anomalies", "seasonal_demand", subject=F.lit("PREPAID_POWER_20"), observed="sku_sum", threshold="threshold"),
-        f(pv, "policy_violations", "price_band", subject=F.concat_ws(":", "sku_id", "side"), n_rows="n_rows",
+        f(pv, "policy_violations", "price_violations", subject=F.concat_ws(":", "sku_id", "side"), n_rows="n_rows",
           observed="extreme_price", threshold="bound"),
     ]
     out = parts[0]

@@ -630,3 +630,39 @@ ORACLES["forecast_wide"] = _q(CLEAN_SALES_CTE, DAILY_CTE, "spans AS (SELECT sku_
     greatest(0.0, (COALESCE(t.yhat, 0) + COALESCE(m.yhat, 0)) / ((t.yhat IS NOT NULL)::INT + (m.yhat IS NOT NULL)::INT)) AS final
     FROM (SELECT sku_id, date FROM tsb UNION SELECT sku_id, date FROM ma) k
     LEFT JOIN tsb t ON k.sku_id = t.sku_id AND k.date = t.date LEFT JOIN ma m ON k.sku_id = m.sku_id AND k.date = m.date""")
+
+ORACLES["validation_report"] = _q(CLEAN_SALES_CTE, DAILY_CTE, DENSE_CTE, INVENTORY_CTE, body="""
+    SELECT 'schema_errors' AS section, r AS rule, CAST(NULL AS VARCHAR) AS subject, count(*) AS n_rows,
+           CAST(NULL AS DOUBLE) AS observed, CAST(NULL AS DOUBLE) AS threshold
+    FROM (SELECT unnest(list_filter([
+          CASE WHEN date IS NULL THEN 'null_date' END, CASE WHEN sku_id IS NULL THEN 'null_sku_id' END,
+          CASE WHEN quantity_sold IS NULL THEN 'null_quantity_sold' END, CASE WHEN price IS NULL THEN 'null_price' END,
+          CASE WHEN category IS NULL THEN 'null_category' END, CASE WHEN quantity_sold < 0 THEN 'negative_quantity' END,
+          CASE WHEN price < 0 THEN 'negative_price' END], lambda x: x IS NOT NULL)) AS r FROM cs) GROUP BY r
+    UNION ALL SELECT 'quality_issues', 'price_ceiling', NULL, count(*) FILTER (WHERE price > 100), max(price), 100.0
+      FROM cs HAVING count(*) FILTER (WHERE price > 100) > 0
+    UNION ALL SELECT 'quality_issues', 'month_end_uplift', NULL, 1, m, 1.2 * o FROM (
+      SELECT avg(quantity_sold) FILTER (WHERE date = last_day(date)) AS m, avg(quantity_sold) AS o FROM cs) WHERE m < 1.2 * o
+    UNION ALL SELECT 'quality_issues', 'zero_sales', sku_id, 1, count(*) FILTER (WHERE quantity_sold = 0), 3 FROM dense
+      WHERE sku_id IN ('MEALIE_ROLLER_5KG', 'COOKOIL_SUNFLOWER_2L', 'BREAD_WHITE_700G') GROUP BY sku_id
+      HAVING count(*) FILTER (WHERE quantity_sold = 0) > 3
+    UNION ALL SELECT 'quality_issues', 'expired_stock', NULL, count(*), NULL, NULL FROM cur_inv
+      WHERE sku_id IN (SELECT sku_id FROM products WHERE category IN ('Bakery', 'Dairy', 'Produce'))
+        AND expiry_date <= DATE '2025-12-31' HAVING count(*) > 0
+    UNION ALL SELECT 'quality_issues', 'essential_stock', NULL, count(*), NULL, NULL FROM cur_inv
+      WHERE regexp_matches(sku_id, 'COOKOIL|CANDLES|SALT') AND current_stock < 5 HAVING count(*) > 0
+    UNION ALL SELECT 'anomalies', 'holiday_uplift', NULL, 1, m, 1.5 * o FROM (
+      SELECT avg(quantity_sold) FILTER (WHERE is_public_holiday) AS m, avg(quantity_sold) AS o FROM cs) WHERE m < 1.5 * o
+    UNION ALL SELECT 'anomalies', 'demand_spikes', NULL, count(DISTINCT c.date), any_value(m.med), NULL
+      FROM cs c, (SELECT median(quantity_sold) AS med FROM cs WHERE contains(sku_id, 'MEALIE')) m
+      WHERE contains(c.sku_id, 'MEALIE') AND c.quantity_sold > 3 * m.med HAVING count(*) > 0
+    UNION ALL SELECT 'anomalies', 'seasonal_demand', 'PREPAID_POWER_20', 1, COALESCE(s, 0.0), 2 * a FROM (
+      SELECT sum(quantity_sold) FILTER (WHERE sku_id = 'PREPAID_POWER_20' AND month(date) IN (5, 6, 7)) AS s,
+             avg(quantity_sold) FILTER (WHERE month(date) IN (5, 6, 7)) AS a,
+             bool_or(sku_id = 'PREPAID_POWER_20') AS present FROM cs) WHERE present AND COALESCE(s, 0.0) < 2 * a
+    UNION ALL SELECT 'policy_violations', 'price_violations', sku_id || ':' || side, count(*),
+      CASE WHEN side = 'below_min' THEN min(price) ELSE max(price) END, any_value(bound) FROM (
+        SELECT c.sku_id, c.price, CASE WHEN c.price < b.min_price THEN 'below_min' ELSE 'above_max' END AS side,
+               CASE WHEN c.price < b.min_price THEN b.min_price ELSE b.max_price END AS bound
+        FROM cs c JOIN price_bands b ON c.sku_id = b.sku_id
+        WHERE c.price IS NOT NULL AND (c.price < b.min_price OR c.price > b.max_price)) GROUP BY sku_id, side""")
