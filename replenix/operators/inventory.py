@@ -158,7 +158,10 @@ def purchase_orders(recs: DataFrame, as_of: dt.date, unit_cost: float = rules.UN
     """One order per supplier for the selected SKUs (default: those needing a reorder).
 
     Lines are nested as an array sorted by sku_id. Zero-quantity lines stay.
+    An explicitly empty ``sku_ids`` list is an error.
     """
+    if sku_ids is not None and len(list(sku_ids)) == 0:
+        raise ValueError("no SKUs selected for purchase orders")
     sel = recs.where(F.col("reorder_needed")) if sku_ids is None else recs.where(F.col("sku_id").isin(*sku_ids))
     line = F.struct(F.col("sku_id"), F.col("sku_name"), F.col("reorder_quantity").cast("long").alias("quantity"),
                     F.lit(float(unit_cost)).alias("estimated_unit_cost"),

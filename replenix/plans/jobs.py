@@ -303,7 +303,11 @@ def top_alerts(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
 
 def purchase_orders(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
                     unit_cost: float = rules.UNIT_COST) -> DataFrame:
-    return inv.purchase_orders(Inputs(spark, root).recommendations(), as_of, unit_cost)
+    """One purchase order per supplier for the SKUs that need a reorder; none needing one is an error."""
+    recs = Inputs(spark, root).recommendations()
+    if recs.where(F.col("reorder_needed")).limit(1).count() == 0:
+        raise ValueError("no SKU needs a reorder, so there is nothing to order")
+    return inv.purchase_orders(recs, as_of, unit_cost)
 
 
 def dashboard_kpis(spark: SparkSession, root: str) -> DataFrame:

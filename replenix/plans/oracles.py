@@ -666,3 +666,49 @@ ORACLES["validation_report"] = _q(CLEAN_SALES_CTE, DAILY_CTE, DENSE_CTE, INVENTO
                CASE WHEN c.price < b.min_price THEN b.min_price ELSE b.max_price END AS bound
         FROM cs c JOIN price_bands b ON c.sku_id = b.sku_id
         WHERE c.price IS NOT NULL AND (c.price < b.min_price OR c.price > b.max_price)) GROUP BY sku_id, side""")
+
+PLAN_CTE = """
+stats AS (
+  SELECT sku_id, sum(quantity_sold) / sum(n_lines) AS avg_daily_demand, COALESCE(stddev_samp(quantity_sold), 0.0) AS sd
+  FROM daily GROUP BY sku_id
+),
+plan0 AS (
+  SELECT i.sku_id, COALESCE(i.current_stock, 0.0) AS stock, s.avg_daily_demand, p.lead_time_days, p.min_order_qty,
+         p.supplier_name,
+         CAST(ceil(greatest(0.0, 1.6448536269514722 * sqrt(greatest(1, p.lead_time_days)) * s.sd)) AS BIGINT) AS safety_stock,
+         COALESCE((SELECT sum(t.yhat) FROM (SELECT yhat, row_number() OVER (ORDER BY date) AS rn FROM tsb WHERE tsb.sku_id = i.sku_id) t
+                   WHERE t.rn <= p.lead_time_days), 0.0) AS forecast_demand
+  FROM cur_inv i JOIN stats s ON i.sku_id = s.sku_id JOIN prim p ON i.sku_id = p.sku_id
+),
+plan AS (
+  SELECT sku_id, stock AS current_stock, avg_daily_demand, safety_stock, lead_time_days, forecast_demand,
+         CAST(trunc(greatest(0.0, avg_daily_demand * lead_time_days + safety_stock)) AS BIGINT) AS reorder_point,
+         stock <= trunc(greatest(0.0, avg_daily_demand * lead_time_days + safety_stock)) AS reorder_needed,
+         CAST(CASE WHEN stock <= trunc(greatest(0.0, avg_daily_demand * lead_time_days + safety_stock))
+                   THEN greatest(min_order_qty, ceil(forecast_demand + safety_stock - stock), 0) ELSE 0 END AS BIGINT) AS reorder_quantity,
+         supplier_name
+  FROM plan0
+)"""
+
+ORACLES["reorder_plan"] = _q(CLEAN_SALES_CTE, DAILY_CTE, "spans AS (SELECT sku_id, min(date) AS f, max(date) AS l FROM daily GROUP BY sku_id)",
+                             TSB_CTE, INVENTORY_CTE, PRIMARY_CTE, PLAN_CTE, body="SELECT * FROM plan")
+ORACLES["forecast_replenishment"] = ORACLES["reorder_plan"]
+
+KPI_CTE = """
+kpis AS (
+  SELECT r.sku_id, COALESCE(v.rev, 0.0) AS revenue, r.current_stock * 5.0 AS inventory_value,
+         CASE WHEN r.current_stock * 5.0 <> 0 THEN COALESCE(v.rev, 0.0) / (r.current_stock * 5.0) END AS turnover,
+         CASE WHEN d.n >= 2 AND d.m <> 0 THEN d.sd / d.m END AS demand_cv,
+         CASE WHEN r.current_stock <= r.safety_stock THEN 'Low Stock' WHEN r.days_of_supply > 30 THEN 'Overstock'
+              ELSE 'Normal' END AS status
+  FROM recs r
+  LEFT JOIN (SELECT sku_id, sum(quantity_sold * price) AS rev FROM cs WHERE sku_id IS NOT NULL GROUP BY sku_id) v ON r.sku_id = v.sku_id
+  LEFT JOIN (SELECT sku_id, count(*) AS n, stddev_samp(quantity_sold) AS sd, avg(quantity_sold) AS m FROM daily GROUP BY sku_id) d
+    ON r.sku_id = d.sku_id
+)"""
+
+ORACLES["inventory_kpis"] = _q(CLEAN_SALES_CTE, DAILY_CTE, INVENTORY_CTE, PRIMARY_CTE, RECS_CTE, KPI_CTE, body="SELECT * FROM kpis")
+ORACLES["inventory_status_overview"] = _q(CLEAN_SALES_CTE, DAILY_CTE, INVENTORY_CTE, PRIMARY_CTE, RECS_CTE, KPI_CTE, body="""
+    SELECT status, count(*) AS n_skus, count(*) / (SELECT count(*) FROM recs) AS share_of_skus,
+           (SELECT count(*) FILTER (WHERE current_stock = 0) FROM recs) / (SELECT count(*) FROM recs) AS zero_stock_share
+    FROM kpis GROUP BY status""")

@@ -230,3 +230,13 @@ def test_primary_supplier_rules(spark):
     got = {r.sku_id: (r.supplier_id, r.supplier_name, r.supplier_found, r.lead_time_days, r.min_order_qty)
            for r in inv.primary_suppliers(mapping, sup).collect()}
     assert got == {"A": ("S1", "One", True, 5, 24), "B": ("S9", "m9", False, 1, 1)}
+
+
+def test_purchase_orders_group_lines_per_supplier(spark):
+    recs = spark.createDataFrame([("B", "b", 10, True, "S1"), ("A", "a", 0, True, "S1"), ("C", "c", 5, False, "S2")],
+                                 "sku_id string, sku_name string, reorder_quantity long, reorder_needed boolean, supplier_name string")
+    po = inv.purchase_orders(recs, D(2025, 12, 31)).collect()
+    assert len(po) == 1 and [i.sku_id for i in po[0].items] == ["A", "B"]
+    assert (po[0].n_lines, po[0].total_items, po[0].estimated_total) == (2, 10, 50.0)
+    with pytest.raises(ValueError):
+        inv.purchase_orders(recs, D(2025, 12, 31), sku_ids=[])

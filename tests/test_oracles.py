@@ -12,7 +12,7 @@ JOBS = {**{n: getattr(jobs, n) for n in dir(jobs) if not n.startswith("_")},
         **{n: getattr(loading, n) for n in dir(loading) if not n.startswith("_")},
         "join_inventory": loading.join_inventory_snapshot,
         "prepare_sales": batch.prepare_sales, "upload_sales": batch.upload_sales,
-        "validation_report": batch.validation_report}
+        "validation_report": batch.validation_report, "forecast_replenishment": batch.forecast_replenishment}
 BATCH_ONLY = {n for n in ORACLES if n not in JOBS}
 
 
