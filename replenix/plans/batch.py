@@ -181,9 +181,9 @@ def forecast_demand_tables(spark: SparkSession, root: str, models=MODELS, horizo
 
     The gap-filled daily panel is written once and read back, so every model
     reads the same materialised input. Returns (forecasts, metrics): the long
-    forecast table and per (sku_id, model) scores (holdout MAPE for TSB,
-    in-sample fit for the fitted models). The ensemble blends the other
-    models present per SKU, weighted by inverse MAPE or by category priors.
+    forecast table and per (sku_id, model) scores, each from the same
+    chronological 80/20 holdout. The ensemble blends the other models present
+    per SKU, weighted by inverse holdout MAPE or by category priors.
     """
     from replenix.operators.forecast import fitted
     models = (models,) if isinstance(models, str) else tuple(models)
@@ -201,26 +201,27 @@ def forecast_demand_tables(spark: SparkSession, root: str, models=MODELS, horizo
     members = [m for m in ("sarima", "trend_seasonal", "tsb") if m in models or "ensemble" in models]
     forecasts, metrics = [], []
     cols = list(native.FORECAST_COLUMNS)
+    design = None
+    if {"sarima", "trend_seasonal"} & set(members):
+        design = fitted.trend_seasonal_design(dense, sales, i.t.holidays, i.t.exchange_rates, horizon)
+        design.write.mode("errorifexists").parquet(f"{base}/design")
+        design = spark.read.parquet(f"{base}/design")
+    score_cols = ["sku_id", "model", "mape", "rmse", "bias"]
     if "sarima" in members:
         fit = fitted.forecast_sarima(dense, horizon)
         fit.write.mode("errorifexists").parquet(f"{base}/sarima")
         fit = spark.read.parquet(f"{base}/sarima")
         forecasts.append(fit.where(F.col("date").isNotNull()).select(*cols))
-        metrics.append(fit.groupBy("sku_id", "model").agg(F.first("fit_mape").alias("mape"),
-                                                          F.first("fit_rmse").alias("rmse"),
-                                                          F.first("fit_bias").alias("bias")))
+        metrics.append(fitted.holdout_scores(design, "sarima").select(*score_cols))
     if "trend_seasonal" in members:
-        design = fitted.trend_seasonal_design(dense, sales, i.t.holidays, i.t.exchange_rates, horizon)
         fit = fitted.forecast_trend_seasonal(design)
         fit.write.mode("errorifexists").parquet(f"{base}/trend_seasonal")
         fit = spark.read.parquet(f"{base}/trend_seasonal")
         forecasts.append(fit.where(F.col("date").isNotNull()).select(*cols))
-        metrics.append(fit.groupBy("sku_id", "model").agg(F.first("fit_mape").alias("mape"),
-                                                          F.first("fit_rmse").alias("rmse"),
-                                                          F.first("fit_bias").alias("bias")))
+        metrics.append(fitted.holdout_scores(design, "trend_seasonal").select(*score_cols))
     if "tsb" in members:
         forecasts.append(native.forecast_tsb(dense.where(~F.col("filled")).drop("filled"), horizon))
-        metrics.append(native.holdout_backtest(dense).select("sku_id", "model", "mape", "rmse", "bias"))
+        metrics.append(native.holdout_backtest(dense).select(*score_cols))
     allf = forecasts[0]
     for f in forecasts[1:]:
         allf = allf.unionByName(f)
