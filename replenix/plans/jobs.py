@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from replenix.functions import calendar, parsing, rules
 from replenix.operators import cleaning, enrich, inventory as inv, quality, reports, series
-from replenix.operators.forecast import native
+from replenix.operators.forecast import fitted, native
 from replenix.plans.common import AS_OF, Inputs
 
 # --- cleaning ----------------------------------------------------------------------------------
@@ -176,31 +176,38 @@ def demand_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lag_features(spark: SparkSession, root: str) -> DataFrame:
+    """Quantity sold 1, 7, 14 and 30 lines earlier in each SKU's series."""
     return series.lag_features(Inputs(spark, root).sales)
 
 
 def time_since_last_sale(spark: SparkSession, root: str) -> DataFrame:
+    """Days since the previous sales line of the same SKU."""
     return series.time_since_last_sale(Inputs(spark, root).sales)
 
 
 def rolling_stats(spark: SparkSession, root: str, n: int = 7) -> DataFrame:
+    """Trailing n-line mean and sample deviation of quantity per SKU."""
     return series.rolling_stats(Inputs(spark, root).sales, n)
 
 
 def recent_demand(spark: SparkSession, root: str, n: int = 30) -> DataFrame:
+    """Mean and deviation of each SKU's last n sales lines, with its first line's name."""
     return series.recent_demand(Inputs(spark, root).sales, n)
 
 
 def zscore_anomalies(spark: SparkSession, root: str, threshold: float = 3.0) -> DataFrame:
+    """SKU-days whose demand lies more than ``threshold`` deviations from the SKU's mean."""
     return series.zscore_anomalies(series.daily_demand(Inputs(spark, root).sales), threshold)
 
 
 def seasonal_indices(spark: SparkSession, root: str, period: int = 7) -> DataFrame:
+    """Weekly seasonal index per SKU and position, from ratios to a centred moving average."""
     dense = series.fill_date_gaps(series.daily_demand(Inputs(spark, root).sales))
     return series.seasonal_indices(dense, period)
 
 
 def available_skus(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct (sku_id, sku_name) pairs of the cleaned sales."""
     return reports.available_skus(Inputs(spark, root).sales)
 
 
@@ -222,50 +229,61 @@ def check_contract(spark: SparkSession, root: str, kind: str = "sales", quaranti
 
 
 def check_forecast_input(spark: SparkSession, root: str) -> DataFrame:
+    """Per SKU: bad daily values and the forecast models its series can feed."""
     return quality.check_forecast_input(series.daily_demand(Inputs(spark, root).sales))
 
 
 def check_price_ceiling(spark: SparkSession, root: str, limit: float = 100.0) -> DataFrame:
+    """Prices above a ceiling, a sign of local currency entered as dollars."""
     return quality.check_price_ceiling(Inputs(spark, root).sales, limit)
 
 
 def check_month_end_uplift(spark: SparkSession, root: str, factor: float = 1.2) -> DataFrame:
+    """Whether month-end lines sell ``factor`` times the average line."""
     return quality.check_month_end_uplift(Inputs(spark, root).sales, factor)
 
 
 def check_holiday_uplift(spark: SparkSession, root: str, factor: float = 1.5) -> DataFrame:
+    """Whether holiday lines sell ``factor`` times the average line."""
     return quality.check_holiday_uplift(Inputs(spark, root).sales, factor)
 
 
 def check_zero_sales(spark: SparkSession, root: str, skus: Sequence[str] = rules.CRITICAL_SKUS,
                      limit: int = 3) -> DataFrame:
+    """Critical SKUs with more than ``limit`` zero-sales days in their gap-filled series."""
     dense = series.fill_date_gaps(series.daily_demand(Inputs(spark, root).sales))
     return quality.check_zero_sales(dense, skus, limit)
 
 
 def check_expired_stock(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Perishable SKUs whose stock expires on or before ``as_of``."""
     i = Inputs(spark, root)
     return quality.check_expired_stock(i.inventory, i.t.products, as_of)
 
 
 def check_essential_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Essential SKUs whose stock fell below the floor."""
     return quality.check_essential_stock(Inputs(spark, root).inventory)
 
 
 def detect_demand_spikes(spark: SparkSession, root: str, pattern: str = "MEALIE", factor: float = 3.0) -> DataFrame:
+    """Dates with a matching line above ``factor`` times the pooled median quantity."""
     return quality.detect_demand_spikes(Inputs(spark, root).sales, pattern, factor)
 
 
 def check_seasonal_demand(spark: SparkSession, root: str, sku: str = "PREPAID_POWER_20") -> DataFrame:
+    """A winter-peak SKU's peak-month demand against the all-SKU average line."""
     return quality.check_seasonal_demand(Inputs(spark, root).sales, sku)
 
 
 def price_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Per banded SKU and side: violations of the regulated price band."""
     i = Inputs(spark, root)
     return quality.price_violations(i.sales, i.t.price_bands)
 
 
 def compliance_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per SKU: count, highest price and first date of band violations."""
     i = Inputs(spark, root)
     return quality.compliance_summary(quality.violating_rows(i.sales, i.t.price_bands))
 
@@ -279,12 +297,14 @@ def upsert_inventory_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalize_inventory_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Inventory date text parsed (ISO or month first), failures kept as NULL and flagged."""
     loads = Inputs(spark, root).t.inventory
     return inv.normalize_inventory_dates(loads).select("sku_id", "loaded_at", "expiry_date", "last_restock_date",
                                                        "expiry_valid", "restock_valid")
 
 
 def primary_suppliers(spark: SparkSession, root: str) -> DataFrame:
+    """Each SKU's primary supplier with parsed lead time and minimum order quantity."""
     return Inputs(spark, root).primary
 
 
@@ -294,10 +314,12 @@ def reorder_recommendations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stock_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Out-of-stock, critical, low-stock and reorder-point alerts per SKU."""
     return inv.stock_alerts(Inputs(spark, root).recommendations())
 
 
 def top_alerts(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """The k most urgent stock alerts."""
     return inv.top_alerts(inv.stock_alerts(Inputs(spark, root).recommendations()), k)
 
 
@@ -311,45 +333,54 @@ def purchase_orders(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
 
 
 def dashboard_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """One-row dashboard: units sold, stock value, alerts, SKUs and reorders needed."""
     i = Inputs(spark, root)
     recs = i.recommendations()
     return reports.dashboard_kpis(i.sales, i.inventory, recs, inv.stock_alerts(recs))
 
 
 def inventory_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One-row summary: items, stock value, items needing reorder, critical items."""
     i = Inputs(spark, root)
     return reports.inventory_summary(i.inventory, i.recommendations())
 
 
 def stock_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Current SKU count and total stock per product category."""
     i = Inputs(spark, root)
     return reports.stock_by_category(i.inventory, i.t.products)
 
 
 def reorder_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Headline counts and totals over the reorder recommendations."""
     return reports.reorder_overview(Inputs(spark, root).recommendations())
 
 
 def reorder_by_supplier(spark: SparkSession, root: str) -> DataFrame:
+    """Total reorder quantity per supplier over SKUs that need a reorder."""
     return reports.reorder_by_supplier(Inputs(spark, root).recommendations())
 
 
 def supply_histogram(spark: SparkSession, root: str, bins: int = 20) -> DataFrame:
+    """Equal-width histogram of days of supply across SKUs."""
     return reports.supply_histogram(Inputs(spark, root).recommendations(), bins)
 
 
 def filter_recommendations(spark: SparkSession, root: str, only_needed: bool = True, supplier: str | None = None,
                            min_days: int = 2) -> DataFrame:
+    """Report view of the recommendations filtered by need, supplier and days of supply."""
     return reports.filter_recommendations(Inputs(spark, root).recommendations(), only_needed, supplier, min_days)
 
 
 def inventory_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Per SKU: stock turnover, demand variability and stock status."""
     i = Inputs(spark, root)
     cs = i.sales
     return reports.inventory_kpis(i.recommendations(), cs, series.daily_demand(cs))
 
 
 def inventory_status_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Stock status counts with their share, and the share of SKUs without stock."""
     i = Inputs(spark, root)
     cs = i.sales
     recs = i.recommendations()
@@ -357,6 +388,7 @@ def inventory_status_overview(spark: SparkSession, root: str) -> DataFrame:
 
 
 def safety_stock(spark: SparkSession, root: str, service_level: float = 0.95) -> DataFrame:
+    """Safety stock per SKU from daily demand variability and supplier lead time."""
     i = Inputs(spark, root)
     return inv.safety_stock(series.demand_stats(i.sales), i.primary, service_level)
 
@@ -371,20 +403,24 @@ def apply_stock_updates_state(spark: SparkSession, root: str, as_of: dt.date = A
 
 
 def profile_table(spark: SparkSession, root: str) -> DataFrame:
+    """Profile of the raw sales upload: rows, missing and blank values, distinct values, duplicates."""
     return reports.profile_table(Inputs(spark, root).t.sales_raw)
 
 
 def sales_summary(spark: SparkSession, root: str, start: dt.date = dt.date(2025, 7, 1),
                   end: dt.date = dt.date(2025, 12, 31)) -> DataFrame:
+    """Per SKU units, revenue and unit growth against the preceding period of equal length."""
     return reports.sales_summary(Inputs(spark, root).sales, start, end)
 
 
 def sales_trend(spark: SparkSession, root: str, start: dt.date = dt.date(2025, 1, 1),
                 end: dt.date = dt.date(2025, 12, 31)) -> DataFrame:
+    """Units and revenue per bucket whose width depends on the span."""
     return reports.sales_trend(Inputs(spark, root).sales, start, end)
 
 
 def supplier_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Per supplier: on-time and fill rates, quality issues, lead time and price stability."""
     return reports.supplier_scorecard(Inputs(spark, root).t.deliveries)
 
 
@@ -400,10 +436,12 @@ def _moving_average(i: Inputs, as_of: dt.date = AS_OF, horizon: int = 30) -> Dat
 
 
 def forecast_moving_average(spark: SparkSession, root: str, as_of: dt.date = AS_OF, horizon: int = 30) -> DataFrame:
+    """30-day forecast per SKU from its last 30 lines' mean and deviation, with a weekly ripple."""
     return _moving_average(Inputs(spark, root), as_of, horizon)
 
 
 def forecast_tsb(spark: SparkSession, root: str, horizon: int = 30) -> DataFrame:
+    """Croston-TSB forecast per SKU for intermittent demand."""
     return _tsb(Inputs(spark, root), horizon)
 
 
@@ -414,11 +452,13 @@ def forecast_metrics(spark: SparkSession, root: str, start: dt.date = dt.date(20
 
 
 def holdout_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """TSB scored per SKU on a chronological 80/20 holdout of its daily series."""
     dense = series.fill_date_gaps(series.daily_demand(Inputs(spark, root).sales))
     return native.holdout_backtest(dense)
 
 
 def prior_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Prior ensemble weights per SKU and model from the product category."""
     i = Inputs(spark, root)
     skus = i.sales.where(F.col("sku_id").isNotNull()).select("sku_id").distinct()
     return native.prior_weights(skus, i.t.products, native.category_weight_table(spark))
@@ -440,12 +480,14 @@ def inverse_mape_weights(spark: SparkSession, root: str) -> DataFrame:
 
 
 def blend_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """Equal-weight ensemble of the TSB and moving-average forecasts."""
     i = Inputs(spark, root)
     both = _tsb(i).unionByName(_moving_average(i))
     return native.blend_forecasts(both, {"tsb": 0.5, "moving_average": 0.5})
 
 
 def forecast_wide(spark: SparkSession, root: str) -> DataFrame:
+    """One row per SKU and date with each model's value and the blended value."""
     i = Inputs(spark, root)
     both = _tsb(i).unionByName(_moving_average(i))
     final = native.blend_forecasts(both, {"tsb": 0.5, "moving_average": 0.5})
@@ -453,10 +495,12 @@ def forecast_wide(spark: SparkSession, root: str) -> DataFrame:
 
 
 def forecast_arrays(spark: SparkSession, root: str) -> DataFrame:
+    """Per SKU, date-ordered forecast arrays with total and mean demand."""
     return native.forecast_arrays(_tsb(Inputs(spark, root)))
 
 
 def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    """Per model: mean error figures and the share of SKUs under the MAPE target."""
     i = Inputs(spark, root)
     daily = series.daily_demand(i.sales)
     m = native.seasonal_naive_metrics(daily, dt.date(2025, 12, 1), dt.date(2025, 12, 31))
@@ -485,14 +529,13 @@ def reorder_plan(spark: SparkSession, root: str, service_level: float = 0.95) ->
 
 def stockout_alerts(spark: SparkSession, root: str, as_of: dt.date = AS_OF, days: int = 3,
                     bound: str = "yhat_lower") -> DataFrame:
+    """Low Stock alerts where stock will not cover the next days' forecast demand."""
     i = Inputs(spark, root)
     return inv.stockout_alerts(i.inventory, _tsb(i), as_of, days, bound)
 
 
 # --- fitted forecasts --------------------------------------------------------------------------
 
-from replenix.operators.forecast import fitted
-
 
 def _dense(i: Inputs) -> DataFrame:
     return series.fill_date_gaps(series.daily_demand(i.sales))
