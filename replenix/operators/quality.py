@@ -154,11 +154,13 @@ def detect_demand_spikes(sales: DataFrame, pattern: str = "MEALIE", factor: floa
     """Dates with a matching line above ``factor`` times the pooled exact median.
 
     The median is Spark's exact ``median`` (a value-count map, combined
-    map-side); it is joined back as a one-row table.
+    map-side), used as a scalar subquery: computed once, then a plain value
+    in the filter, with no join.
     """
     m = sales.where(F.col("sku_id").contains(pattern))
-    med = m.agg(F.median("quantity_sold").alias("pooled_median"))
-    j = m.join(med, F.col("quantity_sold") > F.lit(float(factor)) * F.col("pooled_median"))
+    med = m.agg(F.median("quantity_sold")).scalar()
+    j = (m.withColumn("pooled_median", med)
+          .where(F.col("quantity_sold") > F.lit(float(factor)) * F.col("pooled_median")))
     return j.groupBy("date").agg(F.first("pooled_median").alias("pooled_median"),
                                  F.max("quantity_sold").alias("max_quantity"))
 

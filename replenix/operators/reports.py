@@ -20,7 +20,13 @@ def available_skus(sales: DataFrame) -> DataFrame:
 
 
 def _one_row(*frames: DataFrame) -> DataFrame:
-    """Combine one-row aggregates side by side through a constant join key."""
+    """Combine one-row aggregates side by side through a constant join key.
+
+    Every side holds exactly one row (a global aggregate), so this is a
+    1 x 1 product that Spark plans as a broadcast; it lets the aggregates
+    share exchanges over a common input, which separate scalar subqueries
+    would recompute.
+    """
     out = frames[0].withColumn("_k", F.lit(1))
     for f in frames[1:]:
         out = out.join(f.withColumn("_k", F.lit(1)), "_k")
