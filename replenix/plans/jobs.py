@@ -557,3 +557,18 @@ def forecast_trend_seasonal(spark: SparkSession, root: str, horizon: int = 30,
     i = Inputs(spark, root)
     design = fitted.trend_seasonal_design(_dense(i), i.sales, i.t.holidays, i.t.exchange_rates, horizon)
     return fitted.forecast_trend_seasonal(design, mode)
+
+
+def compare_reorder_policies(spark: SparkSession, root: str, service_level: float = 0.95) -> DataFrame:
+    """Rule-of-thumb recommendations beside the forecast-driven plan, per SKU in both.
+
+    Shows where the two policies disagree on whether to reorder and by how
+    much (plan quantity minus rule quantity).
+    """
+    rule = reorder_recommendations(spark, root).select(
+        "sku_id", F.col("reorder_needed").alias("rule_reorder_needed"), F.col("reorder_quantity").alias("rule_quantity"))
+    plan = reorder_plan(spark, root, service_level).select(
+        "sku_id", F.col("reorder_needed").alias("plan_reorder_needed"), F.col("reorder_quantity").alias("plan_quantity"))
+    return (rule.join(plan, "sku_id")
+                .withColumn("quantity_gap", F.col("plan_quantity") - F.col("rule_quantity"))
+                .withColumn("agree", F.col("rule_reorder_needed") == F.col("plan_reorder_needed")))

@@ -712,3 +712,11 @@ ORACLES["inventory_status_overview"] = _q(CLEAN_SALES_CTE, DAILY_CTE, INVENTORY_
     SELECT status, count(*) AS n_skus, count(*) / (SELECT count(*) FROM recs) AS share_of_skus,
            (SELECT count(*) FILTER (WHERE current_stock = 0) FROM recs) / (SELECT count(*) FROM recs) AS zero_stock_share
     FROM kpis GROUP BY status""")
+
+ORACLES["compare_reorder_policies"] = _q(CLEAN_SALES_CTE, DAILY_CTE,
+                                         "spans AS (SELECT sku_id, min(date) AS f, max(date) AS l FROM daily GROUP BY sku_id)",
+                                         TSB_CTE, INVENTORY_CTE, PRIMARY_CTE, RECS_CTE, PLAN_CTE, body="""
+    SELECT r.sku_id, r.reorder_needed AS rule_reorder_needed, r.reorder_quantity AS rule_quantity,
+           p.reorder_needed AS plan_reorder_needed, p.reorder_quantity AS plan_quantity,
+           p.reorder_quantity - r.reorder_quantity AS quantity_gap, r.reorder_needed = p.reorder_needed AS agree
+    FROM recs r JOIN plan p ON r.sku_id = p.sku_id""")
