@@ -66,11 +66,46 @@ def run_daily_demand_stream(spark: SparkSession, inbox: str, aliases: DataFrame,
     return query
 
 
+def _latest_compaction(spark: SparkSession, out: str):
+    try:
+        summary = spark.read.parquet(f"{out}/compacted")
+    except Exception:
+        return None, None
+    upto = summary.agg(F.max("upto_batch")).first()[0]
+    return upto, summary.where(F.col("upto_batch") == upto).drop("upto_batch")
+
+
 def daily_demand_result(spark: SparkSession, out: str) -> DataFrame:
-    """Daily totals so far: the partial sums of all batches combined."""
+    """Daily totals so far: the newest compacted summary plus the partial sums of later batches."""
+    upto, summary = _latest_compaction(spark, out)
+    partials = spark.read.parquet(f"{out}/partials")
+    if upto is not None:
+        partials = partials.where(F.col("batch_id") > upto)
+    rows = partials.select("sku_id", "date", "quantity_sold", "n_lines")
+    if summary is not None:
+        rows = rows.unionByName(summary.select("sku_id", "date", "quantity_sold", "n_lines"))
+    return (rows.groupBy("sku_id", "date")
+                .agg(F.sum("quantity_sold").alias("quantity_sold"), F.sum("n_lines").cast("long").alias("n_lines")))
+
+
+def compact(spark: SparkSession, out: str) -> int | None:
+    """Fold every batch written so far into one summary version of the daily totals.
+
+    The summary is written as a new ``upto_batch`` partition; partials are
+    kept (nothing is deleted), but readers skip those already folded in.
+    Returns the last folded batch id, or None when there is nothing to fold.
+    """
     partials = spark.read.parquet(f"{out}/partials")
-    return (partials.groupBy("sku_id", "date")
-                    .agg(F.sum("quantity_sold").alias("quantity_sold"), F.sum("n_lines").cast("long").alias("n_lines")))
+    last = partials.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return None
+    done, _ = _latest_compaction(spark, out)
+    if done is not None and done >= last:
+        return done
+    totals = daily_demand_result(spark, out).withColumn("upto_batch", F.lit(int(last)))
+    (totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+           .partitionBy("upto_batch").parquet(f"{out}/compacted"))
+    return int(last)
 
 
 def late_lines(spark: SparkSession, out: str) -> DataFrame:

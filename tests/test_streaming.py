@@ -23,6 +23,9 @@ def test_daily_stream_matches_batch_and_survives_restart(spark, data_dir, scratc
     inbox, out, ckpt = f"{scratch}/inbox", f"{scratch}/out", f"{scratch}/ckpt"
     _stage(first, inbox, "received_at", 3)
     dd.run_daily_demand_stream(spark, inbox, i.t.sku_aliases, i.t.holidays, out, ckpt)
+    before = sorted(map(tuple, dd.daily_demand_result(spark, out).collect()))
+    assert dd.compact(spark, out) is not None
+    assert sorted(map(tuple, dd.daily_demand_result(spark, out).collect())) == before
     # restart on the same checkpoint with more files: nothing counted twice
     second.repartitionByRange(3, "received_at").write.mode("append").parquet(inbox)
     dd.run_daily_demand_stream(spark, inbox, i.t.sku_aliases, i.t.holidays, out, ckpt)
