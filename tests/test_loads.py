@@ -83,3 +83,22 @@ def test_prepare_sales_strict_and_corrected(spark, data_dir, scratch):
     again = batch.prepare_sales(spark, root, out=scratch)
     assert again.count() == n_first  # same-day rerun replaces its snapshot
     assert read_latest_snapshot(spark, os.path.join(scratch, "price_violations")).count() > 0
+
+
+def test_insert_missing_events_by_date_and_name(spark):
+    import datetime as dt
+    d = dt.date(2025, 1, 1)
+    stored = spark.createDataFrame([(d, "New Year", 1.5)], "date date, name string, impact double")
+    batch_df = spark.createDataFrame([(d, "New Year", 9.9), (d, "Sale", 1.2), (d, "Sale", 1.2)],
+                                     "date date, name string, impact double")
+    got = sorted(tuple(r) for r in loads.insert_missing(stored, batch_df, ["date", "name"]).collect())
+    assert got == [(d, "New Year", 1.5), (d, "Sale", 1.2)]
+    again = loads.insert_missing(spark.createDataFrame(got, stored.schema), batch_df, ["date", "name"])
+    assert sorted(tuple(r) for r in again.collect()) == got
+
+
+def test_upsert_by_key_replaces_stored_rows(spark):
+    stored = spark.createDataFrame([("A", 1.0), ("B", 2.0)], "sku_id string, current_stock double")
+    batch_df = spark.createDataFrame([("B", 5.0), ("C", 7.0)], "sku_id string, current_stock double")
+    got = sorted(tuple(r) for r in loads.upsert_by_key(stored, batch_df).collect())
+    assert got == [("A", 1.0), ("B", 5.0), ("C", 7.0)]
