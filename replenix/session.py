@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -28,21 +28,17 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    Taken from ``spark.checkpoint.dir`` (on a cluster this names shared
-    storage). Only when the session has none, as in local tests, a fresh
-    folder is made and registered as the checkpoint directory.
+    ``spark.checkpoint.dir`` names it; on a cluster that must be storage which
+    all machines share. A session in one process may do without: it then gets
+    a temporary folder of its own.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
+        if not re.match(r"local(\[|$)", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="replenix-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    try:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(root)
-    except Exception:
-        pass
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -51,15 +47,6 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/{job}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use the path."""
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
-
-
 def cluster_settings(total_cores: int) -> dict[str, str]:
     """Suggested settings for large inputs on a cluster with ``total_cores`` executor cores.
 
