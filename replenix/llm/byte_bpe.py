@@ -24,7 +24,7 @@ from replenix.llm.words import as_bytes, blocks
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NO_RANK = 1 << 40
-CACHED_PIECES = 300_000
+CACHED_PIECES = 100_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -167,12 +167,10 @@ class Encoder:
 
 def encode(text: Column, ranks: dict[bytes, int]) -> Column:
     """Token ids of whole texts; null and empty texts have none. Strings of special tokens are ordinary text."""
-    encoders: list[Encoder] = []
+    encoder = Encoder(ranks)
 
     def run(texts: pa.Array) -> pa.Array:
-        if not encoders:
-            encoders.append(Encoder(ranks))
-        packed = list(encoders[0].encode(as_bytes(texts)))
+        packed = list(encoder.encode(as_bytes(texts)))
         offsets = np.concatenate(([0], np.cumsum([len(p) // 4 for p in packed]))).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), np.int32)))
 
@@ -181,9 +179,11 @@ def encode(text: Column, ranks: dict[bytes, int]) -> Column:
 
 def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
     """The bytes that token ids stand for; null stands for nothing."""
+    token = {rank: data for data, rank in ranks.items()}
+
     def run(lists: pa.Array) -> pa.Array:
-        token = {rank: data for data, rank in ranks.items()}
-        return pa.array([b"".join(map(token.__getitem__, own or [])) for own in lists.to_pylist()], pa.binary())
+        ends = lists.offsets.to_pylist()  # one text's ids at a time become Python numbers
+        return pa.array([b"".join(map(token.__getitem__, lists.values.slice(a, b - a).to_pylist())) for a, b in zip(ends, ends[1:])], pa.binary())
 
     return F.arrow_udf(run, "binary")(ids)
 

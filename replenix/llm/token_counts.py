@@ -9,6 +9,7 @@ all words below it. The node where a word ends holds its token count.
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import pyarrow as pa
 import sentencepiece
@@ -17,7 +18,7 @@ from pyspark.sql import Column, functions as F
 from replenix.llm.words import as_bytes
 
 SPACE_MARK = "▁"  # stands for the space before a word
-MAX_NODES = 1_000_000
+MAX_NODES = 100_000
 
 
 def read_pieces(model_file: str) -> dict[str, float]:
@@ -76,12 +77,6 @@ def count_tokens(text: Column, pieces: dict[str, float]) -> Column:
         if not tries:
             tries.append(Trie(pieces))
         count = tries[0].count
-        cache: dict[bytes, int] = {}
-        totals = []
-        for words in (t.split() for t in as_bytes(texts)):
-            for w in set(words).difference(cache):
-                cache[w] = count(w.decode("utf-8", "replace"))
-            totals.append(sum(map(cache.__getitem__, words)))
-        return pa.array(totals, pa.int64())
+        return pa.array([sum(count(w.decode("utf-8", "replace")) * n for w, n in Counter(t.split()).items()) for t in as_bytes(texts)], pa.int64())
 
     return F.arrow_udf(run, "long")(text.cast("binary"))

@@ -23,7 +23,7 @@ from replenix.llm.words import as_bytes, mix
 
 SEGMENT = 2  # words, at least: long segments would drown one insult in neutral words
 BUCKETS = 1 << 17
-CACHED_WORDS = 300_000
+CACHED_WORDS = 100_000
 
 # Lower-cases A-Z and blanks every ASCII character that is neither letter nor digit.
 PLAIN = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256)).lower()
@@ -179,7 +179,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, per_class: int, lon
     return [bytes(r[0]) for r in rows], [r["toxic"] for r in rows]
 
 
-def learn(documents: DataFrame, labels: DataFrame, per_class: int = 1000, longest: int = 20_000) -> Model:
+def learn(documents: DataFrame, labels: DataFrame, per_class: int = 500, longest: int = 20_000) -> Model:
     """Train on a bounded sample of the labelled documents."""
     return train(*labelled_sample(documents, labels, per_class, longest))
 
