@@ -8,7 +8,7 @@ operator that uses one accepts a replacement.
 STAPLE_KEYWORDS = ("mealie", "rice", "sugar", "flour", "bread")
 SEASONAL_KEYWORDS = ("tomato", "onion", "potato", "cabbage", "fruit")
 # Forecast horizon in days by product class; other classes use the default.
-CLASS_HORIZON_DAYS = {"staples": 45, "seasonal": 21, "fast_moving": 30, "slow_moving": 60}
+CLASS_HORIZON_DAYS = {"staples": 45, "seasonal": 21}
 DEFAULT_HORIZON_DAYS = 30
 
 # Demand multiplier of a holiday window by exact holiday name; others get 1.2.

@@ -187,7 +187,7 @@ def safety_stock(stats: DataFrame, primary: DataFrame, service_level: float = 0.
     j = stats.join(primary.select("sku_id", F.col("lead_time_days").alias("_lead")), "sku_id", "left")
     lead = F.greatest(F.lit(1), F.coalesce(F.col("_lead"), F.lit(1)))
     ss = F.ceil(F.greatest(F.lit(0.0), F.lit(z) * F.sqrt(lead.cast("double")) * F.col("std_dev_demand")))
-    return j.select("sku_id", "std_dev_demand", F.coalesce(F.col("_lead"), F.lit(1)).cast("int").alias("lead_time_days"),
+    return j.select("sku_id", "std_dev_demand", lead.cast("int").alias("lead_time_days"),
                     ss.cast("long").alias("safety_stock"))
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from replenix.functions import rules
 
@@ -203,6 +203,21 @@ def filter_recommendations(recs: DataFrame, only_needed: bool = True, supplier:
                       "reorder_quantity", "days_of_supply", "supplier_name", "reorder_needed")
 
 
+def supplier_lead_time_drift(deliveries: DataFrame) -> DataFrame:
+    """Mean days from order to receipt per supplier and month of receipt, beside the calendar month just before.
+
+    Only received lines count, each delivery_id once. A month after one
+    without receipts has no change. Positive changes are slower deliveries.
+    """
+    received = deliveries.where(F.col("received_date").isNotNull()).dropDuplicates(["delivery_id"])
+    months = (received.groupBy("supplier_id", F.trunc("received_date", "month").alias("month"))
+              .agg(F.count(F.lit(1)).alias("n_received"), F.avg(F.datediff("received_date", "order_date")).alias("mean_lead_days")))
+    before = Window.partitionBy("supplier_id").orderBy("month")
+    follows = F.lag("month").over(before) == F.add_months("month", -1)
+    return (months.withColumn("prev_mean_lead_days", F.when(follows, F.lag("mean_lead_days").over(before)))
+            .withColumn("change_days", F.col("mean_lead_days") - F.col("prev_mean_lead_days")))
+
+
 def supplier_scorecard(deliveries: DataFrame) -> DataFrame:
     """Per supplier: on-time %, fill rate %, quality issues, mean lead days, price variability."""
     lines = deliveries.dropDuplicates(["delivery_id"])

@@ -32,30 +32,32 @@ BLOCK_ROWS = 1 << 20
 
 
 def series_positions(df: DataFrame, key: str = "sku_id", order: Sequence[str] = SERIES_ORDER,
-                     tiebreak: Sequence[str] = TIEBREAK) -> DataFrame:
+                     tiebreak: Sequence[str] = TIEBREAK, id_range: int = BLOCK_ROWS) -> DataFrame:
     """Add ``_pos`` (0-based position of the line in its key's series) and ``_n`` (lines of the key).
 
-    The first order column must be a day-grain column; the rest break ties
-    within a day. Offsets come from a per-(key, day) count table whose windows
-    are bounded by the number of days.
+    The first order column must be a day-grain column; the second, a growing
+    line id, and the rest break ties within a day. A day of a hot key may hold
+    any number of lines, so lines are ranked within ranges of ``id_range`` ids of
+    a day. Offsets come from the counts of days and ranges.
     """
-    day = order[0]
+    day, part = order[0], "_range"
+    df = df.withColumn(part, F.coalesce(F.floor(F.col(order[1]) / F.lit(id_range)), F.lit(-(1 << 62))))
     ties = list(order[1:]) + [c for c in tiebreak if c in df.columns]
-    in_day = Window.partitionBy(key, day).orderBy(*ties)
+    in_day = Window.partitionBy(key, day, part).orderBy(*ties)
     ranked = (df.withColumn("_rank_in_day", F.row_number().over(in_day) - 1)
-                .withColumn("_n_day", F.count(F.lit(1)).over(Window.partitionBy(key, day))))
+                .withColumn("_n_day", F.count(F.lit(1)).over(Window.partitionBy(key, day, part))))
     # One row per (key, day) taken from the ranked rows: the same exchange feeds
     # both branches, so the fact table is scanned and shuffled once.
-    counts = ranked.where(F.col("_rank_in_day") == 0).select(key, day, "_n_day")
-    by_day = Window.partitionBy(key).orderBy(day)
+    counts = ranked.where(F.col("_rank_in_day") == 0).select(key, day, part, "_n_day")
+    by_day = Window.partitionBy(key).orderBy(day, part)
     offsets = counts.select(
-        key, day,
+        key, day, part,
         F.coalesce(F.sum("_n_day").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
         F.sum("_n_day").over(Window.partitionBy(key)).alias("_n"),
     )
-    return (ranked.drop("_n_day").join(offsets, [key, day])
+    return (ranked.drop("_n_day").join(offsets, [key, day, part])
                   .withColumn("_pos", F.col("_offset") + F.col("_rank_in_day"))
-                  .drop("_offset", "_rank_in_day"))
+                  .drop("_offset", "_rank_in_day", part))
 
 
 def blocked_window(df: DataFrame, columns: Callable[[Window], dict[str, Column]], key: str = "sku_id",

@@ -18,6 +18,7 @@ from replenix.operators.forecast import native
 from replenix.plans.common import AS_OF, Inputs
 from replenix.session import run_dir
 from replenix.sources import schemas
+from replenix.sources.tables import require_columns, table_path
 from replenix.sources.files import export_csv, read_csv_export, read_latest_snapshot, write_snapshot
 
 FEATURES = T.StructType([
@@ -77,10 +78,8 @@ def upload_sales(spark: SparkSession, root: str, out: str | None = None, upload:
     skipped. The returned rows are the export read back with its schema.
     """
     i = Inputs(spark, root)
+    require_columns(spark.read.parquet(table_path(root, "sales_raw")) if upload is None else upload, UPLOAD_REQUIRED)
     raw = i.t.sales_raw if upload is None else upload
-    missing = [c for c in UPLOAD_REQUIRED if c not in raw.columns]
-    if missing:
-        raise ValueError(f"upload lacks required columns: {missing}")
     for c in schemas.SALES_RAW.fieldNames():
         if c not in raw.columns:
             raw = raw.withColumn(c, F.lit(None).cast(schemas.SALES_RAW[c].dataType))
@@ -124,7 +123,7 @@ def validation_findings(i: Inputs, as_of: dt.date = AS_OF) -> DataFrame:
         f(sp, "anomalies", "demand_spikes", n_rows="_n", observed="_m"),
         f(sd, "anomalies", "seasonal_demand", subject=F.lit("PREPAID_POWER_20"), observed="sku_sum", threshold="threshold"),
         f(pv, "policy_violations", "price_violations", subject=F.concat_ws(":", "sku_id", "side"), n_rows="n_rows",
-          observed="extreme_price", threshold="bound"),
+          observed="extreme_price"),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -141,9 +140,6 @@ def validation_report(spark: SparkSession, root: str, strict: bool = False, dige
     return quality.digest(findings) if digest else findings
 
 
-ORDER_LINE = "struct<sku_id:string,reorder_quantity:bigint>"
-
-
 def forecast_replenishment(spark: SparkSession, root: str, as_of: dt.date = AS_OF, service_level: float = 0.95,
                            out: str | None = None) -> DataFrame:
     """Raw sales to TSB forecasts, the forecast-driven reorder plan, stock-out alerts and orders.
@@ -206,42 +202,49 @@ def forecast_demand_tables(spark: SparkSession, root: str, models=MODELS, horizo
         design = fitted.trend_seasonal_design(dense, sales, i.t.holidays, i.t.exchange_rates, horizon)
         design.write.mode("errorifexists").parquet(f"{base}/design")
         design = spark.read.parquet(f"{base}/design")
-    score_cols = ["sku_id", "model", "mape", "rmse", "bias"]
+    score_cols = ["sku_id", "model", "mape", "rmse", "bias", "status"]
     if "sarima" in members:
         fit = fitted.forecast_sarima(dense, horizon)
         fit.write.mode("errorifexists").parquet(f"{base}/sarima")
         fit = spark.read.parquet(f"{base}/sarima")
-        forecasts.append(fit.where(F.col("date").isNotNull()).select(*cols))
+        forecasts.append(fit.where(F.col("date").isNotNull()).select(*cols, "status"))
         metrics.append(fitted.holdout_scores(design, "sarima").select(*score_cols))
     if "trend_seasonal" in members:
         fit = fitted.forecast_trend_seasonal(design)
         fit.write.mode("errorifexists").parquet(f"{base}/trend_seasonal")
         fit = spark.read.parquet(f"{base}/trend_seasonal")
-        forecasts.append(fit.where(F.col("date").isNotNull()).select(*cols))
+        forecasts.append(fit.where(F.col("date").isNotNull()).select(*cols, "status"))
         metrics.append(fitted.holdout_scores(design, "trend_seasonal").select(*score_cols))
     if "tsb" in members:
-        forecasts.append(native.forecast_tsb(dense.where(~F.col("filled")).drop("filled"), horizon))
-        metrics.append(native.holdout_backtest(dense).select(*score_cols))
+        forecasts.append(native.forecast_tsb(dense.where(~F.col("filled")).drop("filled"), horizon).withColumn("status", F.lit("ok")))
+        metrics.append(native.holdout_backtest(dense).withColumn("status", F.lit("ok")).select(*score_cols))
     allf = forecasts[0]
     for f in forecasts[1:]:
         allf = allf.unionByName(f)
     allm = metrics[0]
     for m in metrics[1:]:
         allm = allm.unionByName(m)
+    allm.write.mode("errorifexists").parquet(f"{base}/metrics")  # stored first: the ensemble's weights read it too
+    allm = spark.read.parquet(f"{base}/metrics")
     if "ensemble" in models:
+        fitted_ok = allf.where("status = 'ok'")  # a stand-in for a model that couldn't be fitted isn't blended as that model
         if weighting == "inverse_mape":
-            weights = native.inverse_mape_weights(allf.select("sku_id", "model").distinct(), allm)
+            weights = native.inverse_mape_weights(fitted_ok.select("sku_id", "model").distinct(), allm)
         else:
             skus = dense.select("sku_id").distinct()
             weights = native.prior_weights(skus, i.t.products, native.category_weight_table(spark))
-        ens = native.blend_forecasts(allf, weights.select("sku_id", "model", "weight"))
-        allf = allf.unionByName(ens)
+        ens = native.blend_forecasts(fitted_ok, weights.select("sku_id", "model", "weight"))
+        allf = allf.unionByName(ens.withColumn("status", F.lit("ok")))
     result = allf.where(F.col("model").isin(*models))
     result.write.mode("errorifexists").parquet(f"{base}/forecasts")
-    allm.write.mode("errorifexists").parquet(f"{base}/metrics")
-    return spark.read.parquet(f"{base}/forecasts"), spark.read.parquet(f"{base}/metrics")
+    return spark.read.parquet(f"{base}/forecasts"), allm
 
 
 def forecast_demand(spark: SparkSession, root: str, models=MODELS, horizon: int = 30) -> DataFrame:
-    """The long forecast table of the chosen models (all four by default)."""
-    return forecast_demand_tables(spark, root, models, horizon)[0]
+    """Forecasts of the chosen models (all four by default), each with its model's holdout scores for the SKU.
+
+    ``status`` tells which forecasts stand in for a model that a short series
+    couldn't feed. The ensemble has no scores of its own.
+    """
+    forecasts, metrics = forecast_demand_tables(spark, root, models, horizon)
+    return forecasts.join(metrics.drop("status"), ["sku_id", "model"], "left")

@@ -16,6 +16,7 @@ from replenix.functions import calendar, parsing, rules
 from replenix.operators import cleaning, enrich, inventory as inv, quality, reports, series
 from replenix.operators.forecast import fitted, native
 from replenix.plans.common import AS_OF, Inputs
+from replenix.sources.tables import require_columns, table_path
 
 # --- cleaning ----------------------------------------------------------------------------------
 
@@ -222,6 +223,7 @@ def check_contract(spark: SparkSession, root: str, kind: str = "sales", quaranti
     folder of this run) and the checked rows are returned.
     """
     from replenix.session import run_dir
+    require_columns(spark.read.parquet(table_path(root, "sales_raw")), ("date", "sku_id", "quantity_sold", "price"))
     checked = quality.check_contract(Inputs(spark, root).sales, kind)
     _, rejected = quality.split_valid(checked)
     rejected.write.mode("errorifexists").parquet(quarantine or f"{run_dir(spark, 'check_contract')}/rejected_sales")
@@ -291,11 +293,6 @@ def compliance_summary(spark: SparkSession, root: str) -> DataFrame:
 # --- inventory ---------------------------------------------------------------------------------
 
 
-def upsert_inventory_state(spark: SparkSession, root: str) -> DataFrame:
-    """Current inventory computed from the loads (not persisted)."""
-    return Inputs(spark, root).inventory
-
-
 def normalize_inventory_dates(spark: SparkSession, root: str) -> DataFrame:
     """Inventory date text parsed (ISO or month first), failures kept as NULL and flagged."""
     loads = Inputs(spark, root).t.inventory
@@ -393,10 +390,6 @@ def safety_stock(spark: SparkSession, root: str, service_level: float = 0.95) ->
     return inv.safety_stock(series.demand_stats(i.sales), i.primary, service_level)
 
 
-def apply_stock_updates_state(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """Current inventory with queued stock updates applied (not persisted)."""
-    i = Inputs(spark, root)
-    return inv.apply_stock_updates(i.inventory, i.t.stock_updates, as_of)
 
 
 # --- reports -----------------------------------------------------------------------------------
@@ -419,6 +412,11 @@ def sales_trend(spark: SparkSession, root: str, start: dt.date = dt.date(2025, 1
     return reports.sales_trend(Inputs(spark, root).sales, start, end)
 
 
+def supplier_lead_time_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per supplier and month: mean delivery lead time and its change from the month before."""
+    return reports.supplier_lead_time_drift(Inputs(spark, root).t.deliveries)
+
+
 def supplier_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Per supplier: on-time and fill rates, quality issues, lead time and price stability."""
     return reports.supplier_scorecard(Inputs(spark, root).t.deliveries)

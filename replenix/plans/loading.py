@@ -166,8 +166,8 @@ def initial_load(spark: SparkSession, root: str, out: str | None = None) -> Data
     suppliers = insert_missing_suppliers(spark, root, out=base)
     mapping = insert_missing_sku_suppliers(spark, root, out=base)
     events = insert_missing_events(spark, root, out=base)
-    report = integrity_findings(sales, Inputs(spark, root).t.sales_raw, products, inventory, suppliers, mapping, events)
-    report.write.mode("errorifexists").parquet(f"{base}/integrity_report")
+    # The loaded tables have lost duplicates and unsold products, so the sources are what to check.
+    check_integrity(spark, root).write.mode("errorifexists").parquet(f"{base}/integrity_report")
     counts = None
     for name, df in (("products", products), ("sales", sales), ("inventory", inventory), ("suppliers", suppliers),
                      ("sku_suppliers", mapping), ("calendar_events", events)):

@@ -387,7 +387,7 @@ ORACLES: dict[str, str] = {
         avg_daily_demand, safety_stock, reorder_point, reorder_quantity, days_of_supply, supplier_name, reorder_needed
         FROM recs WHERE reorder_needed AND days_of_supply >= 2"""),
     "safety_stock": _q(CLEAN_SALES_CTE, DAILY_CTE, PRIMARY_CTE, body="""SELECT s.sku_id, s.sd AS std_dev_demand,
-        CAST(COALESCE(p.lead_time_days, 1) AS INTEGER) AS lead_time_days,
+        CAST(greatest(1, COALESCE(p.lead_time_days, 1)) AS INTEGER) AS lead_time_days,
         CAST(ceil(greatest(0.0, 1.6448536269514722 * sqrt(greatest(1, COALESCE(p.lead_time_days, 1))) * s.sd)) AS BIGINT) AS safety_stock
         FROM (SELECT sku_id, COALESCE(stddev_samp(quantity_sold), 0.0) AS sd FROM daily GROUP BY sku_id) s
         LEFT JOIN prim p ON s.sku_id = p.sku_id"""),
@@ -415,6 +415,12 @@ ORACLES: dict[str, str] = {
     "sales_trend": _q(CLEAN_SALES_CTE, body="""SELECT least(CAST(date + CAST(7 - isodow(date) AS INTEGER) AS DATE), DATE '2025-12-31') AS bucket_end,
         sum(quantity_sold) AS units, COALESCE(sum(quantity_sold * price), 0.0) AS revenue, count(*) AS n_rows
         FROM cs WHERE date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31' GROUP BY 1"""),
+    "supplier_lead_time_drift": """WITH m AS (
+        SELECT supplier_id, CAST(date_trunc('month', received_date) AS DATE) AS month, count(*) AS n_received,
+               avg(datediff('day', order_date, received_date)) AS mean_lead_days
+        FROM (SELECT DISTINCT ON (delivery_id) * FROM deliveries) WHERE received_date IS NOT NULL GROUP BY 1, 2)
+        SELECT a.*, b.mean_lead_days AS prev_mean_lead_days, a.mean_lead_days - b.mean_lead_days AS change_days
+        FROM m a LEFT JOIN m b ON b.supplier_id = a.supplier_id AND b.month = a.month - INTERVAL 1 MONTH""",
     "supplier_scorecard": """SELECT supplier_id, count(*) AS n_lines, count(received_date) AS n_received,
         CASE WHEN count(received_date) > 0 THEN 100.0 * count(*) FILTER (WHERE received_date <= promised_date) / count(received_date) END AS on_time_pct,
         100.0 * count(*) FILTER (WHERE received_qty >= ordered_qty) / count(*) AS fill_rate_pct,
@@ -661,7 +667,7 @@ ORACLES["validation_report"] = _q(CLEAN_SALES_CTE, DAILY_CTE, DENSE_CTE, INVENTO
              avg(quantity_sold) FILTER (WHERE month(date) IN (5, 6, 7)) AS a,
              bool_or(sku_id = 'PREPAID_POWER_20') AS present FROM cs) WHERE present AND COALESCE(s, 0.0) < 2 * a
     UNION ALL SELECT 'policy_violations', 'price_violations', sku_id || ':' || side, count(*),
-      CASE WHEN side = 'below_min' THEN min(price) ELSE max(price) END, any_value(bound) FROM (
+      CASE WHEN side = 'below_min' THEN min(price) ELSE max(price) END, NULL FROM (
         SELECT c.sku_id, c.price, CASE WHEN c.price < b.min_price THEN 'below_min' ELSE 'above_max' END AS side,
                CASE WHEN c.price < b.min_price THEN b.min_price ELSE b.max_price END AS bound
         FROM cs c JOIN price_bands b ON c.sku_id = b.sku_id

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from replenix.sources.schemas import TABLES
@@ -11,6 +13,13 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def require_columns(df: DataFrame, columns: Iterable[str]) -> None:
+    """Fail if a table as stored lacks a column. A scan with a schema of its own would fill it with NULL."""
+    missing = [c for c in columns if c not in df.columns]
+    if missing:
+        raise ValueError(f"required columns are missing: {missing}")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table with its explicit schema (columns bind by name)."""
     if name not in TABLES:

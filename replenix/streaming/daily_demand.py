@@ -17,6 +17,7 @@ sale date moved it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.utils import AnalysisException
 
 from replenix.functions import calendar
 from replenix.operators import cleaning
@@ -69,7 +70,9 @@ def run_daily_demand_stream(spark: SparkSession, inbox: str, aliases: DataFrame,
 def _latest_compaction(spark: SparkSession, out: str):
     try:
         summary = spark.read.parquet(f"{out}/compacted")
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":  # only a missing summary means that none was made
+            raise
         return None, None
     upto = summary.agg(F.max("upto_batch")).first()[0]
     return upto, summary.where(F.col("upto_batch") == upto).drop("upto_batch")

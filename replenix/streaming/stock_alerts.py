@@ -18,15 +18,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from replenix.operators import inventory as inv
 from replenix.sources import schemas
+from replenix.sources.files import partition_values
 
 
 def _latest_version(spark: SparkSession, path: str, below: int) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-    except Exception:
-        return None
-    v = df.where(F.col("batch_id") < below).agg(F.max("batch_id")).first()[0]
-    return None if v is None else df.where(F.col("batch_id") == v).drop("batch_id")
+    earlier = [v for v in map(int, partition_values(spark, path, "batch_id")) if v < below]
+    return spark.read.parquet(f"{path}/batch_id={max(earlier)}") if earlier else None
 
 
 def _writer(spark: SparkSession, inventory: DataFrame, demand: DataFrame, primary: DataFrame, out: str,
@@ -37,14 +34,10 @@ def _writer(spark: SparkSession, inventory: DataFrame, demand: DataFrame, primar
         prev = _latest_version(spark, f"{out}/latest_stock", batch_id)
         state = rows if prev is None else prev.join(rows.select("sku_id"), "sku_id", "left_anti").unionByName(rows)
         state = state.persist()
-        (state.withColumn("batch_id", F.lit(batch_id))
-              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy("batch_id").parquet(f"{out}/latest_stock"))
+        state.write.mode("overwrite").parquet(f"{out}/latest_stock/batch_id={batch_id}")
         updated = apply_latest(inventory, state, as_of)
         alerts = inv.stock_alerts(inv.reorder_recommendations(updated, None, primary, demand=demand))
-        (alerts.withColumn("batch_id", F.lit(batch_id))
-               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy("batch_id").parquet(f"{out}/alert_history"))
+        alerts.write.mode("overwrite").parquet(f"{out}/alert_history/batch_id={batch_id}")  # a batch without alerts leaves an empty table
         state.unpersist()
     return write
 
@@ -90,9 +83,8 @@ def run_stock_alert_stream(spark: SparkSession, inbox: str, inventory: DataFrame
 
 def final_alerts(spark: SparkSession, out: str) -> DataFrame:
     """Alerts of the newest batch: the alert state after every update so far."""
-    hist = spark.read.parquet(f"{out}/alert_history")
-    last = hist.agg(F.max("batch_id")).first()[0]
-    return hist.where(F.col("batch_id") == last).drop("batch_id")
+    last = max(map(int, partition_values(spark, f"{out}/alert_history", "batch_id")))
+    return spark.read.parquet(f"{out}/alert_history/batch_id={last}")
 
 
 def alert_history(spark: SparkSession, out: str) -> DataFrame:

@@ -26,10 +26,10 @@ def test_price_fill_none_keeps_null(spark):
 
 
 def test_sku_aliases_and_case(spark):
-    aliases = spark.createDataFrame([("2lt oil", "COOKOIL_2LT"), ("roller 5kg", "MEALIE_ROLLER_5KG")], "alias string, sku_id string")
-    df = spark.createDataFrame([(1, "2LT Oil"), (2, "Sugar_2kg"), (3, " roller 5kg"), (4, None)], "id int, sku_id string")
+    aliases = spark.createDataFrame([("blue pen", "PEN_BLUE"), ("roller 5kg", "MEALIE_ROLLER_5KG")], "alias string, sku_id string")
+    df = spark.createDataFrame([(1, "Blue Pen"), (2, "Sugar_2kg"), (3, " roller 5kg"), (4, None)], "id int, sku_id string")
     got = {r.id: r.sku_id for r in cleaning.normalize_skus(df, aliases).collect()}
-    assert got == {1: "COOKOIL_2LT", 2: "SUGAR_2KG", 3: " ROLLER 5KG", 4: None}
+    assert got == {1: "PEN_BLUE", 2: "SUGAR_2KG", 3: " ROLLER 5KG", 4: None}
     low = {r.id: r.sku_id for r in cleaning.normalize_skus(df, aliases, case="lower").collect()}
     assert low[2] == "sugar_2kg"
 
