@@ -24,7 +24,7 @@ from replenix.llm.words import as_bytes, blocks
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NO_RANK = 1 << 40
-CACHED_PIECES = 100_000
+CACHED_PIECES = 200_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -179,11 +179,21 @@ def encode(text: Column, ranks: dict[bytes, int]) -> Column:
 
 def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
     """The bytes that token ids stand for; null stands for nothing."""
-    token = {rank: data for data, rank in ranks.items()}
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    table = np.frombuffer(b"".join(tokens), np.uint8)
+    sizes = np.array([len(t) for t in tokens])
+    starts = np.cumsum(sizes) - sizes
+
+    def text(own: np.ndarray) -> bytes:
+        """The tokens' bytes, gathered from the table in one step."""
+        size = sizes[own]
+        return table[np.arange(size.sum()) + np.repeat(starts[own] - (np.cumsum(size) - size), size)].tobytes()
 
     def run(lists: pa.Array) -> pa.Array:
-        ends = lists.offsets.to_pylist()  # one text's ids at a time become Python numbers
-        return pa.array([b"".join(map(token.__getitem__, lists.values.slice(a, b - a).to_pylist())) for a, b in zip(ends, ends[1:])], pa.binary())
+        ends, values = lists.offsets.to_numpy(), lists.values.to_numpy(zero_copy_only=False)
+        return pa.array([text(values[a:b]) for a, b in zip(ends, ends[1:])], pa.binary())
 
     return F.arrow_udf(run, "binary")(ids)
 
