@@ -174,7 +174,8 @@ def encode(text: Column, ranks: dict[bytes, int]) -> Column:
         offsets = np.concatenate(([0], np.cumsum([len(p) // 4 for p in packed]))).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), np.int32)))
 
-    return F.arrow_udf(run, "array<int>")(text.cast("binary"))
+    # As a deterministic function it would run again for every later use of the ids.
+    return F.arrow_udf(run, "array<int>").asNondeterministic()(text.cast("binary"))
 
 
 def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
