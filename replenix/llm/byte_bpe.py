@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -50,54 +51,59 @@ class Encoder:
         """Rank of each pair, ``NO_RANK`` where it makes no token (a missing side is -1)."""
         key = left << 32 | np.maximum(right, 0)
         at = np.searchsorted(self.pairs, key)
-        return np.where((self.pairs[at] == key) & (left >= 0) & (right >= 0), self.merged[at], NO_RANK)
+        return np.where((self.pairs.take(at) == key) & (left >= 0) & (right >= 0), self.merged.take(at), NO_RANK)
 
     def merge(self, pieces: list[bytes], size: int) -> list[bytes]:
         """Ids (as packed 32-bit numbers) of pieces of at most ``size`` bytes, a power of two.
 
-        Node 1 of a row is the tree's root, nodes ``size`` and up are its
-        leaves: leaf i holds rank * size + i of the pair that begins at byte i.
+        Every piece has a row in each of the flat arrays. In its tree, node 1 is
+        the root and nodes ``size`` and up are the leaves: leaf i holds
+        rank * size + i of the pair that begins at byte i.
         """
-        count = len(pieces)
-        rows = np.arange(count)
-        lengths = np.array([len(p) for p in pieces])
-        ids = np.full((count, size + 1), -1, np.int64)
-        for i, piece in enumerate(pieces):
-            ids[i, :len(piece)] = self.bytes[np.frombuffer(piece, np.uint8)]
-        place = np.arange(size)
-        after = np.tile(np.arange(1, size + 2), (count, 1))  # the next live position
-        before = np.tile(np.arange(-1, size), (count, 1))
-        tree = np.full((count, 2 * size), NO_RANK * size, np.int64)
-        tree[:, size:] = self.rank(ids[:, :-1], ids[:, 1:]) * size + place
+        count, width = len(pieces), size + 1
+        lengths = np.fromiter(map(len, pieces), np.int64, count)
+        grid = np.full((count, width), -1, np.int64)
+        grid[np.arange(width) < lengths[:, None]] = self.bytes[np.frombuffer(b"".join(pieces), np.uint8)]
+        nodes = np.full((count, 2 * size), NO_RANK * size, np.int64)
+        nodes[:, size:] = self.rank(grid[:, :-1], grid[:, 1:]) * size + np.arange(size)
         for node in range(size - 1, 0, -1):
-            tree[:, node] = np.minimum(tree[:, 2 * node], tree[:, 2 * node + 1])
+            np.minimum(nodes[:, 2 * node], nodes[:, 2 * node + 1], out=nodes[:, node])
+        after = np.tile(np.arange(1, width + 1), count)  # the next live position
+        before = np.tile(np.arange(-1, size), count)
+        ids, tree = grid.reshape(-1), nodes.reshape(-1)
 
-        def update(r: np.ndarray, leaf: np.ndarray, value: np.ndarray) -> None:
+        def update(root: np.ndarray, leaf: np.ndarray, value: np.ndarray | int) -> None:
+            """Set one leaf of each tree and renew the minima above it."""
             node = leaf + size
-            tree[r, node] = value
-            while node[0] > 1:
-                node = node >> 1
-                tree[r, node] = np.minimum(tree[r, 2 * node], tree[r, 2 * node + 1])
+            tree[root + node] = value
+            for _ in range(size.bit_length() - 1):
+                node >>= 1
+                pair = root + 2 * node
+                tree[root + node] = np.minimum(tree.take(pair), tree.take(pair + 1))
 
+        rows = np.arange(count)
         while True:
-            rows = rows[tree[rows, 1] < NO_RANK * size]
+            best = tree.take(rows * (2 * size) + 1)
+            open_rows = best < NO_RANK * size
+            rows, best = rows[open_rows], best[open_rows]
             if not len(rows):
                 break
-            rank, left = np.divmod(tree[rows, 1], size)
-            right = after[rows, left]
-            following = after[rows, right]
-            ids[rows, left], ids[rows, right] = rank, -1
-            after[rows, left] = following
-            before[rows, np.minimum(following, size)] = left
-            gone = np.full(len(rows), NO_RANK * size)
-            update(rows, right, gone)
-            update(rows, left, self.rank(rank, ids[rows, np.minimum(following, size)]) * size + left)
-            has = before[rows, left] >= 0
-            r, previous = rows[has], before[rows, left][has]
-            if len(r):
-                update(r, previous, self.rank(ids[r, previous], ids[r, left[has]]) * size + previous)
-        kept = [row[:n] for row, n in zip(ids, lengths)]
-        return [row[row >= 0].astype(np.int32).tobytes() for row in kept]
+            rank, left = best // size, best % size
+            row, root = rows * width, rows * (2 * size)
+            right = after.take(row + left)
+            following = np.minimum(after.take(row + right), size)
+            ids[row + left], ids[row + right] = rank, -1
+            after[row + left] = following
+            before[row + following] = left
+            update(root, right, NO_RANK * size)
+            update(root, left, self.rank(rank, ids.take(row + following)) * size + left)
+            previous = before.take(row + left)
+            has = previous >= 0
+            row, root, previous, rank = row[has], root[has], previous[has], rank[has]
+            update(root, previous, self.rank(ids.take(row + previous), rank) * size + previous)
+        live = grid >= 0
+        packed, ends = grid[live].astype(np.int32).tobytes(), (4 * np.cumsum(live.sum(axis=1))).tolist()
+        return [packed[a:b] for a, b in zip([0, *ends], ends)]
 
     def merge_long(self, piece: bytes) -> bytes:
         """The same for one piece of any length, with plain lists, which are faster for a single tree."""
@@ -147,7 +153,7 @@ class Encoder:
             else:
                 by_size.setdefault(max(2, 1 << (len(data) - 1).bit_length()), []).append(piece)
         for size, group in by_size.items():
-            step = (1 << 18) // size  # rows at a time, to bound the arrays
+            step = (1 << 15) // size  # rows at a time: arrays that fit a core's cache
             for a in range(0, len(group), step):
                 part = group[a:a + step]
                 found.update(zip(part, self.merge([p.encode("utf-8", "replace") for p in part], size)))
@@ -159,7 +165,8 @@ class Encoder:
         for a, b in blocks(texts):
             pieces = [split(t.decode("utf-8", "replace")) for t in texts[a:b]]
             if len(self.cache) > CACHED_PIECES:
-                self.cache.clear()
+                # The first pieces met are mostly the frequent ones.
+                self.cache = dict(islice(self.cache.items(), CACHED_PIECES // 2))
             self.cache.update(self.encode_pieces(set().union(*pieces).difference(self.cache)))
             for own in pieces:
                 yield b"".join(map(self.cache.__getitem__, own))
