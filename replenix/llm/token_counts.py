@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from itertools import islice
 
 import pyarrow as pa
 import sentencepiece
@@ -18,7 +19,8 @@ from pyspark.sql import Column, functions as F
 from replenix.llm.words import as_bytes
 
 SPACE_MARK = "▁"  # stands for the space before a word
-MAX_NODES = 100_000
+MAX_NODES = 200_000
+CACHED_WORDS = 200_000
 
 
 def read_pieces(model_file: str) -> dict[str, float]:
@@ -37,28 +39,31 @@ class Trie:
     """
 
     def __init__(self, pieces: dict[str, float]):
-        self.pieces = pieces
-        self.longest = max(map(len, pieces), default=1)
+        # Every ending of a piece, with its score where it is a piece itself: what isn't here ends no piece, nor does anything longer.
+        self.endings: dict[str, float | None] = {piece[a:]: None for piece in pieces for a in range(len(piece))}
+        self.endings.update(pieces)
         self.byte_score = min(pieces.values(), default=0.0) - 1
-        self.clear()
-
-    def clear(self) -> None:
-        self.root, self.nodes, self.counts = [{}, 0.0, 0], 1, {}
+        self.root, self.nodes = [{}, 0.0, 0], 1
+        self.counts: dict[str, int] = {}
 
     def count(self, word: str) -> int:
-        """Tokens of a word. New nodes are scored from those above them, as far up as a piece can reach."""
+        """Tokens of a word. New nodes are scored from those above them, as far up as pieces with this ending reach."""
         if word in self.counts:
             return self.counts[word]
         if self.nodes > MAX_NODES:
-            self.clear()
-        text, node, path = SPACE_MARK + word, self.root, [self.root]
+            self.root, self.nodes = [{}, 0.0, 0], 1
+        if len(self.counts) > CACHED_WORDS:  # the first words met are mostly the frequent ones
+            self.counts = dict(islice(self.counts.items(), CACHED_WORDS // 2))
+        text, node, path, endings = SPACE_MARK + word, self.root, [self.root], self.endings
         for i, c in enumerate(text, 1):
             below = node[0].get(c)
             if below is None:
                 size = len(c.encode("utf-8", "replace"))
                 score, tokens = path[-1][1] + self.byte_score * size, path[-1][2] + size
-                for a in range(i - 1, max(-1, i - 1 - self.longest), -1):
-                    own = self.pieces.get(text[a:i])
+                for a in range(i - 1, -1, -1):
+                    if text[a:i] not in endings:
+                        break
+                    own = endings[text[a:i]]
                     if own is not None and path[a][1] + own >= score:
                         score, tokens = path[a][1] + own, path[a][2] + 1
                 below = node[0][c] = [{}, score, tokens]
