@@ -221,6 +221,12 @@ def test_toxicity_without_both_labels(spark):
     assert all(r[0] < 0.5 for r in frame(spark, ["a b", None, ""]).select(toxicity.score(F.col("text"), model)).collect())
 
 
+def test_toxicity_learns_from_a_thousand_texts_of_each_label(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "train", lambda texts, toxic: Counter(toxic))
+    labels = spark.range(2400).select(F.col("id").alias("doc_id"), (F.col("id") % 2).alias("toxic"))
+    assert toxicity.learn(labels.withColumn("text", F.lit("a b")), labels) == {0: 1000, 1: 1000}
+
+
 RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block")]
 
 
