@@ -9,13 +9,15 @@ offset. With a tolerance of some words the same search finds proximity matches.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from replenix.llm.words import as_bytes, blocks
+from replenix.session import run_dir
 
 WINDOW = 10
 NEARBY = 2  # words by which a proximity match may be off
@@ -72,72 +74,82 @@ def search(tokens: np.ndarray, queries: Queries, nearby: int = 0) -> tuple[np.nd
     return position, active[row]
 
 
-def find_passages(documents: DataFrame, items: list[tuple[str, bytes]], window: int = WINDOW) -> DataFrame:
-    """Per document: n_words, the hit word ranges, and the items found exactly (``items``) or nearly (``near_items``)."""
-    queries = documents.sparkSession.sparkContext.broadcast(Queries(items, window))
+def find_passages(spark: SparkSession, text: Column, items: list[tuple[str, bytes]], window: int = WINDOW) -> Column:
+    """Per text: n_words, the hit word ranges, and the items found exactly (``items``) or nearly (``near_items``)."""
+    queries = spark.sparkContext.broadcast(Queries(items, window))
     gap = [-1] * (window + NEARBY)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(values: pa.Array) -> pa.Array:
         q = queries.value
-        for batch in batches:
-            texts, out = as_bytes(batch.column("text")), []
-            for a, b in blocks(texts):
-                tokens, starts = list(gap), []
-                for text in texts[a:b]:
-                    starts.append(len(tokens))
-                    tokens.extend(q.numbers.get(w, -1) for w in text.translate(PLAIN).split())
-                    tokens += gap
-                tokens, starts = np.array(tokens, np.int32), np.array([*starts, len(tokens)])
-                sizes = np.diff(starts) - len(gap)
-                position, hit = search(tokens, q)
-                near, near_hit = search(tokens, q, NEARBY)
-                covered = np.zeros(len(tokens) + 1, np.int64)
-                np.add.at(covered, position, 1)
-                np.add.at(covered, position + q.lengths[hit], -1)
-                inside = np.concatenate(([0], np.cumsum(covered) > 0)).astype(np.int8)
-                edges = np.flatnonzero(np.diff(inside))
-                spans = [[] for _ in sizes]
-                for lo, hi in zip(edges[0::2], edges[1::2]):
-                    d = np.searchsorted(starts, lo, "right") - 1
-                    spans[d].append({"start": int(lo - starts[d]), "end": int(hi - starts[d])})
-                exact, close = [set() for _ in sizes], [set() for _ in sizes]
-                for found, where, what in ((exact, position, hit), (close, near, near_hit)):
-                    # A near match may begin a little before its document.
-                    for d, i in set(zip((np.searchsorted(starts, where + NEARBY, "right") - 1).tolist(), q.owner[what].tolist())):
-                        found[d].add(q.names[i])
-                out += [(int(n), s, sorted(e), sorted(c - e)) for n, s, e, c in zip(sizes, spans, exact, close)]
-            columns = list(zip(*out)) or [[]] * 4
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *[pa.array(c, t) for c, t in zip(columns, kinds)]], names)
+        texts, out = as_bytes(values), []
+        for a, b in blocks(texts):
+            tokens, starts = list(gap), []
+            for text in texts[a:b]:
+                starts.append(len(tokens))
+                tokens.extend(q.numbers.get(w, -1) for w in text.translate(PLAIN).split())
+                tokens += gap
+            tokens, starts = np.array(tokens, np.int32), np.array([*starts, len(tokens)])
+            sizes = np.diff(starts) - len(gap)
+            position, hit = search(tokens, q)
+            near, near_hit = search(tokens, q, NEARBY)
+            covered = np.zeros(len(tokens) + 1, np.int64)
+            np.add.at(covered, position, 1)
+            np.add.at(covered, position + q.lengths[hit], -1)
+            inside = np.concatenate(([0], np.cumsum(covered) > 0)).astype(np.int8)
+            edges = np.flatnonzero(np.diff(inside))
+            spans = [[] for _ in sizes]
+            for lo, hi in zip(edges[0::2], edges[1::2]):
+                d = np.searchsorted(starts, lo, "right") - 1
+                spans[d].append({"start": int(lo - starts[d]), "end": int(hi - starts[d])})
+            exact, close = [set() for _ in sizes], [set() for _ in sizes]
+            for found, where, what in ((exact, position, hit), (close, near, near_hit)):
+                # A near match may begin a little before its document.
+                for d, i in set(zip((np.searchsorted(starts, where + NEARBY, "right") - 1).tolist(), q.owner[what].tolist())):
+                    found[d].add(q.names[i])
+            out += [(int(n), s, sorted(e), sorted(c - e)) for n, s, e, c in zip(sizes, spans, exact, close)]
+        columns = list(zip(*out)) or [[]] * 4
+        return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["n_words", "spans", "items", "near_items"])
 
     span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
     kinds = [pa.int64(), pa.list_(span), pa.list_(pa.string()), pa.list_(pa.string())]
-    names = ["doc_id", "n_words", "spans", "items", "near_items"]
-    schema = (f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, n_words long, spans array<struct<start:int,end:int>>, "
-              "items array<string>, near_items array<string>")
-    return documents.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(run, schema)
+    schema = "struct<n_words:long,spans:array<struct<start:int,end:int>>,items:array<string>,near_items:array<string>>"
+    return F.arrow_udf(run, schema)(text.cast("binary"))
 
 
-def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Benchmark passages in every document: n_words, n_hit, ``items``, ``near_items`` and ``contaminated``.
 
-    An item's windows are its runs of ``window`` words, or the whole item if it
+    Each row gives one row, with the columns named in ``carry``; ids may be missing
+    or repeated. An item's windows are its runs of ``window`` words, or the whole item if it
     is shorter; items without words match nothing. Null texts have no words. A
     large benchmark is searched in several passes of bounded size, whose hits are joined.
     """
+    spark = documents.sparkSession
     texts = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("name"),
                              F.coalesce("text", F.lit("")).cast("binary").alias("text")).distinct()
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     passes = 1 + size // PASS_BYTES
-    found = None
-    for k in range(passes):
+
+    def search_part(text: Column, k: int) -> Column:
         items = sorted((r["name"], bytes(r["text"])) for r in texts.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == k).collect())
-        part = find_passages(documents, items, window)
-        found = part if found is None else found.unionByName(part)
-    if passes > 1:
-        found = found.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), *[
-            F.flatten(F.collect_list(c)).alias(c) for c in ("spans", "items", "near_items")])
-    hits = F.aggregate(F.sort_array("spans"), F.struct(F.lit(0).alias("end"), F.lit(0).alias("n")), lambda acc, s: F.struct(
+        return find_passages(spark, text, items, window).alias("found")
+
+    if passes == 1:
+        found = documents.select(F.struct(*carry).alias("document"), search_part(F.col("text"), 0))
+    else:
+        # The hits of a row meet by its number, which holds only once it is stored.
+        path = run_dir(spark, "decontamination")
+        documents.select(F.struct(*dict.fromkeys([*carry, "text"])).alias("document"),
+                         F.monotonically_increasing_id().alias("row")).write.parquet(path)
+        stored = spark.read.parquet(path)
+        parts = [stored.select("row", search_part(F.col("document.text"), k)) for k in range(passes)]
+        hits = reduce(DataFrame.union, parts).groupBy("row").agg(F.struct(F.max("found.n_words").alias("n_words"), *[
+            F.flatten(F.collect_list(f"found.{c}")).alias(c) for c in ("spans", "items", "near_items")]).alias("found"))
+        found = stored.join(hits, "row")
+    n_hit = F.aggregate(F.sort_array("found.spans"), F.struct(F.lit(0).alias("end"), F.lit(0).alias("n")), lambda acc, s: F.struct(
         F.greatest(acc["end"], s["end"]).alias("end"),
         (acc["n"] + F.greatest(F.lit(0), s["end"] - F.greatest(acc["end"], s["start"]))).alias("n")), lambda acc: acc["n"])
-    return found.select("doc_id", "n_words", hits.cast("long").alias("n_hit"), F.array_sort(F.array_distinct("items")).alias("items"),
-                        F.array_sort(F.array_distinct("near_items")).alias("near_items")).withColumn("contaminated", F.size("items") > 0)
+    return found.select(*[F.col("document")[c].alias(c) for c in carry], "found.n_words", n_hit.cast("long").alias("n_hit"),
+                        F.array_sort(F.array_distinct("found.items")).alias("items"),
+                        F.array_sort(F.array_distinct("found.near_items")).alias("near_items"),
+                        (F.size("found.items") > 0).alias("contaminated"))

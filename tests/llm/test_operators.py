@@ -131,6 +131,17 @@ def test_benchmark_passages(spark, texts):
         assert (r["n_words"], r["n_hit"], r["items"], r["contaminated"]) == (len(words), len(hit), sorted(names), bool(hit)), i
 
 
+def test_benchmark_passes_keep_every_row(spark, monkeypatch):
+    """Many small passes find what one finds, also for missing and repeated ids."""
+    item = lambda i: " ".join(f"w{i}x{k}" for k in range(12))
+    benchmark = spark.createDataFrame([(f"b{i}", item(i)) for i in range(8)], "item_id string, text string")
+    docs = spark.createDataFrame([(None, item(0)), (None, item(1) + " a " + item(2)), (None, "a"), (5, item(3)), (5, item(3)), (6, None)],
+                                 "doc_id long, text string")
+    once = sorted(map(str, decontaminate.find_contamination(docs, benchmark).collect()))
+    monkeypatch.setattr(decontaminate, "PASS_BYTES", 200)
+    assert len(once) == 6 and sorted(map(str, decontaminate.find_contamination(docs, benchmark).collect())) == once
+
+
 def test_proximity_matches(spark):
     item = "alpha beta gamma delta epsilon zeta eta theta iota kappa"
     texts = ["x " + item.replace("gamma delta", "delta gamma") + " y", item, item.replace("eta theta", "eta a b c d e theta")]
