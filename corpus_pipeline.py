@@ -1,7 +1,9 @@
 """From raw documents to token ids: drop toxic texts and near copies, cut repeated and benchmark passages out, encode.
 
 Every stage takes (spark, docs, folder of tables) and returns a DataFrame. Its
-result is stored before the next stage reads it.
+result is stored before the next stage reads it. Every row is a document of its
+own, also if its doc_id is null or repeated. Only the cut of repeated passages
+needs ids: it leaves documents without one as they are.
 """
 
 from __future__ import annotations
@@ -20,21 +22,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group."""
+    """One row of each near-duplicate group."""
     return simhash.keep_one(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that an earlier one holds; those with nothing left go."""
-    kept = substring_dedup.remove_repeats(docs).where("n_removed < n_words or n_words = 0")
-    return (docs.drop("text", "n_chars").join(kept.select("doc_id", "text"), "doc_id")
-            .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns))
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
+    kept = substring_dedup.remove_repeats(docs, carry=others).where("n_removed < n_words or n_words = 0")
+    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without benchmark passages."""
-    found = decontaminate.find_contamination(docs, read(spark, sf_dir, "benchmark"))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    found = decontaminate.find_contamination(docs, read(spark, sf_dir, "benchmark"), carry=docs.columns)
+    return found.where("not contaminated").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

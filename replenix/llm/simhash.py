@@ -15,7 +15,6 @@ fingerprints are within two bits exactly when they name a common value.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
@@ -54,15 +53,12 @@ def fingerprint(text: bytes, shingle: int = 3) -> int:
     return int(np.packbits(2 * ones > len(hashes)).view(">u8")[0])
 
 
-def fingerprints(documents: DataFrame, shingle: int = 3) -> DataFrame:
-    """doc_id and the signed 64-bit ``fingerprint`` of every whole text; null counts as empty."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = np.array([fingerprint(t, shingle) for t in as_bytes(batch.column("text"))], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(values.view(np.int64))], ["doc_id", "fingerprint"])
+def fingerprints(text: Column, shingle: int = 3) -> Column:
+    """The signed 64-bit fingerprint of every whole text; null counts as empty."""
+    def run(values: pa.Array) -> pa.Array:
+        return pa.array(np.array([fingerprint(t, shingle) for t in as_bytes(values)], np.uint64).view(np.int64))
 
-    schema = T.StructType([documents.schema["doc_id"], T.StructField("fingerprint", T.LongType())])
-    return documents.select("doc_id", "text").mapInArrow(run, schema)
+    return F.arrow_udf(run, T.LongType())(text)
 
 
 def cells(fingerprint: Column) -> Column:
@@ -97,6 +93,17 @@ def links(distinct: DataFrame, cell_limit: int = CELL_LIMIT) -> DataFrame:
     return near.union(stars).distinct()
 
 
+def first_of_groups(prints: DataFrame, first: Column, path: str) -> DataFrame:
+    """Every distinct ``fingerprint`` with the smallest value of ``first`` (as ``first``) in its near-duplicate component."""
+    prints.groupBy("fingerprint").agg(F.min(first).alias("owner")).write.parquet(f"{path}/owners")
+    owners = prints.sparkSession.read.parquet(f"{path}/owners")
+    joined = connected_components(links(owners.select("fingerprint")), f"{path}/components")
+    members = owners.join(joined.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
+        "component", F.coalesce("component", "fingerprint"))
+    smallest = members.groupBy("component").agg(F.min("owner").alias("first"))
+    return members.join(smallest, "component").select("fingerprint", "first")
+
+
 def near_duplicates(documents: DataFrame, shingle: int = 3) -> DataFrame:
     """doc_id, ``fingerprint`` (16 hex digits) and ``component_id`` of every document.
 
@@ -107,21 +114,25 @@ def near_duplicates(documents: DataFrame, shingle: int = 3) -> DataFrame:
     """
     spark = documents.sparkSession
     path = run_dir(spark, "simhash")
-    fingerprints(documents, shingle).write.parquet(f"{path}/fingerprints")
+    documents.select("doc_id", fingerprints(F.col("text"), shingle).alias("fingerprint")).write.parquet(f"{path}/fingerprints")
     stored = spark.read.parquet(f"{path}/fingerprints")
-    owners = stored.groupBy("fingerprint").agg(F.min("doc_id").alias("owner"))
-    owners.write.parquet(f"{path}/owners")
-    owners = spark.read.parquet(f"{path}/owners")
-    joined = connected_components(links(owners.select("fingerprint")), f"{path}/components")
-    members = owners.join(joined.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
-        "component", F.coalesce("component", "fingerprint"))
-    smallest = members.groupBy("component").agg(F.min("owner").alias("component_id"))
-    found = members.join(smallest, "component").select("fingerprint", "component_id")
-    return stored.join(found, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    return stored.join(first_of_groups(stored, F.col("doc_id"), path), "fingerprint").select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), F.col("first").alias("component_id"))
 
 
 def keep_one(documents: DataFrame, shingle: int = 3) -> DataFrame:
-    """The documents, with one row group (the smallest doc_id) left of each near-duplicate component."""
-    found = near_duplicates(documents, shingle)
-    return documents.join(found.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi").select(documents.columns)
+    """The documents, with exactly one row left of each near-duplicate component: one with its smallest doc_id.
+
+    Rows without an id are compared like all others, but one of them stays only
+    if no row of its component has an id.
+    """
+    spark = documents.sparkSession
+    path = run_dir(spark, "simhash")
+    # Ids may be missing or repeated, so rows are told apart by numbers, which hold only once they are stored.
+    documents.select(F.struct("*").alias("document"), fingerprints(F.col("text"), shingle).alias("fingerprint"),
+                     F.monotonically_increasing_id().alias("row")).write.parquet(f"{path}/rows")
+    stored = spark.read.parquet(f"{path}/rows")
+    doc_id = F.col("document.doc_id")
+    first = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), "row")
+    kept = first_of_groups(stored, first, path).select("first.row").distinct()
+    return stored.join(kept, "row", "left_semi").select("document.*")

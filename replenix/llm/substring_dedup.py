@@ -13,7 +13,7 @@ with equal content only the first document's is packed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import groupby
 
 import numpy as np
@@ -161,14 +161,14 @@ def cut(text: bytes, runs: list[dict], window: int) -> tuple[bytes, int, int]:
     return b"".join([*parts, words.buffer[at:-1]]), count, int(gone.sum())
 
 
-def remove_repeats(documents: DataFrame, window: int = WINDOW, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
+def remove_repeats(documents: DataFrame, window: int = WINDOW, bucket_limit: int = BUCKET_LIMIT, carry: Sequence[str] = ()) -> DataFrame:
     """doc_id, ``text`` without the words of repeated windows, ``n_words`` before and ``n_removed``.
 
     A window repeats if a document with a smaller doc_id holds the same words.
     Windows are judged on the input, so removals don't open new ones. White space around kept
     words stays as it was. Null texts have no words and come back empty; documents without an id are left alone,
     and so are texts shorter than a window. Rows that share an id must share
-    their text. Other columns are ignored.
+    their text. Each row gives one row, with the columns named in ``carry``; others are ignored.
     """
     def run(texts: pa.Array, runs: pa.Array) -> pa.Array:
         rows = [cut(t, r or [], window) for t, r in zip(as_bytes(texts), runs.to_pylist())]
@@ -178,5 +178,5 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW, bucket_limit: int
 
     lists = find_repeats(documents, window, bucket_limit).groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
     result = F.arrow_udf(run, "struct<text:binary,n_words:long,n_removed:long>")(F.col("text").cast("binary"), "runs")
-    return (documents.select("doc_id", "text").join(lists, "doc_id", "left").select("doc_id", result.alias("r"))
-            .select("doc_id", F.col("r.text").cast("string").alias("text"), "r.n_words", "r.n_removed"))
+    return (documents.select("doc_id", "text", *carry).join(lists, "doc_id", "left").select("doc_id", *carry, result.alias("r"))
+            .select("doc_id", *carry, F.col("r.text").cast("string").alias("text"), "r.n_words", "r.n_removed"))

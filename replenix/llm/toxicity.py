@@ -174,7 +174,9 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, per_class: int, lon
     rank = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id"))
     known = (labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
              .withColumn("rank", rank).where(F.col("rank") <= per_class))
-    rows = one.join(known, "doc_id").select(F.col("text").cast("binary"), "toxic", "doc_id").collect()
+    # Rows that repeat an id count once.
+    rows = one.join(known, "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).select(
+        F.col("text").cast("binary"), "toxic", "doc_id").collect()
     rows.sort(key=lambda r: (r["doc_id"], r["toxic"]))
     return [bytes(r[0]) for r in rows], [r["toxic"] for r in rows]
 
