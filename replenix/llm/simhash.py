@@ -61,13 +61,26 @@ def fingerprints(text: Column, shingle: int = 3) -> Column:
     return F.arrow_udf(run, T.LongType())(text)
 
 
+def segment_counts(fingerprint: Column) -> Column:
+    """Bit counts of the 2-bit segments, each in its segment's place: every pair of bits becomes its sum."""
+    even = F.lit(0x5555555555555555)
+    low, high = fingerprint.bitwiseAND(even), F.shiftrightunsigned(fingerprint, 1).bitwiseAND(even)
+    return low.bitwiseXOR(high).bitwiseOR(F.shiftleft(low.bitwiseAND(high), 1))
+
+
+def manhattan(a: Column, b: Column) -> Column:
+    """Manhattan distance of two fingerprints' segment counts, at most the number of differing bits."""
+    even = F.lit(0x5555555555555555)
+    # Counts 0, 1 and 2 differ by one if their lowest bits differ, else by two if their highest do.
+    change = segment_counts(a).bitwiseXOR(segment_counts(b))
+    one, high = change.bitwiseAND(even), F.shiftrightunsigned(change, 1).bitwiseAND(even)
+    return F.bit_count(one) + 2 * F.bit_count(high.bitwiseAND(F.bitwise_not(one)))
+
+
 def cells(fingerprint: Column) -> Column:
     """The grid cells of a fingerprint: one for each choice of blocks that may have to agree in every count."""
     width = 64 // BLOCKS
-    even = F.lit(0x5555555555555555)
-    low, high = fingerprint.bitwiseAND(even), F.shiftrightunsigned(fingerprint, 1).bitwiseAND(even)
-    # Bit counts of 2-bit segments, all at once: each pair of bits becomes its sum.
-    counts = low.bitwiseXOR(high).bitwiseOR(F.shiftleft(low.bitwiseAND(high), 1))
+    counts = segment_counts(fingerprint)
     chosen = []
     for kept in combinations(range(BLOCKS), BLOCKS - MAX_DISTANCE):
         mask = sum(((1 << width) - 1) << (width * b) for b in kept)
@@ -83,7 +96,8 @@ def links(distinct: DataFrame, cell_limit: int = CELL_LIMIT) -> DataFrame:
     placed = placed.join(sizes, ["blocks", "counts"])
     small = placed.where(F.col("n") <= cell_limit)
     a, b = small.select("blocks", "counts", F.col("fingerprint").alias("a")), small.select("blocks", "counts", F.col("fingerprint").alias("b"))
-    near = (a.join(b, ["blocks", "counts"]).where("a < b AND bit_count(a ^ b) <= 2").select("a", "b"))
+    near = (a.join(b, ["blocks", "counts"]).where("a < b").where(manhattan(F.col("a"), F.col("b")) <= MAX_DISTANCE)
+            .where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_DISTANCE).select("a", "b"))
     # Crowded cells: at most 65 distinct fingerprints name one value, so no group grows with the data.
     crowded = placed.where(F.col("n") > cell_limit).select("fingerprint").distinct()
     named = crowded.select("fingerprint", F.explode(F.array(
