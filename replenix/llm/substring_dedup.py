@@ -18,9 +18,10 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from replenix.llm.words import Words, as_bytes, blocks, mix, range_hashes
+from replenix.llm.words import Words, as_bytes, blocks, mix
 from replenix.session import run_dir
 
 WINDOW = 50
@@ -34,7 +35,7 @@ def cut_runs(words: Words, window: int) -> tuple[np.ndarray, ...]:
     short = min(SHORT, window)
     count = len(hashes) - window + 1
     if count <= 0:
-        return tuple(np.empty(0, t) for t in (np.int64, np.int32, np.int32, np.int64, np.int64))
+        return tuple(np.empty(0, t) for t in (np.int64, np.int32, np.int32, np.int64, object))
     runs = hashes[:len(hashes) - short + 1]
     for k in range(1, short):
         runs = mix(runs) + hashes[k:len(hashes) - short + 1 + k]
@@ -47,9 +48,13 @@ def cut_runs(words: Words, window: int) -> tuple[np.ndarray, ...]:
     new = np.append(True, (np.diff(at) > 1) | (low[at[1:]] != low[at[:-1]]) | (text[at[1:]] != text[at[:-1]]))[:len(at)]
     starts = at[new]
     windows = np.diff(np.append(np.flatnonzero(new), len(at)))
-    content = range_hashes(hashes, starts, starts + windows + window - 1)
+    # Equal content is taken for equal words, so it is a 128-bit hash of the words themselves, one space apart.
+    sizes = words.ends - words.starts + 1
+    begins = np.concatenate(([0], np.cumsum(sizes)))
+    joined = memoryview(b" ".join(words.buffer.split()))
+    content = [xxhash.xxh3_128_digest(joined[a:b]) for a, b in zip(begins[starts].tolist(), (begins[starts + windows + window - 1] - 1).tolist())]
     return (text[starts], (starts - words.first[text[starts]]).astype(np.int32), windows.astype(np.int32),
-            low[starts].view(np.int64), content.view(np.int64))
+            low[starts].view(np.int64), np.array(content, object))
 
 
 def find_runs(documents: DataFrame, window: int) -> DataFrame:
@@ -60,11 +65,11 @@ def find_runs(documents: DataFrame, window: int) -> DataFrame:
             for a, b in blocks(texts):
                 text, *columns = cut_runs(Words(texts[a:b]), window)
                 ids = batch.column("doc_id").take(pa.array(text + a))
-                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns)], ["doc_id", "start", "windows", "bucket", "content"])
+                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns[:-1]), pa.array(columns[-1], pa.binary())], ["doc_id", "start", "windows", "bucket", "content"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return (documents.where("doc_id is not null").select("doc_id", F.col("text").cast("binary").alias("text"))
-            .mapInArrow(run, f"doc_id {kind}, start int, windows int, bucket long, content long"))
+            .mapInArrow(run, f"doc_id {kind}, start int, windows int, bucket long, content binary"))
 
 
 def pack(documents: DataFrame, wanted: DataFrame, window: int) -> DataFrame:

@@ -77,6 +77,22 @@ def test_repeated_passages(spark, texts, bucket_limit):
     assert rows[12]["text"] == texts[12]  # untouched texts keep their white space
 
 
+def test_runs_of_different_words_differ_in_content():
+    """Two words in Thue-Morse order and with both swapped: sums over powers modulo 2^64 are equal for the two."""
+    order = [i.bit_count() % 2 for i in range(4096)]
+    texts = [b" ".join((b"yes", b"no")[x ^ swap] for x in order) for swap in (0, 1)]
+    contents = [substring_dedup.cut_runs(substring_dedup.Words([t]), 4096)[4].tolist() for t in texts]
+    assert len(contents[0]) == len(contents[1]) == 1 and contents[0] != contents[1]
+
+
+def test_manhattan_distance_of_segment_counts(spark):
+    rng = random.Random(3)
+    pairs = [(a := rng.getrandbits(63) - (1 << 62), a ^ (1 << rng.randrange(63)) ^ (3 << rng.randrange(62))) for _ in range(200)]
+    counts = lambda v: [(v >> k & 3).bit_count() for k in range(0, 64, 2)]
+    found = spark.createDataFrame(pairs, "a long, b long").select("a", "b", simhash.manhattan(F.col("a"), F.col("b")).alias("d")).collect()
+    assert all(r["d"] == sum(abs(x - y) for x, y in zip(counts(r["a"]), counts(r["b"]))) for r in found)
+
+
 def test_near_duplicates(spark, texts):
     texts = texts + [None, "w1 w2 w3 w4"]
     rows = {r["doc_id"]: r for r in simhash.near_duplicates(frame(spark, texts)).collect()}
