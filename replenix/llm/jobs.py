@@ -6,9 +6,10 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from replenix.llm import (byte_bpe, chat_format, decontaminate, language_id, quality_rules, simhash, substring_dedup, token_counts,
-                          toxicity, url_filter)
+from replenix.llm import (byte_bpe, chat_format, decontaminate, fill_in_middle, language_id, personal_data, quality_rules, simhash,
+                          substring_dedup, token_alignment, token_counts, toxicity, url_filter)
 from replenix.llm.words import words
+from replenix.session import run_dir
 
 # Host and path rules of the crawl: the longest that fits a URL decides.
 URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
@@ -85,3 +86,31 @@ def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def digest_conversations(spark: SparkSession, root: str) -> DataFrame:
     """Every conversation formatted as training text, read back and digested."""
     return chat_format.digest_conversations(read(spark, root, "conversations"))
+
+
+def align_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common their links are in all documents."""
+    vocabulary = token_alignment.Vocabulary.read(os.environ["TOKENIZER_DIR"])
+    aligned = token_alignment.align(read(spark, root, "documents"), vocabulary)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    scored = token_alignment.score_links(aligned.withColumn("groups", digest), run_dir(spark, "alignment"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def rearrange_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text, with digests of it and of the text restored from it."""
+    made = read(spark, root, "documents").select("doc_id", fill_in_middle.fill_in_middle(F.col("text"), F.col("doc_id")).alias("r"))
+    return made.select("doc_id", "r.n", "r.form", "r.prefix_chars", "r.middle_chars", F.sha2("r.output", 256).alias("output_sha256"),
+                       F.sha2(fill_in_middle.restore_text(F.col("r.output"), F.col("r.form")), 256).alias("restored_sha256"))
+
+
+def list_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document holds personal data: counts by kind, and all spans as kind:start:end."""
+    found = read(spark, root, "documents").select("doc_id", personal_data.find_personal_data(F.col("text")).alias("spans"))
+
+    def told(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.BASE_KINDS]
+    base = F.filter("spans", lambda s: s["kind"].isin(*personal_data.BASE_KINDS))
+    return found.select("doc_id", *counts, F.sha2(told(base), 256).alias("base_sha256"), told(F.col("spans")).alias("spans"))
