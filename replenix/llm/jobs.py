@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -108,9 +109,11 @@ def list_personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Where every document holds personal data: counts by kind, and all spans as kind:start:end."""
     found = read(spark, root, "documents").select("doc_id", personal_data.find_personal_data(F.col("text")).alias("spans"))
 
+    def of(kinds: Sequence[str]) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
     def told(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.BASE_KINDS]
-    base = F.filter("spans", lambda s: s["kind"].isin(*personal_data.BASE_KINDS))
-    return found.select("doc_id", *counts, F.sha2(told(base), 256).alias("base_sha256"), told(F.col("spans")).alias("spans"))
+    counts = [F.size(of([kind])).cast("long").alias(f"n_{kind}") for kind in personal_data.BASE_KINDS]
+    return found.select("doc_id", *counts, F.sha2(told(of(personal_data.BASE_KINDS)), 256).alias("base_sha256"), told(F.col("spans")).alias("spans"))
