@@ -11,7 +11,7 @@ import datetime as dt
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from replenix.functions import rules
 
@@ -44,44 +44,43 @@ def forecast_moving_average(recent: DataFrame, as_of: dt.date, horizon: int = 30
                          F.greatest(F.col("yhat") + F.lit(1.96) * F.col("_s"), F.lit(1.2) * F.col("yhat")).alias("yhat_upper")))
 
 
-def tsb_state(daily: DataFrame, alpha_d: float = 0.1, alpha_p: float = 0.1,
-              train_days: DataFrame | None = None) -> DataFrame:
-    """Closed-form Teunter-Syntetos-Babai state per SKU from its (sparse) daily sums.
+def daily_arrays(daily: DataFrame) -> DataFrame:
+    """Per SKU, its days as one array ordered by position from 1, and ``n``, the days from its first to its last.
 
-    With exponential smoothing started at the first value, smoothing
-    v_1..v_m equals (1-a)^(m-1) v_1 + sum_{t>=2} a (1-a)^(m-t) v_t, a weighted
-    sum. Days without a row are zeros that add nothing to either sum, so the
-    gap-filled series is never materialised: the position of a day is its
-    distance from the SKU's first date. Returns sku_id, n (days in the
-    series), m (positive days), prob, size and last_date.
+    A SKU has at most one element per calendar day, so arrays stay small however
+    many lines it sells. Days without sales may be missing.
+    """
+    days = F.array_sort(F.collect_list(F.struct(F.datediff("date", F.lit(dt.date(1970, 1, 1))).alias("t"), F.col("quantity_sold").alias("q"))))
+    found = daily.groupBy("sku_id").agg(days.alias("_days"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+    start = F.unix_date("first_date") - 1
+    return found.select("sku_id", "last_date", (F.datediff("last_date", "first_date") + 1).alias("n"),
+                        F.transform("_days", lambda d: F.struct((d["t"] - start).alias("t"), d["q"].alias("q"))).alias("days"))
+
+
+def tsb_level(days: Column, n: Column, alpha_d: float = 0.1, alpha_p: float = 0.1) -> Column:
+    """Teunter-Syntetos-Babai forecast after the first ``n`` days, NULL without demand: one fold over the days that sold.
 
-    ``train_days`` (sku_id, n_train) limits each series to its first n_train days.
+    The state is the last such day, the smoothed probability of demand on it and
+    the smoothed size. Days in between only let the probability fade.
     """
-    first = daily.groupBy("sku_id").agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
-    d = daily.join(first, "sku_id").withColumn("_t", F.datediff("date", "_first") + 1)
-    if train_days is not None:
-        d = (d.join(train_days.select("sku_id", "n_train"), "sku_id")
-              .where(F.col("_t") <= F.col("n_train"))
-              .withColumn("_n", F.col("n_train")))
-    else:
-        d = d.withColumn("_n", F.datediff("_last", "_first") + 1)
-    pos = d.where(F.col("quantity_sold") > 0)
-    # Rank of each positive day among the SKU's positive days (bounded by the calendar).
-    w = Window.partitionBy("sku_id").orderBy(F.col("_t").desc())
-    pos = pos.withColumn("_after", F.row_number().over(w) - 1)  # positive days after this one
-    ap, ad = float(alpha_p), float(alpha_d)
-    prob_term = F.when(F.col("_t") == 1, F.pow(F.lit(1 - ap), F.col("_n") - 1)).otherwise(
-        F.lit(ap) * F.pow(F.lit(1 - ap), F.col("_n") - F.col("_t")))
-    agg = pos.groupBy("sku_id").agg(
-        F.first("_n").alias("n"), F.count(F.lit(1)).alias("m"),
-        F.sum(prob_term).alias("prob"),
-        F.first("_last").alias("last_date"),
-    )
-    size_terms = pos.join(agg.select("sku_id", "m"), "sku_id").withColumn(
-        "_w", F.when(F.col("_after") == F.col("m") - 1, F.pow(F.lit(1 - ad), F.col("m") - 1))
-               .otherwise(F.lit(ad) * F.pow(F.lit(1 - ad), F.col("_after"))))
-    size = size_terms.groupBy("sku_id").agg(F.sum(F.col("_w") * F.col("quantity_sold")).alias("size"))
-    return agg.join(size, "sku_id").select("sku_id", "n", "m", "prob", "size", "last_date")
+    keep, weight = 1 - float(alpha_p), float(alpha_d)
+    state = lambda t, p, z: F.struct(t.cast("int").alias("t"), p.cast("double").alias("p"), z.cast("double").alias("z"))
+
+    def step(s: Column, day: Column) -> Column:
+        first = s["t"] == 0
+        faded = s["p"] * F.pow(F.lit(keep), day["t"] - s["t"]) + float(alpha_p)
+        return state(day["t"], F.when(first & (day["t"] == 1), 1.0).otherwise(faded),
+                     F.when(first, day["q"]).otherwise(s["z"] + weight * (day["q"] - s["z"])))
+
+    sold = F.filter(days, lambda d: (d["t"] <= n) & (d["q"] > 0))
+    return F.aggregate(sold, state(F.lit(0), F.lit(0.0), F.lit(0.0)), step,
+                       lambda s: F.when(s["t"] > 0, s["p"] * F.pow(F.lit(keep), n - s["t"]) * s["z"]))
+
+
+def tsb_forecast_level(daily: DataFrame, alpha_d: float = 0.1, alpha_p: float = 0.1, min_days: int = 5) -> DataFrame:
+    """``yhat``, the TSB forecast of every coming day, and ``last_date`` for SKUs with at least ``min_days`` days and some demand."""
+    level = tsb_level(F.col("days"), F.col("n"), alpha_d, alpha_p)
+    return daily_arrays(daily).where(F.col("n") >= min_days).select("sku_id", "last_date", level.alias("yhat")).where("yhat is not null")
 
 
 def forecast_tsb(daily: DataFrame, horizon: int = 30, alpha_d: float = 0.1, alpha_p: float = 0.1,
@@ -92,9 +91,7 @@ def forecast_tsb(daily: DataFrame, horizon: int = 30, alpha_d: float = 0.1, alph
     SKU's last sale date.
     """
     _check_horizon(horizon)
-    st = tsb_state(daily, alpha_d, alpha_p).where(F.col("n") >= min_days)
-    steps = st.select("sku_id", "last_date", (F.col("prob") * F.col("size")).alias("yhat"),
-                      F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_i"))
+    steps = tsb_forecast_level(daily, alpha_d, alpha_p, min_days).select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_i"))
     return steps.select("sku_id", F.lit("tsb").alias("model"), F.date_add("last_date", F.col("_i")).alias("date"),
                         "yhat", (F.lit(0.8) * F.col("yhat")).alias("yhat_lower"),
                         (F.lit(1.2) * F.col("yhat")).alias("yhat_upper"))
@@ -137,28 +134,33 @@ def seasonal_naive_metrics(daily: DataFrame, start: dt.date, end: dt.date, lag_d
     return m.select("sku_id", "model", "n_pairs", "mape", "rmse", "mae", "bias", "accuracy")
 
 
-def holdout_backtest(dense: DataFrame, train_fraction: float = 0.8, alpha_d: float = 0.1, alpha_p: float = 0.1,
+def split_days(n: Column, train_fraction: float = 0.8) -> Column:
+    """Training days of a series of ``n`` days on a chronological holdout; the rest are test days."""
+    return F.floor(n * F.lit(float(train_fraction))).cast("int")
+
+
+def holdout_backtest(daily: DataFrame, train_fraction: float = 0.8, alpha_d: float = 0.1, alpha_p: float = 0.1,
                      min_days: int = 5, min_test: int = 2) -> DataFrame:
-    """Score TSB on a chronological split of each gap-filled daily series.
+    """Score TSB on a chronological split of each daily series, whose missing days count as zeros.
 
     The first trunc(f n) days train the model; its flat forecast is compared
     with every remaining day (zeros included).
     """
-    sizes = dense.groupBy("sku_id").agg(F.count(F.lit(1)).alias("_n"), F.min("date").alias("_first"))
-    split = sizes.select("sku_id", "_first", "_n",
-                         F.floor(F.col("_n") * F.lit(float(train_fraction))).cast("int").alias("n_train"))
-    split = split.where((F.col("_n") - F.col("n_train") >= min_test) & (F.col("n_train") >= min_days))
-    st = tsb_state(dense, alpha_d, alpha_p,
-                   train_days=split.select("sku_id", "n_train"))
-    model = st.select("sku_id", (F.col("prob") * F.col("size")).alias("predicted"))
-    test = (dense.join(split, "sku_id")
-                 .where(F.datediff("date", "_first") + 1 > F.col("n_train"))
-                 .select("sku_id", "n_train", (F.col("_n") - F.col("n_train")).cast("int").alias("n_test"),
-                         F.col("quantity_sold").alias("actual")))
-    pairs = test.join(model, "sku_id")
-    return (pairs.groupBy("sku_id", "n_train", "n_test").agg(*_metrics(pairs, ["sku_id"]))
-                 .select("sku_id", F.lit("tsb").alias("model"), "n_train", "n_test", "mape", "rmse", "mae", "bias",
-                         (F.lit(100.0) - F.col("mape")).alias("accuracy")))
+    split = daily_arrays(daily).withColumn("n_train", split_days(F.col("n"), train_fraction)).withColumn("n_test", F.col("n") - F.col("n_train"))
+    split = split.where((F.col("n_test") >= min_test) & (F.col("n_train") >= min_days))
+    scored = split.select("sku_id", "n_train", "n_test", tsb_level(F.col("days"), F.col("n_train"), alpha_d, alpha_p).alias("_p"),
+                          F.filter("days", lambda d: d["t"] > F.col("n_train")).alias("_test")).where("_p is not null")
+    p, missing = F.col("_p"), F.col("n_test") - F.size("_test")
+
+    def mean(of, on_missing: Column) -> Column:
+        """Mean of ``of`` over the test days; those without a row all give ``on_missing``."""
+        return F.aggregate("_test", missing * on_missing, lambda total, d: total + of(p - d["q"])) / F.col("n_test")
+
+    relative = F.transform(F.filter("_test", lambda d: d["q"] != 0), lambda d: F.abs(p - d["q"]) / F.abs(d["q"]))
+    mape = F.when(F.size(relative) > 0, F.aggregate(relative, F.lit(0.0), lambda total, x: total + x) / F.size(relative) * 100)
+    return scored.select("sku_id", F.lit("tsb").alias("model"), "n_train", "n_test", mape.alias("mape"),
+                         F.sqrt(mean(lambda e: e * e, p * p)).alias("rmse"), mean(F.abs, F.abs(p)).alias("mae"), mean(lambda e: e, p).alias("bias"),
+                         (F.lit(100.0) - mape).alias("accuracy"))
 
 
 def category_weight_table(spark: SparkSession, weights: Mapping[str, Sequence[float]] = rules.CATEGORY_WEIGHTS,

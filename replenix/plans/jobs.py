@@ -451,8 +451,7 @@ def forecast_metrics(spark: SparkSession, root: str, start: dt.date = dt.date(20
 
 def holdout_backtest(spark: SparkSession, root: str) -> DataFrame:
     """TSB scored per SKU on a chronological 80/20 holdout of its daily series."""
-    dense = series.fill_date_gaps(series.daily_demand(Inputs(spark, root).sales))
-    return native.holdout_backtest(dense)
+    return native.holdout_backtest(series.daily_demand(Inputs(spark, root).sales))
 
 
 def prior_weights(spark: SparkSession, root: str) -> DataFrame:
@@ -466,14 +465,13 @@ def inverse_mape_weights(spark: SparkSession, root: str) -> DataFrame:
     """Per SKU, weights of the models that trained, inversely proportional to MAPE."""
     i = Inputs(spark, root)
     daily = series.daily_demand(i.sales)
-    dense = series.fill_date_gaps(daily)
     skus = daily.select("sku_id").distinct()
     tsb_skus = native.forecast_tsb(daily).select("sku_id").distinct()
     candidates = (skus.select("sku_id", F.lit("seasonal_naive").alias("model"))
                       .unionByName(tsb_skus.select("sku_id", F.lit("tsb").alias("model"))))
     metrics = (native.seasonal_naive_metrics(daily, dt.date(2025, 12, 1), dt.date(2025, 12, 31))
                      .select("sku_id", "model", "mape")
-                     .unionByName(native.holdout_backtest(dense).select("sku_id", "model", "mape")))
+                     .unionByName(native.holdout_backtest(daily).select("sku_id", "model", "mape")))
     return native.inverse_mape_weights(candidates, metrics)
 
 
@@ -502,7 +500,7 @@ def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
     daily = series.daily_demand(i.sales)
     m = native.seasonal_naive_metrics(daily, dt.date(2025, 12, 1), dt.date(2025, 12, 31))
-    b = native.holdout_backtest(series.fill_date_gaps(daily))
+    b = native.holdout_backtest(daily)
     cols = ["model", "mape", "rmse", "bias"]
     return native.model_leaderboard(m.select(*cols).unionByName(b.select(*cols)))
 

@@ -726,3 +726,76 @@ ORACLES["compare_reorder_policies"] = _q(CLEAN_SALES_CTE, DAILY_CTE,
            p.reorder_needed AS plan_reorder_needed, p.reorder_quantity AS plan_quantity,
            p.reorder_quantity - r.reorder_quantity AS quantity_gap, r.reorder_needed = p.reorder_needed AS agree
     FROM recs r JOIN plan p ON r.sku_id = p.sku_id""")
+
+ORACLES["deduplicate_sales"] = """
+WITH ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY record_id) AS n_copies,
+         row_number() OVER (PARTITION BY record_id ORDER BY received_at, upload_file, date NULLS LAST, sku_id NULLS LAST,
+           sku_name NULLS LAST, quantity_sold NULLS LAST, price NULLS LAST, category NULLS LAST, promotion_flag NULLS LAST) AS rn
+  FROM sales_raw
+),
+differing AS (
+  SELECT record_id, count(*) > 1 AS conflicting
+  FROM (SELECT DISTINCT record_id, date, sku_id, sku_name, quantity_sold, price, category, promotion_flag FROM sales_raw) GROUP BY record_id
+)
+SELECT record_id, upload_file, received_at, date, sku_id, sku_name, quantity_sold, price, category, promotion_flag, n_copies, conflicting
+FROM ranked JOIN differing USING (record_id) WHERE rn = 1"""
+
+ORACLES["stock_reconciliation"] = _q(CLEAN_SALES_CTE, DAILY_CTE, """
+counts AS (
+  SELECT sku_id, day, current_stock FROM (
+    SELECT *, row_number() OVER (PARTITION BY sku_id, day ORDER BY loaded_at DESC, current_stock DESC, sku_name DESC) AS rn
+    FROM (SELECT *, CAST(loaded_at AS DATE) AS day FROM inventory WHERE current_stock IS NOT NULL)) WHERE rn = 1
+),
+pairs AS (
+  SELECT sku_id, lag(day) OVER w AS from_date, day AS to_date, lag(current_stock) OVER w AS opening, current_stock AS counted
+  FROM counts WINDOW w AS (PARTITION BY sku_id ORDER BY day)
+),
+once AS (SELECT delivery_id, any_value(sku_id) AS sku_id, any_value(received_date) AS received_date, any_value(received_qty) AS qty
+         FROM deliveries GROUP BY delivery_id),
+sums AS (
+  SELECT p.*, COALESCE((SELECT sum(qty) FROM once o WHERE o.sku_id = p.sku_id AND o.received_date >= p.from_date AND o.received_date < p.to_date), 0.0) AS r,
+         COALESCE((SELECT sum(quantity_sold) FROM daily d WHERE d.sku_id = p.sku_id AND d.date >= p.from_date AND d.date < p.to_date), 0.0) AS s
+  FROM pairs p WHERE from_date IS NOT NULL
+)""", body="""SELECT sku_id, from_date, to_date, opening AS opening_stock, r AS received_qty, s AS sold_qty, opening + r - s AS expected_stock,
+  counted AS counted_stock, counted - (opening + r - s) AS discrepancy FROM sums""")
+
+ORACLES["event_impact"] = _q(CLEAN_SALES_CTE, DAILY_CTE, """
+totals AS (
+  SELECT COALESCE(p.category, 'Unknown') AS category, d.date, sum(d.quantity_sold) AS units
+  FROM daily d LEFT JOIN products p USING (sku_id) GROUP BY ALL
+),
+span AS (SELECT min(date) AS f, max(date) AS l FROM daily),
+cases AS (SELECT DISTINCT date, name, impact FROM calendar_events, span WHERE date BETWEEN f AND l),
+days AS (
+  SELECT c.date, c.name, CAST(c.date + CAST(w * 7 AS INTEGER) AS DATE) AS day
+  FROM cases c, (SELECT unnest([-4, -3, -2, -1, 1, 2, 3, 4]) AS w), span
+  WHERE c.date + CAST(w * 7 AS INTEGER) BETWEEN f AND l AND c.date + CAST(w * 7 AS INTEGER) NOT IN (SELECT date FROM calendar_events)
+),
+grid AS (
+  SELECT c.date, c.name, c.impact, k.category, COALESCE(t.units, 0.0) AS units,
+         (SELECT count(*) FROM days d WHERE d.date = c.date AND d.name = c.name) AS n,
+         COALESCE((SELECT sum(b.units) FROM days d JOIN totals b ON b.date = d.day
+                   WHERE d.date = c.date AND d.name = c.name AND b.category = k.category), 0.0) AS total
+  FROM cases c, (SELECT DISTINCT category FROM totals) k LEFT JOIN totals t ON t.date = c.date AND t.category = k.category
+)""", body="""SELECT date, name, category, units AS event_units, CAST(n AS INTEGER) AS n_baseline_days,
+  CASE WHEN n > 0 THEN total / n END AS baseline_units, CASE WHEN n > 0 AND total > 0 THEN units / (total / n) END AS measured_impact,
+  impact AS listed_impact, CASE WHEN n > 0 AND total > 0 THEN units / (total / n) END - impact AS impact_gap FROM grid""")
+
+ORACLES["price_variance_alerts"] = _q(CLEAN_SALES_CTE, """
+lines AS (
+  SELECT c.*, p.base_price, abs(CAST(c.price AS DECIMAL(18, 6)) - CAST(p.base_price AS DECIMAL(18, 6))) * 100
+           > CAST(p.base_price AS DECIMAL(18, 6)) * 15 AS strays
+  FROM cs c JOIN products p USING (sku_id) WHERE c.price > 0 AND p.base_price > 0
+)""", body="""SELECT sku_id, date, any_value(base_price) AS base_price, count(*) AS n_lines, count(*) FILTER (WHERE strays) AS n_straying,
+  min(price) FILTER (WHERE strays) AS lowest_price, max(price) FILTER (WHERE strays) AS highest_price,
+  sum(quantity_sold * (price - base_price)) FILTER (WHERE strays) AS revenue_effect FROM lines GROUP BY ALL HAVING bool_or(strays)""")
+
+ORACLES["expiring_stock"] = _q(CLEAN_SALES_CTE, DAILY_CTE, "spans AS (SELECT sku_id, min(date) AS f, max(date) AS l FROM daily GROUP BY sku_id)",
+                               TSB_CTE, INVENTORY_CTE, body="""
+SELECT sku_id, expiry_date, current_stock, days_left, y AS daily_forecast, least(current_stock, y * days_left) AS expected_sales,
+  current_stock - least(current_stock, y * days_left) AS at_risk_units, 5.0 * (current_stock - least(current_stock, y * days_left)) AS at_risk_value
+FROM (SELECT i.sku_id, i.expiry_date, i.current_stock, CAST(greatest(datediff('day', DATE '2025-12-31', i.expiry_date), 0) AS INTEGER) AS days_left,
+        COALESCE(f.y, 0.0) AS y
+      FROM cur_inv i LEFT JOIN (SELECT sku_id, any_value(yhat) AS y FROM tsb GROUP BY sku_id) f USING (sku_id)
+      WHERE i.expiry_date IS NOT NULL AND i.current_stock > 0)""")

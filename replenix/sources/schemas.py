@@ -123,6 +123,13 @@ FORECAST = T.StructType([
     T.StructField("yhat_upper", T.DoubleType()),
 ])
 
+SALES_UPLOADS = T.StructType([
+    T.StructField("upload_id", T.LongType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("format", T.StringType()),
+    T.StructField("content", T.StringType()),
+])
+
 TABLES = {
     "sales_raw": SALES_RAW,
     "products": PRODUCTS,
@@ -136,4 +143,5 @@ TABLES = {
     "exchange_rates": EXCHANGE_RATES,
     "price_bands": PRICE_BANDS,
     "sku_aliases": SKU_ALIASES,
+    "sales_uploads": SALES_UPLOADS,
 }

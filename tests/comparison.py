@@ -9,7 +9,8 @@ import os
 import duckdb
 
 TABLES = ("sales_raw", "products", "inventory", "suppliers", "sku_suppliers", "stock_updates", "deliveries",
-          "calendar_events", "holidays", "exchange_rates", "price_bands", "sku_aliases")
+          "calendar_events", "holidays", "exchange_rates", "price_bands", "sku_aliases",
+          "sales_uploads")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

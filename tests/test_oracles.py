@@ -5,11 +5,12 @@ import os
 import pytest
 
 from comparison import compare, duck
-from replenix.plans import batch, jobs, loading
+from replenix.plans import audits, batch, jobs, loading
 from replenix.plans.oracles import ORACLES
 
 JOBS = {**{n: getattr(jobs, n) for n in dir(jobs) if not n.startswith("_")},
         **{n: getattr(loading, n) for n in dir(loading) if not n.startswith("_")},
+        **{n: getattr(audits, n) for n in dir(audits) if not n.startswith("_")},
         "join_inventory": loading.join_inventory_snapshot,
         "prepare_sales": batch.prepare_sales, "upload_sales": batch.upload_sales,
         "validation_report": batch.validation_report, "forecast_replenishment": batch.forecast_replenishment}
