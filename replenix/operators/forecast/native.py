@@ -97,7 +97,8 @@ def forecast_tsb(daily: DataFrame, horizon: int = 30, alpha_d: float = 0.1, alph
                         (F.lit(1.2) * F.col("yhat")).alias("yhat_upper"))
 
 
-def _metrics(pairs: DataFrame, by: Sequence[str]) -> list:
+def metric_columns() -> list[Column]:
+    """Number of pairs, MAPE over non-zero actuals, RMSE, MAE and bias of ``actual`` and ``predicted``."""
     a, p = F.col("actual"), F.col("predicted")
     return [
         F.count(F.lit(1)).alias("n_pairs"),
@@ -117,7 +118,7 @@ def forecast_metrics(actual: DataFrame, predicted: DataFrame, by: Sequence[str]
     """
     pairs = (actual.join(predicted, [*by, "date"])
                    .where(F.col("actual").isNotNull() & F.col("predicted").isNotNull()))
-    out = pairs.groupBy(*by).agg(*_metrics(pairs, by)).withColumn("accuracy", F.lit(100.0) - F.col("mape"))
+    out = pairs.groupBy(*by).agg(*metric_columns()).withColumn("accuracy", F.lit(100.0) - F.col("mape"))
     if model is not None:
         out = out.withColumn("model", F.lit(model))
     return out

@@ -10,11 +10,12 @@ only from the last written table.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from replenix.operators import cleaning, enrich, inventory as inv, quality, series
-from replenix.operators.forecast import native
+from replenix.operators.forecast import backtest, fitted, native
 from replenix.plans.common import AS_OF, Inputs
 from replenix.session import run_dir
 from replenix.sources import schemas
@@ -169,19 +170,61 @@ def forecast_replenishment(spark: SparkSession, root: str, as_of: dt.date = AS_O
 
 
 MODELS = ("sarima", "trend_seasonal", "tsb", "ensemble")
+MEMBERS = MODELS[:3]
+
+
+def forecast_inputs(spark: SparkSession, i: Inputs, base: str, horizon: int, sku_ids=None) -> tuple[DataFrame, DataFrame]:
+    """The SKUs' daily sales and the fitted models' design rows, each stored once for all models."""
+    sales = cleaning.select_series(i.sales, sku_ids)
+    series.daily_demand(sales).write.parquet(f"{base}/daily")
+    daily = spark.read.parquet(f"{base}/daily")
+    fitted.trend_seasonal_design(series.fill_date_gaps(daily), sales, i.t.holidays, i.t.exchange_rates, horizon).write.parquet(f"{base}/design")
+    return daily, spark.read.parquet(f"{base}/design")
+
+
+def backtest_models(spark: SparkSession, daily: DataFrame, design: DataFrame, prior: DataFrame, base: str, models=MODELS) -> DataFrame:
+    """Scores per SKU and model on the last fifth of its days, all from one stored table of predictions.
+
+    Each member predicts every test day from the training days alone, and the
+    ensemble blends those predictions before it is scored. ``prior`` holds the members' weights per SKU.
+    """
+    split = backtest.split_series(daily)
+    wanted = backtest.eligible_models(daily, split)
+    wanted.write.parquet(f"{base}/eligible")
+    wanted = spark.read.parquet(f"{base}/eligible")
+    members = [m for m in MEMBERS if m in models or "ensemble" in models]
+    parts = [fitted.holdout_predictions(design, wanted.where(F.col("model") == m), m) for m in members if m != "tsb"]
+    if "tsb" in members:
+        parts.append(backtest.tsb_predictions(daily, wanted))
+    functools.reduce(DataFrame.unionByName, parts).write.parquet(f"{base}/predictions")
+    predictions = spark.read.parquet(f"{base}/predictions")
+    if "ensemble" in models:
+        blended = native.blend_forecasts(predictions.where("status = 'ok'"), prior).withColumn("status", F.lit("ok"))
+        predictions = predictions.unionByName(blended)
+    return backtest.score_predictions(predictions, daily, wanted.where(F.col("model").isin(*models)))
+
+
+def _prior(spark: SparkSession, i: Inputs, daily: DataFrame) -> DataFrame:
+    return native.prior_weights(daily.select("sku_id").distinct(), i.t.products, native.category_weight_table(spark))
+
+
+def forecast_backtest_all_models(spark: SparkSession, root: str, models=MODELS, out: str | None = None) -> DataFrame:
+    """Holdout scores per SKU of every forecast model and their ensemble, side by side on the same split."""
+    base = _out(spark, out, "backtest")
+    i = Inputs(spark, root)
+    daily, design = forecast_inputs(spark, i, base, horizon=1)
+    return backtest_models(spark, daily, design, _prior(spark, i, daily), base, models)
 
 
 def forecast_demand_tables(spark: SparkSession, root: str, models=MODELS, horizon: int = 30,
-                           weighting: str = "inverse_mape", sku_ids=None, out: str | None = None):
+                           weighting: str = "prior", sku_ids=None, out: str | None = None):
     """Run one or all of sarima, trend_seasonal, tsb and ensemble over every SKU.
 
-    The gap-filled daily panel is written once and read back, so every model
-    reads the same materialised input. Returns (forecasts, metrics): the long
-    forecast table and per (sku_id, model) scores, each from the same
-    chronological 80/20 holdout. The ensemble blends the other models present
-    per SKU, weighted by inverse holdout MAPE or by category priors.
+    Returns (forecasts, metrics): the long forecast table, and the scores of
+    :func:`backtest_models` per SKU and model. The ensemble blends the other models present
+    per SKU, weighted by category priors or by inverse holdout MAPE. Its scores always use the priors: weights
+    drawn from the test days would flatter it.
     """
-    from replenix.operators.forecast import fitted
     models = (models,) if isinstance(models, str) else tuple(models)
     unknown = [m for m in models if m not in MODELS]
     if unknown:
@@ -190,61 +233,29 @@ def forecast_demand_tables(spark: SparkSession, root: str, models=MODELS, horizo
         raise ValueError(f"unknown weighting {weighting!r}")
     base = _out(spark, out, "forecast_demand")
     i = Inputs(spark, root)
-    sales = cleaning.select_series(i.sales, sku_ids)
-    daily = series.daily_demand(sales)
-    series.fill_date_gaps(daily).write.mode("errorifexists").parquet(f"{base}/daily_panel")
-    dense = spark.read.parquet(f"{base}/daily_panel")
-    members = [m for m in ("sarima", "trend_seasonal", "tsb") if m in models or "ensemble" in models]
-    forecasts, metrics = [], []
-    cols = list(native.FORECAST_COLUMNS)
-    design = None
-    if {"sarima", "trend_seasonal"} & set(members):
-        design = fitted.trend_seasonal_design(dense, sales, i.t.holidays, i.t.exchange_rates, horizon)
-        design.write.mode("errorifexists").parquet(f"{base}/design")
-        design = spark.read.parquet(f"{base}/design")
-    score_cols = ["sku_id", "model", "mape", "rmse", "bias", "status"]
-    if "sarima" in members:
-        fit = fitted.forecast_sarima(dense, horizon)
-        fit.write.mode("errorifexists").parquet(f"{base}/sarima")
-        fit = spark.read.parquet(f"{base}/sarima")
-        forecasts.append(fit.where(F.col("date").isNotNull()).select(*cols, "status"))
-        metrics.append(fitted.holdout_scores(design, "sarima").select(*score_cols))
-    if "trend_seasonal" in members:
-        fit = fitted.forecast_trend_seasonal(design)
-        fit.write.mode("errorifexists").parquet(f"{base}/trend_seasonal")
-        fit = spark.read.parquet(f"{base}/trend_seasonal")
-        forecasts.append(fit.where(F.col("date").isNotNull()).select(*cols, "status"))
-        metrics.append(fitted.holdout_scores(design, "trend_seasonal").select(*score_cols))
-    if "tsb" in members:
-        forecasts.append(native.forecast_tsb(dense.where(~F.col("filled")).drop("filled"), horizon).withColumn("status", F.lit("ok")))
-        metrics.append(native.holdout_backtest(dense).withColumn("status", F.lit("ok")).select(*score_cols))
-    allf = forecasts[0]
-    for f in forecasts[1:]:
-        allf = allf.unionByName(f)
-    allm = metrics[0]
-    for m in metrics[1:]:
-        allm = allm.unionByName(m)
-    allm.write.mode("errorifexists").parquet(f"{base}/metrics")  # stored first: the ensemble's weights read it too
-    allm = spark.read.parquet(f"{base}/metrics")
+    daily, design = forecast_inputs(spark, i, base, horizon, sku_ids)
+    prior = _prior(spark, i, daily)
+    backtest_models(spark, daily, design, prior, base, models + (MEMBERS if "ensemble" in models else ())).write.parquet(f"{base}/metrics")
+    metrics = spark.read.parquet(f"{base}/metrics")
+    dense = design.where("not is_future").select("sku_id", "date", F.col("y").alias("quantity_sold"))
+    run = {"sarima": lambda: fitted.forecast_sarima(dense, horizon), "trend_seasonal": lambda: fitted.forecast_trend_seasonal(design),
+           "tsb": lambda: native.forecast_tsb(daily, horizon).withColumn("status", F.lit("ok"))}
+    parts = [run[m]().select(*native.FORECAST_COLUMNS, "status") for m in MEMBERS if m in models or "ensemble" in models]
+    functools.reduce(DataFrame.unionByName, parts).where("date is not null").write.parquet(f"{base}/members")
+    forecasts = spark.read.parquet(f"{base}/members")
     if "ensemble" in models:
-        fitted_ok = allf.where("status = 'ok'")  # a stand-in for a model that couldn't be fitted isn't blended as that model
-        if weighting == "inverse_mape":
-            weights = native.inverse_mape_weights(fitted_ok.select("sku_id", "model").distinct(), allm)
-        else:
-            skus = dense.select("sku_id").distinct()
-            weights = native.prior_weights(skus, i.t.products, native.category_weight_table(spark))
-        ens = native.blend_forecasts(fitted_ok, weights.select("sku_id", "model", "weight"))
-        allf = allf.unionByName(ens.withColumn("status", F.lit("ok")))
-    result = allf.where(F.col("model").isin(*models))
-    result.write.mode("errorifexists").parquet(f"{base}/forecasts")
-    return spark.read.parquet(f"{base}/forecasts"), allm
+        fit = forecasts.where("status = 'ok'")  # a stand-in for a model that couldn't be fitted isn't blended as that model
+        weights = prior if weighting == "prior" else native.inverse_mape_weights(fit.select("sku_id", "model").distinct(), metrics)
+        blended = native.blend_forecasts(fit, weights.select("sku_id", "model", "weight"))
+        forecasts = forecasts.unionByName(blended.withColumn("status", F.lit("ok")))
+    forecasts.where(F.col("model").isin(*models)).write.parquet(f"{base}/forecasts")
+    return spark.read.parquet(f"{base}/forecasts"), metrics.where(F.col("model").isin(*models))
 
 
 def forecast_demand(spark: SparkSession, root: str, models=MODELS, horizon: int = 30) -> DataFrame:
     """Forecasts of the chosen models (all four by default), each with its model's holdout scores for the SKU.
 
-    ``status`` tells which forecasts stand in for a model that a short series
-    couldn't feed. The ensemble has no scores of its own.
+    ``status`` tells which forecasts stand in for a model that a short series couldn't feed.
     """
     forecasts, metrics = forecast_demand_tables(spark, root, models, horizon)
-    return forecasts.join(metrics.drop("status"), ["sku_id", "model"], "left")
+    return forecasts.join(metrics.select("sku_id", "model", "mape", "rmse", "bias"), ["sku_id", "model"], "left")
