@@ -219,6 +219,34 @@ def finding(df: DataFrame, section: str, rule: str, subject=None, n_rows=None, o
                      lit_or(observed, "double").alias("observed"), lit_or(threshold, "double").alias("threshold"))
 
 
+def line_findings(sales: DataFrame, price_limit: float = 100.0, month_end_factor: float = 1.2, holiday_factor: float = 1.5,
+                  seasonal_sku: str = "PREPAID_POWER_20", peak_months: Sequence[int] = (5, 6, 7), peak_factor: float = 2.0) -> DataFrame:
+    """Fired findings of the contract, price ceiling, month-end, holiday and seasonal checks, from one aggregate over the lines."""
+    q, month = F.col("quantity_sold"), F.month("date").isin(*peak_months)
+    own = F.col("sku_id") == seasonal_sku
+    facts = sales.agg(
+        *[F.count_if(broken()).alias(name) for name, broken in ROW_RULES],
+        F.count_if(F.col("price") > price_limit).alias("over"), F.max("price").alias("highest"), F.avg(q).alias("mean"),
+        F.avg(F.when(F.col("date") == F.last_day("date"), q)).alias("month_end"), F.avg(F.when(F.col("is_public_holiday"), q)).alias("holiday"),
+        F.coalesce(F.sum(F.when(own & month, q)), F.lit(0.0)).alias("own"), F.bool_or(own).alias("sold"), F.avg(F.when(month, q)).alias("peak"))
+
+    def case(section: str, rule: str, fires, n_rows=None, observed=None, threshold=None, subject: str | None = None):
+        number = lambda c: F.lit(None).cast("double") if c is None else c.cast("double")
+        found = F.struct(F.lit(section).alias("section"), F.lit(rule).alias("rule"), F.lit(subject).cast("string").alias("subject"),
+                         (F.lit(1) if n_rows is None else n_rows).cast("long").alias("n_rows"), number(observed).alias("observed"),
+                         number(threshold).alias("threshold"))
+        return F.when(fires, found)
+
+    below = lambda section, rule, value, bound, subject=None: case(section, rule, value < bound, None, value, bound, subject)
+    cases = [case("schema_errors", name, F.col(name) > 0, F.col(name)) for name, _ in ROW_RULES] + [
+        case("quality_issues", "price_ceiling", F.col("over") > 0, F.col("over"), F.col("highest"), F.lit(float(price_limit))),
+        below("quality_issues", "month_end_uplift", F.col("month_end"), month_end_factor * F.col("mean")),
+        below("anomalies", "holiday_uplift", F.col("holiday"), holiday_factor * F.col("mean")),
+        below("anomalies", "seasonal_demand", F.when(F.col("sold"), F.col("own")), peak_factor * F.col("peak"), seasonal_sku),
+    ]
+    return facts.select(F.explode(F.array_compact(F.array(*cases))).alias("f")).select("f.*")
+
+
 class ValidationFailed(RuntimeError):
     """Strict validation found at least one finding."""
 

@@ -14,6 +14,7 @@ import functools
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from replenix.functions import rules
 from replenix.operators import cleaning, enrich, inventory as inv, quality, series
 from replenix.operators.forecast import backtest, fitted, native
 from replenix.plans.common import AS_OF, Inputs
@@ -49,23 +50,22 @@ def prepare_sales(spark: SparkSession, root: str, run_date: dt.date = AS_OF, str
                   auto_correct: bool = True, out: str | None = None) -> DataFrame:
     """Batch preparation: clean, check prices, correct, snapshot, build features, snapshot.
 
-    Price violations and the compliance report are computed on uncorrected
-    prices and written before correction; strict mode fails on any violation
+    Sales are cleaned once and stored with both prices. Price violations and
+    the compliance report read the uncorrected ones; strict mode fails on any violation
     before anything is written. Snapshots are partitioned by run_date, so a
     same-day rerun replaces them.
     """
     base = _out(spark, out, "prepare_sales")
     i = Inputs(spark, root)
     bands = i.t.price_bands
-    cleaned = i.sales
-    violations = quality.price_violations(cleaned, bands)
-    if strict and violations.limit(1).count() > 0:
+    if strict and quality.violating_rows(i.sales, bands).limit(1).count() > 0:
         raise PriceControlViolation("prices outside their regulated band; nothing was written")
-    write_snapshot(violations, f"{base}/price_violations", run_date)
-    write_snapshot(quality.compliance_summary(quality.violating_rows(cleaned, bands)), f"{base}/compliance", run_date)
-    enforced = cleaning.enforce_price_bands(cleaned, bands, "auto" if auto_correct else "log")
+    enforced = cleaning.enforce_price_bands(i.sales, bands, "auto" if auto_correct else "log")
     write_snapshot(enforced.select(*cleaning.CLEAN_COLUMNS, "price_before"), f"{base}/cleaned_sales", run_date)
     stored = read_latest_snapshot(spark, f"{base}/cleaned_sales")
+    uncorrected = stored.withColumn("price", F.col("price_before"))
+    write_snapshot(quality.price_violations(uncorrected, bands), f"{base}/price_violations", run_date)
+    write_snapshot(quality.compliance_summary(quality.violating_rows(uncorrected, bands)), f"{base}/compliance", run_date)
     write_snapshot(cleaning.price_audit_log(stored), f"{base}/price_audit_log", run_date)
     features = enrich.engineer_features(stored.drop("price_before"), i.t.exchange_rates)
     write_snapshot(features, f"{base}/features", run_date)
@@ -91,51 +91,40 @@ def upload_sales(spark: SparkSession, root: str, out: str | None = None, upload:
     return read_csv_export(spark, path, FEATURES)
 
 
-def validation_findings(i: Inputs, as_of: dt.date = AS_OF) -> DataFrame:
-    """Fired findings of every sales check, as (section, rule, subject, n_rows, observed, threshold)."""
-    cs = i.sales
-    daily = series.daily_demand(cs)
-    dense = series.fill_date_gaps(daily)
+def validation_findings(i: Inputs, base: str, as_of: dt.date = AS_OF, spike_pattern: str = "MEALIE") -> DataFrame:
+    """Fired findings of every sales check, as (section, rule, subject, n_rows, observed, threshold).
+
+    Two passes over the sales: one aggregate feeds all checks of single lines,
+    and the lines of the few watched SKUs are stored for the checks that group or rank them.
+    """
+    bands, sku = i.t.price_bands, F.col("sku_id")
+    banded = i.sales.join(bands.select("sku_id", F.lit(True).alias("_banded")).distinct(), "sku_id", "left")
+    watched = banded.where(F.col("_banded") | sku.isin(*rules.CRITICAL_SKUS) | sku.contains(spike_pattern))
+    watched.select("sku_id", "date", "quantity_sold", "price").write.parquet(f"{base}/watched_lines")
+    lines = i.spark.read.parquet(f"{base}/watched_lines")
     current = i.inventory
     f = quality.finding
-    checked = quality.check_contract(cs, "sales")
-    schema_errors = (checked.select(F.explode("reasons").alias("_rule")).groupBy("_rule")
-                            .agg(F.count(F.lit(1)).alias("_n"))
-                            .select(F.lit("schema_errors").alias("section"), F.col("_rule").alias("rule"),
-                                    F.lit(None).cast("string").alias("subject"), F.col("_n").alias("n_rows"),
-                                    F.lit(None).cast("double").alias("observed"), F.lit(None).cast("double").alias("threshold")))
-    pc = quality.check_price_ceiling(cs).where("fires")
-    me = quality.check_month_end_uplift(cs).where("fires")
-    zs = quality.check_zero_sales(dense).where("fires")
+    zs = quality.check_zero_sales(series.fill_date_gaps(series.daily_demand(lines))).where("fires")
     ex = quality.check_expired_stock(current, i.t.products, as_of).where("fires")
     es = quality.check_essential_stock(current).where("fires")
-    hu = quality.check_holiday_uplift(cs).where("fires")
-    sp = quality.detect_demand_spikes(cs).agg(F.count(F.lit(1)).alias("_n"), F.first("pooled_median").alias("_m")).where("_n > 0")
-    sd = quality.check_seasonal_demand(cs).where("fires")
-    pv = quality.price_violations(cs, i.t.price_bands)
-    parts = [
-        schema_errors,
-        f(pc, "quality_issues", "price_ceiling", n_rows="n_rows", observed="max_price", threshold="threshold"),
-        f(me, "quality_issues", "month_end_uplift", observed="month_end_mean", threshold="threshold"),
+    sp = (quality.detect_demand_spikes(lines, spike_pattern)
+          .agg(F.count(F.lit(1)).alias("_n"), F.first("pooled_median").alias("_m")).where("_n > 0"))
+    pv = quality.price_violations(lines, bands)
+    return functools.reduce(DataFrame.unionByName, [
+        quality.line_findings(i.sales),
         f(zs, "quality_issues", "zero_sales", subject="sku_id", observed="n_zero_days", threshold="threshold"),
         f(ex, "quality_issues", "expired_stock", n_rows="n_expired"),
         f(es, "quality_issues", "essential_stock", n_rows="n_low"),
-        f(hu, "anomalies", "holiday_uplift", observed="holiday_mean", threshold="threshold"),
         f(sp, "anomalies", "demand_spikes", n_rows="_n", observed="_m"),
-        f(sd, "anomalies", "seasonal_demand", subject=F.lit("PREPAID_POWER_20"), observed="sku_sum", threshold="threshold"),
         f(pv, "policy_violations", "price_violations", subject=F.concat_ws(":", "sku_id", "side"), n_rows="n_rows",
           observed="extreme_price"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    ])
 
 
 def validation_report(spark: SparkSession, root: str, strict: bool = False, digest: bool = False,
-                      as_of: dt.date = AS_OF) -> DataFrame:
+                      as_of: dt.date = AS_OF, out: str | None = None) -> DataFrame:
     """One findings table over the sales data; strict mode raises when anything fired."""
-    findings = validation_findings(Inputs(spark, root), as_of)
+    findings = validation_findings(Inputs(spark, root), _out(spark, out, "validation_report"), as_of)
     if strict and findings.limit(1).count() > 0:
         raise quality.ValidationFailed("validation found problems in the sales data")
     return quality.digest(findings) if digest else findings

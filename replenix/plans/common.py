@@ -20,10 +20,19 @@ class Inputs:
         self.spark = spark
         self.root = root
         self.t = Tables(spark, root)
+        self._stored_sales: DataFrame | None = None
+
+    def store_sales(self, path: str) -> Inputs:
+        """Write the cleaned lines to ``path``, a new folder, and read them from there from now on."""
+        self.sales.write.parquet(path)
+        self._stored_sales = self.spark.read.parquet(path)
+        return self
 
     @property
     def sales(self) -> DataFrame:
         """Cleaned sales lines."""
+        if self._stored_sales is not None:
+            return self._stored_sales
         return cleaning.clean_sales(self.t.sales_raw, self.t.sku_aliases, self.t.holidays)
 
     @property

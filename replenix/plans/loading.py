@@ -59,18 +59,18 @@ def apply_stock_updates(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
     return written.join(counts, "sku_id").select("sku_id", "current_stock", "last_restock_date", "updated_count")
 
 
-def build_product_dim(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def build_product_dim(spark: SparkSession, root: str, out: str | None = None, inputs: Inputs | None = None) -> DataFrame:
     """Write the product dimension (products that sell and are listed); a rerun replaces it."""
-    i = Inputs(spark, root)
+    i = inputs or Inputs(spark, root)
     path = f"{_out(spark, out, 'build_product_dim')}/products"
     loads.build_product_dim(i.sales, i.t.products).write.mode("overwrite").parquet(path)
     return spark.read.schema(PRODUCT_DIM).parquet(path)
 
 
-def append_sales(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def append_sales(spark: SparkSession, root: str, out: str | None = None, inputs: Inputs | None = None) -> DataFrame:
     """Append the cleaned lines to the stored sales table (append-only, duplicates kept)."""
     path = f"{_out(spark, out, 'append_sales')}/sales"
-    batch = Inputs(spark, root).sales
+    batch = (inputs or Inputs(spark, root)).sales
     batch.select(*SALES_TABLE.fieldNames()).write.mode("append").parquet(path)
     return spark.read.schema(SALES_TABLE).parquet(path)
 
@@ -145,9 +145,9 @@ def integrity_findings(sales: DataFrame, raw_sales: DataFrame, products: DataFra
     return out
 
 
-def check_integrity(spark: SparkSession, root: str) -> DataFrame:
+def check_integrity(spark: SparkSession, root: str, inputs: Inputs | None = None) -> DataFrame:
     """Integrity findings over the tables as given."""
-    i = Inputs(spark, root)
+    i = inputs or Inputs(spark, root)
     t = i.t
     return integrity_findings(i.sales, t.sales_raw, t.products, t.inventory, t.suppliers, t.sku_suppliers,
                               t.calendar_events)
@@ -160,14 +160,15 @@ def initial_load(spark: SparkSession, root: str, out: str | None = None) -> Data
     count of each stored table after the load.
     """
     base = _out(spark, out, "initial_load")
-    products = build_product_dim(spark, root, out=base)
-    sales = append_sales(spark, root, out=base)
+    inputs = Inputs(spark, root).store_sales(f"{base}/cleaned_sales")  # three steps read the cleaned lines
+    products = build_product_dim(spark, root, base, inputs)
+    sales = append_sales(spark, root, base, inputs)
     inventory = upsert_inventory(spark, root, out=base)
     suppliers = insert_missing_suppliers(spark, root, out=base)
     mapping = insert_missing_sku_suppliers(spark, root, out=base)
     events = insert_missing_events(spark, root, out=base)
     # The loaded tables have lost duplicates and unsold products, so the sources are what to check.
-    check_integrity(spark, root).write.mode("errorifexists").parquet(f"{base}/integrity_report")
+    check_integrity(spark, root, inputs).write.mode("errorifexists").parquet(f"{base}/integrity_report")
     counts = None
     for name, df in (("products", products), ("sales", sales), ("inventory", inventory), ("suppliers", suppliers),
                      ("sku_suppliers", mapping), ("calendar_events", events)):

@@ -2,11 +2,10 @@
 
 A stateful streaming aggregate keeps, per SKU, the accepted update with the
 highest ``seq`` (one state row per SKU, updated in place in update mode).
-Each micro-batch then (1) merges the changed SKUs into the latest-stock table,
-written as version ``batch_id`` so a replayed batch rewrites the same
-version, and (2) recomputes the rule-of-thumb recommendations and stock
-alerts for the whole inventory and appends them to the alert history under
-that batch id. Updates for unknown SKUs and NULL stock are ignored.
+Each micro-batch evaluates only the SKUs that it changed and stores their new stock with their
+alert, if any, under its batch id, so a replayed batch rewrites its own rows. Each start and every
+``SUMMARY_EVERY`` batches write a summary of all SKUs. The present state is the newest summary
+with the changes since. Updates for unknown SKUs and NULL stock are ignored.
 """
 
 from __future__ import annotations
@@ -21,24 +20,47 @@ from replenix.sources import schemas
 from replenix.sources.files import partition_values
 
 
-def _latest_version(spark: SparkSession, path: str, below: int) -> DataFrame | None:
-    earlier = [v for v in map(int, partition_values(spark, path, "batch_id")) if v < below]
-    return spark.read.parquet(f"{path}/batch_id={max(earlier)}") if earlier else None
+SUMMARY_EVERY = 100
+
+
+def _summaries(spark: SparkSession, out: str) -> list[str]:
+    return partition_values(spark, f"{out}/summaries", "after")
+
+
+def _write_summary(spark: SparkSession, state: DataFrame, out: str, after: int) -> None:
+    """Store the state that holds once batch ``after`` is applied; the running number keeps earlier summaries in place."""
+    state.write.parquet(f"{out}/summaries/after={after + 1:012d}-{len(_summaries(spark, out)):06d}")
+
+
+def current_state(spark: SparkSession, out: str) -> DataFrame | None:
+    """``new_stock`` (NULL if never updated) and ``alert`` (NULL if none) of every SKU after all batches so far; None before the first start."""
+    summaries = _summaries(spark, out)
+    if not summaries:
+        return None
+    rows = spark.read.parquet(f"{out}/summaries/after={summaries[-1]}").withColumn("batch_id", F.lit(-1))
+    since = int(summaries[-1].split("-")[0]) - 1  # this batch may have been replayed after the summary
+    if any(int(b) >= since for b in partition_values(spark, f"{out}/changes", "batch_id")):
+        rows = rows.unionByName(spark.read.parquet(f"{out}/changes").where(F.col("batch_id") >= since).select(rows.columns))
+    return rows.groupBy("sku_id").agg(F.max_by(F.struct("new_stock", "alert"), "batch_id").alias("s")).select("sku_id", "s.*")
+
+
+def evaluate(inventory: DataFrame, latest: DataFrame, demand: DataFrame, primary: DataFrame, as_of: dt.date) -> DataFrame:
+    """``new_stock`` and ``alert`` of each SKU in ``inventory``."""
+    updated = apply_latest(inventory, latest, as_of)
+    alerts = inv.stock_alerts(inv.reorder_recommendations(updated, None, primary, demand=demand))
+    alerts = alerts.select("sku_id", F.struct(*[c for c in alerts.columns if c != "sku_id"]).alias("alert"))
+    return inventory.select("sku_id").join(latest.select("sku_id", "new_stock"), "sku_id", "left").join(alerts, "sku_id", "left")
 
 
 def _writer(spark: SparkSession, inventory: DataFrame, demand: DataFrame, primary: DataFrame, out: str,
             as_of: dt.date):
     def write(changed: DataFrame, batch_id: int) -> None:
-        rows = changed.select("sku_id", F.col("latest.seq").alias("seq"), F.col("latest.new_stock").alias("new_stock"),
-                              "n_updates")
-        prev = _latest_version(spark, f"{out}/latest_stock", batch_id)
-        state = rows if prev is None else prev.join(rows.select("sku_id"), "sku_id", "left_anti").unionByName(rows)
-        state = state.persist()
-        state.write.mode("overwrite").parquet(f"{out}/latest_stock/batch_id={batch_id}")
-        updated = apply_latest(inventory, state, as_of)
-        alerts = inv.stock_alerts(inv.reorder_recommendations(updated, None, primary, demand=demand))
-        alerts.write.mode("overwrite").parquet(f"{out}/alert_history/batch_id={batch_id}")  # a batch without alerts leaves an empty table
-        state.unpersist()
+        latest = changed.select("sku_id", F.col("latest.new_stock").alias("new_stock")).persist()
+        touched = inventory.join(latest, "sku_id", "left_semi")
+        evaluate(touched, latest, demand, primary, as_of).write.mode("overwrite").parquet(f"{out}/changes/batch_id={batch_id}")
+        latest.unpersist()
+        if batch_id % SUMMARY_EVERY == SUMMARY_EVERY - 1:
+            _write_summary(spark, current_state(spark, out), out, batch_id)
     return write
 
 
@@ -68,6 +90,11 @@ def run_stock_alert_stream(spark: SparkSession, inbox: str, inventory: DataFrame
     primary = spark.read.parquet(f"{static}/primary")
     updates = (spark.readStream.schema(schemas.STOCK_UPDATES).option("maxFilesPerTrigger", files_per_batch)
                     .parquet(inbox))
+    before = current_state(spark, out)
+    latest = (inventory.select("sku_id", F.lit(None).cast("double").alias("new_stock")).limit(0) if before is None
+              else before.where("new_stock is not null").select("sku_id", "new_stock"))
+    done = max(map(int, partition_values(spark, f"{out}/changes", "batch_id")), default=-1)
+    _write_summary(spark, evaluate(inventory, latest, demand, primary, as_of), out, done)
     known = inventory.select("sku_id")
     accepted = updates.where(F.col("new_stock").isNotNull()).join(known, "sku_id", "left_semi")
     state = accepted.groupBy("sku_id").agg(F.max_by(F.struct("seq", "new_stock"), "seq").alias("latest"),
@@ -82,10 +109,10 @@ def run_stock_alert_stream(spark: SparkSession, inbox: str, inventory: DataFrame
 
 
 def final_alerts(spark: SparkSession, out: str) -> DataFrame:
-    """Alerts of the newest batch: the alert state after every update so far."""
-    last = max(map(int, partition_values(spark, f"{out}/alert_history", "batch_id")))
-    return spark.read.parquet(f"{out}/alert_history/batch_id={last}")
+    """The alerts that hold after every update so far."""
+    return current_state(spark, out).where("alert is not null").select("sku_id", "alert.*")
 
 
 def alert_history(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/alert_history")
+    """Alerts of the SKUs that each batch changed, by ``batch_id``."""
+    return spark.read.parquet(f"{out}/changes").where("alert is not null").select("sku_id", "alert.*", "batch_id")

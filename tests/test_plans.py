@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from replenix.plans import jobs
+from replenix.plans import batch, jobs
 
 NATIVE_JOBS = ["clean_sales", "daily_demand", "fill_date_gaps", "lag_features", "rolling_stats", "recent_demand",
                "engineer_features", "reorder_recommendations", "stock_alerts", "forecast_tsb", "holdout_backtest",
@@ -43,3 +43,10 @@ def test_hot_sku_window_is_blocked(spark, data_dir, capsys):
     plan = _plan(jobs.lag_features(spark, os.path.join(data_dir, "sf0.001")), capsys)
     # the row window is partitioned by (sku_id, block), never by sku_id alone
     assert re.search(r"hashpartitioning\(sku_id#\d+, _blk#\d+L?, \d+\)", plan)
+
+
+@pytest.mark.parametrize("job, most", [(jobs.forecast_tsb, 1), (jobs.holdout_backtest, 1), (batch.validation_report, 1)])
+def test_sales_are_scanned_once(spark, data_dir, capsys, job, most):
+    """The validation report has stored the lines of its watched SKUs before, in one more scan."""
+    plan = _plan(job(spark, os.path.join(data_dir, "sf0.001")), capsys)
+    assert len(re.findall(r"Location: .*sales_raw", plan)) <= most

@@ -51,3 +51,25 @@ def test_stock_alert_stream_matches_batch(spark, data_dir, scratch):
     assert got.exceptAll(twin).count() == 0 and twin.exceptAll(got).count() == 0
     batches = sa.alert_history(spark, out).select("batch_id").distinct().count()
     assert batches >= 2
+
+
+def test_stock_alert_batches_store_only_what_changed(spark, data_dir, scratch, monkeypatch):
+    """Restarts and summaries between batches change nothing, and no batch stores a SKU that it didn't change."""
+    monkeypatch.setattr(sa, "SUMMARY_EVERY", 2)
+    i = Inputs(spark, os.path.join(data_dir, "sf0.001"))
+    as_of = dt.date(2025, 12, 31)
+    inbox, out, ckpt = f"{scratch}/inbox", f"{scratch}/out", f"{scratch}/ckpt"
+    updates = i.t.stock_updates
+    cut = updates.approxQuantile("seq", [0.5], 0.0)[0]
+    _stage(updates.where(F.col("seq") <= cut), inbox, "seq", 3)
+    sa.run_stock_alert_stream(spark, inbox, i.inventory, i.sales, i.primary, out, ckpt, as_of)
+    updates.where(F.col("seq") > cut).repartitionByRange(3, "seq").write.mode("append").parquet(inbox)
+    for _ in range(2):
+        sa.run_stock_alert_stream(spark, inbox, i.inventory, i.sales, i.primary, out, ckpt, as_of)
+    updated = inv.apply_stock_updates(i.inventory, updates, as_of).drop("updated_count")
+    twin = inv.stock_alerts(inv.reorder_recommendations(updated, i.sales, i.primary))
+    got = sa.final_alerts(spark, out)
+    assert got.exceptAll(twin).count() == 0 and twin.exceptAll(got).count() == 0
+    changes = spark.read.parquet(f"{out}/changes")
+    assert changes.where("new_stock is null").count() == 0
+    assert changes.count() <= updates.where("new_stock is not null").count()
