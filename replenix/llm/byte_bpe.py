@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from itertools import islice
 
 import numpy as np
@@ -26,6 +27,7 @@ from replenix.llm.words import as_bytes, blocks
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NO_RANK = 1 << 40
 CACHED_PIECES = 200_000
+LONG_PIECE = 64
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -45,6 +47,7 @@ class Encoder:
                        if t[:i] in ranks and t[i:] in ranks)
         self.pairs = np.array([p for p, _ in pairs] + [np.iinfo(np.int64).max], np.int64)
         self.merged = np.array([r for _, r in pairs] + [NO_RANK], np.int64)
+        self.ranks_of_pairs: dict[int, int] | None = None  # only very long pieces need it
         self.cache: dict[str, bytes] = {}
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -106,39 +109,50 @@ class Encoder:
         return [packed[a:b] for a, b in zip([0, *ends], ends)]
 
     def merge_long(self, piece: bytes) -> bytes:
-        """The same for one piece of any length, with plain lists, which are faster for a single tree."""
-        n = len(piece)
+        """The same for one piece of any length, as flat arrays of numbers: about 40 bytes for each of its own."""
+        n, none = len(piece), 1 << 62
         size = 1 << (n - 1).bit_length()
-        tokens: list[bytes | None] = [piece[i:i + 1] for i in range(n)]
-        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        none = (NO_RANK, 0)
-
-        def pair(i: int) -> tuple[int, int]:
-            return (self.ranks.get(tokens[i] + tokens[after[i]], NO_RANK), i) if after[i] < n else none
-
-        tree = [none] * size + [pair(i) for i in range(n)] + [none] * (size - n)
-        for node in range(size - 1, 0, -1):
-            tree[node] = min(tree[2 * node], tree[2 * node + 1])
-
-        def update(leaf: int, value: tuple[int, int]) -> None:
-            node = leaf + size
-            tree[node] = value
+        ids = self.bytes[np.frombuffer(piece, np.uint8)]
+        ranks = self.rank(ids[:-1], ids[1:])
+        nodes = np.full(2 * size, none, np.int64)
+        nodes[size:size + n - 1] = np.where(ranks < NO_RANK, ranks * size + np.arange(n - 1), none)
+        level = size
+        while level > 1:
+            np.minimum(nodes[level:2 * level:2], nodes[level + 1:2 * level:2], out=nodes[level // 2:level])
+            level //= 2
+        tree, tokens = array("q", nodes.tobytes()), array("i", ids.astype(np.int32).tobytes())
+        after, before = array("i", range(1, n + 1)), array("i", range(-1, n - 1))
+        if self.ranks_of_pairs is None:
+            self.ranks_of_pairs = dict(zip(self.pairs.tolist(), self.merged.tolist()))
+        rank_of = self.ranks_of_pairs.get
+
+        def update(left: int) -> None:
+            """Renew the pair that begins at ``left`` and the minima above it, as far up as they change."""
+            right = after[left]
+            rank = rank_of(tokens[left] << 32 | tokens[right]) if tokens[left] >= 0 and right < n else None
+            node = left + size
+            value = tree[node] = none if rank is None else rank * size + left
             while node > 1:
+                other = tree[node ^ 1]
+                value = other if other < value else value
                 node >>= 1
-                tree[node] = min(tree[2 * node], tree[2 * node + 1])
+                if tree[node] == value:
+                    break
+                tree[node] = value
 
-        while tree[1][0] < NO_RANK:
-            left = tree[1][1]
+        while tree[1] < none:
+            rank, left = divmod(tree[1], size)
             right = after[left]
-            tokens[left], tokens[right] = tokens[left] + tokens[right], None
+            tokens[left], tokens[right] = rank, -1
             after[left] = after[right]
             if after[left] < n:
                 before[after[left]] = left
-            update(right, none)
-            update(left, pair(left))
+            update(right)
+            update(left)
             if before[left] >= 0:
-                update(before[left], pair(before[left]))
-        return np.array([self.ranks[t] for t in tokens if t is not None], np.int32).tobytes()
+                update(before[left])
+        merged = np.frombuffer(tokens, np.int32)
+        return merged[merged >= 0].tobytes()
 
     def encode_pieces(self, pieces: set[str]) -> dict[str, bytes]:
         """Packed ids of distinct pieces."""
@@ -148,7 +162,7 @@ class Encoder:
             data = piece.encode("utf-8", "replace")
             if data in self.ranks:
                 found[piece] = np.int32(self.ranks[data]).tobytes()
-            elif len(data) > 64:
+            elif len(data) > LONG_PIECE:
                 found[piece] = self.merge_long(data)
             else:
                 by_size.setdefault(max(2, 1 << (len(data) - 1).bit_length()), []).append(piece)
@@ -167,9 +181,18 @@ class Encoder:
             if len(self.cache) > CACHED_PIECES:
                 # The first pieces met are mostly the frequent ones.
                 self.cache = dict(islice(self.cache.items(), CACHED_PIECES // 2))
-            self.cache.update(self.encode_pieces(set().union(*pieces).difference(self.cache)))
+            new = self.encode_pieces(set().union(*pieces).difference(self.cache))
+            self.cache.update(new)
             for own in pieces:
                 yield b"".join(map(self.cache.__getitem__, own))
+            for piece in new:
+                if len(piece) > LONG_PIECE:  # rare, and of any size
+                    del self.cache[piece]
+
+
+def as_id_lists(packed: list[bytes]) -> pa.Array:
+    offsets = np.concatenate(([0], np.cumsum([len(p) // 4 for p in packed]))).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), np.int32)))
 
 
 def encode(text: Column, ranks: dict[bytes, int]) -> Column:
@@ -177,16 +200,14 @@ def encode(text: Column, ranks: dict[bytes, int]) -> Column:
     encoder = Encoder(ranks)
 
     def run(texts: pa.Array) -> pa.Array:
-        packed = list(encoder.encode(as_bytes(texts)))
-        offsets = np.concatenate(([0], np.cumsum([len(p) // 4 for p in packed]))).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+        return as_id_lists(list(encoder.encode(as_bytes(texts))))
 
     # As a deterministic function it would run again for every later use of the ids.
     return F.arrow_udf(run, "array<int>").asNondeterministic()(text.cast("binary"))
 
 
-def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
-    """The bytes that token ids stand for; null stands for nothing."""
+def decoder(ranks: dict[bytes, int]) -> Callable[[np.ndarray], bytes]:
+    """A function from the ids of one text to their bytes."""
     tokens = [b""] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
         tokens[rank] = token
@@ -199,6 +220,13 @@ def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
         size = sizes[own]
         return table[np.arange(size.sum()) + np.repeat(starts[own] - (np.cumsum(size) - size), size)].tobytes()
 
+    return text
+
+
+def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
+    """The bytes that token ids stand for; null stands for nothing."""
+    text = decoder(ranks)
+
     def run(lists: pa.Array) -> pa.Array:
         ends, values = lists.offsets.to_numpy(), lists.values.to_numpy(zero_copy_only=False)
         return pa.array([text(values[a:b]) for a, b in zip(ends, ends[1:])], pa.binary())
@@ -206,6 +234,22 @@ def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
     return F.arrow_udf(run, "binary")(ids)
 
 
+def round_trip(text: Column, ranks: dict[bytes, int]) -> Column:
+    """``ids`` of whole texts and the bytes ``decoded`` from them, in one step.
+
+    Spark gives every Python step a worker of its own on each core. Encoding and
+    decoding apart would keep two sets of tables in memory.
+    """
+    encoder, back = Encoder(ranks), decoder(ranks)
+
+    def run(texts: pa.Array) -> pa.Array:
+        packed = list(encoder.encode(as_bytes(texts)))
+        decoded = pa.array([back(np.frombuffer(p, np.int32)) for p in packed], pa.binary())
+        return pa.StructArray.from_arrays([as_id_lists(packed), decoded], ["ids", "decoded"])
+
+    return F.arrow_udf(run, "struct<ids:array<int>,decoded:binary>").asNondeterministic()(text.cast("binary"))
+
+
 def default_ranks(name: str = "byte_bpe_50k.tiktoken") -> dict[bytes, int]:
     """Ranks from the folder of public tokenizers that TOKENIZER_DIR names."""
     return read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], name))

@@ -49,10 +49,9 @@ def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, root: str) -> DataFrame:
     """Token counts of every document, with digests of its ids and of the text decoded from them."""
-    ranks = byte_bpe.default_ranks()
-    ids = read(spark, root, "documents").select("doc_id", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
-                      F.sha2(byte_bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+    made = read(spark, root, "documents").select("doc_id", byte_bpe.round_trip(F.col("text"), byte_bpe.default_ranks()).alias("r"))
+    return made.select("doc_id", F.size("r.ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("r.ids", " "), 256).alias("ids_sha256"),
+                       F.sha2("r.decoded", 256).alias("decoded_sha256"))
 
 
 def identify_languages(spark: SparkSession, root: str) -> DataFrame:

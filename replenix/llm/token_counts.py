@@ -9,7 +9,7 @@ all words below it. The node where a word ends holds its token count.
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, deque
 from itertools import islice
 
 import pyarrow as pa
@@ -21,6 +21,7 @@ from replenix.llm.words import as_bytes
 SPACE_MARK = "▁"  # stands for the space before a word
 MAX_NODES = 200_000
 CACHED_WORDS = 200_000
+LONG_WORD = 500
 
 
 def read_pieces(model_file: str) -> dict[str, float]:
@@ -44,12 +45,31 @@ class Trie:
         self.endings.update(pieces)
         self.byte_score = min(pieces.values(), default=0.0) - 1
         self.root, self.nodes = [{}, 0.0, 0], 1
-        self.counts: dict[str, int] = {}
+        self.longest = max(map(len, pieces), default=0)
+        self.counts: dict[bytes, int] = {}
 
-    def count(self, word: str) -> int:
-        """Tokens of a word. New nodes are scored from those above them, as far up as pieces with this ending reach."""
-        if word in self.counts:
-            return self.counts[word]
+    def count_long(self, text: str) -> int:
+        """Tokens of a text of any length, scored like a path of the trie of which only the last nodes are kept."""
+        path = deque([(0.0, 0)], self.longest + 1)
+        for i, c in enumerate(text, 1):
+            size = len(c.encode("utf-8", "replace"))
+            score, tokens = path[-1][0] + self.byte_score * size, path[-1][1] + size
+            for back in range(1, len(path) + 1):
+                if text[i - back:i] not in self.endings:
+                    break
+                own = self.endings[text[i - back:i]]
+                if own is not None and path[-back][0] + own >= score:
+                    score, tokens = path[-back][0] + own, path[-back][1] + 1
+            path.append((score, tokens))
+        return path[-1][1]
+
+    def count(self, data: bytes) -> int:
+        """Tokens of a word in UTF-8. New nodes are scored from those above them, as far up as pieces with this ending reach."""
+        if data in self.counts:
+            return self.counts[data]
+        word = data.decode("utf-8", "replace")
+        if len(word) > LONG_WORD:  # hardly shares its path, and would fill the trie
+            return self.count_long(SPACE_MARK + word)
         if self.nodes > MAX_NODES:
             self.root, self.nodes = [{}, 0.0, 0], 1
         if len(self.counts) > CACHED_WORDS:  # the first words met are mostly the frequent ones
@@ -70,7 +90,7 @@ class Trie:
                 self.nodes += 1
             node = below
             path.append(node)
-        self.counts[word] = node[2]
+        self.counts[data] = node[2]
         return node[2]
 
 
@@ -82,6 +102,6 @@ def count_tokens(text: Column, pieces: dict[str, float]) -> Column:
         if not tries:
             tries.append(Trie(pieces))
         count = tries[0].count
-        return pa.array([sum(count(w.decode("utf-8", "replace")) * n for w, n in Counter(t.split()).items()) for t in as_bytes(texts)], pa.int64())
+        return pa.array([sum(count(w) * n for w, n in Counter(t.split()).items()) for t in as_bytes(texts)], pa.int64())
 
     return F.arrow_udf(run, "long")(text.cast("binary"))

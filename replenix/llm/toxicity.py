@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from replenix.llm.words import as_bytes, mix
 
@@ -171,9 +171,10 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, per_class: int, lon
     The bounds (rows, and ``longest`` characters a text) keep the driver's share fixed at every size.
     """
     one = documents.select("doc_id", "text").where(F.length("text") <= longest)
-    rank = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    known = (labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
-             .withColumn("rank", rank).where(F.col("rank") <= per_class))
+    known = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
+    # Every task passes on its own first ids only, and both classes together are few enough to send to all documents.
+    first = [known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for label in (0, 1)]
+    known = F.broadcast(first[0].union(first[1]))
     # Rows that repeat an id count once.
     rows = one.join(known, "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).select(
         F.col("text").cast("binary"), "toxic", "doc_id").collect()

@@ -199,14 +199,23 @@ def test_token_counts_are_those_of_the_best_cut():
     rng = random.Random(1)
     for _ in range(200):
         word = "".join(rng.choice("abcé") for _ in range(rng.randrange(1, 9)))
-        assert trie.count(word) == best("▁" + word)[1], word
+        assert trie.count(word.encode()) == best("▁" + word)[1], word
+
+
+def test_long_words_count_like_short_ones(monkeypatch):
+    pieces = {"a": -1.0, "ab": -1.5, "ba": -1.2, "bab": -2.1, "▁": -2.0, "▁ab": -1.9}
+    words = ["".join(random.Random(i).choice("abc") for _ in range(40)).encode() for i in range(50)]
+    expected = [token_counts.Trie(pieces).count(w) for w in words]
+    monkeypatch.setattr(token_counts, "LONG_WORD", 0)
+    assert [token_counts.Trie(pieces).count(w) for w in words] == expected
+    assert token_counts.Trie(pieces).count(b"ab" * 1_000_000) == 1_000_000
 
 
 def test_token_counts_of_texts(spark, texts):
     pieces = token_counts.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     trie = token_counts.Trie(pieces)
     for r in frame(spark, texts).select("doc_id", token_counts.count_tokens(F.col("text"), pieces).alias("n")).collect():
-        assert r["n"] == sum(trie.count(w) for w in split(texts[r["doc_id"]]))
+        assert r["n"] == sum(trie.count(w.encode()) for w in split(texts[r["doc_id"]]))
 
 
 def test_languages(spark):
@@ -316,3 +325,22 @@ def test_empty_tables(spark):
     assert frame(spark, ["a b"]).select(language_id.identify(F.col("text"), language_id.learn(none)).alias("r")).first()["r"]["lang"] == "und"
     assert url_filter.filter_urls(spark.createDataFrame([], "page_id long, url string"), RULES).count() == 0
     assert chat_format.digest_conversations(spark.createDataFrame([], "conv_id long, turn int, role string, text string")).count() == 0
+
+
+def test_long_pieces_are_encoded_like_short_ones(monkeypatch):
+    encoder = byte_bpe.Encoder(byte_bpe.default_ranks())
+    reference = tiktoken.Encoding("plain", pat_str=byte_bpe.PATTERN, mergeable_ranks=encoder.ranks, special_tokens={})
+    pieces = ["".join(random.Random(i).choice("etaoin") for _ in range(1 + 7 * i)) for i in range(60)] + ["x" * 200_000]
+    monkeypatch.setattr(byte_bpe, "LONG_PIECE", 1)
+    for piece in pieces:
+        found, = encoder.encode([piece.encode()])
+        assert np.frombuffer(found, np.int32).tolist() == reference.encode_ordinary(piece)
+    assert not [p for p in encoder.cache if len(p) > 1]
+
+
+def test_the_labelled_sample_is_bounded_for_each_class(spark):
+    documents = spark.createDataFrame([(i, f"text {i}") for i in range(40)] * 2, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(60)] * 2 + [(1, None)], "doc_id long, toxic int")
+    texts, toxic = toxicity.labelled_sample(documents, labels, 12, 100)
+    assert len(set(texts)) == len(texts) and 0 < toxic.count(1) <= 12 and 0 < toxic.count(0) <= 12
+    assert all((int(t.split()[1]) % 4 == 0) == bool(x) for t, x in zip(texts, toxic))
