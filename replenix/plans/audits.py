@@ -1,4 +1,4 @@
-"""Jobs that check records against each other: uploads, till lines, stock counts, events, prices and expiry dates.
+"""Jobs that check records against each other: uploads, till lines, stock counts, events, prices, suppliers and expiry dates.
 
 Jobs that write do so under ``out`` (default: a fresh folder for this run under the session's
 shared work folder) and return what they wrote, read back from storage.
@@ -10,8 +10,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from replenix.functions import rules
-from replenix.operators import audit, series
+from replenix.functions import parsing, rules
+from replenix.operators import audit, cleaning, inventory as inv, pricing, purchasing, series
 from replenix.operators.forecast import native
 from replenix.plans.common import AS_OF, Inputs
 from replenix.session import run_dir
@@ -72,3 +72,62 @@ def expiring_stock(spark: SparkSession, root: str, as_of: dt.date = AS_OF, unit_
     """Current stock that will expire before the TSB forecast clears it, and its value."""
     i = Inputs(spark, root)
     return audit.expiring_stock(i.inventory, native.tsb_forecast_level(series.daily_demand(i.sales)), as_of, unit_cost)
+
+
+def repair_prices(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Sales prices restated in dollars. Writes ``repaired`` and, for lines without a usable price, ``set_aside``."""
+    base = _out(spark, out, "repair_prices")
+    i = Inputs(spark, root)
+    sales = i.sales.select("record_id", "date", "sku_id", "quantity_sold", "price")
+    pricing.repair_prices(sales, i.t.products, i.t.exchange_rates).write.parquet(f"{base}/repaired")
+    repaired = spark.read.parquet(f"{base}/repaired")
+    repaired.where(F.col("status").isin("missing", "unresolved")).write.parquet(f"{base}/set_aside")
+    return repaired
+
+
+def promotion_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each SKU's promotions pay, at repaired prices."""
+    i = Inputs(spark, root)
+    sales = i.sales.select("date", "sku_id", "quantity_sold", "price", "promotion_flag")
+    return pricing.promotion_impact(pricing.repair_prices(sales, i.t.products, i.t.exchange_rates))
+
+
+def consolidate_demand(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Daily demand from till lines, each once, and branch uploads together.
+
+    Writes ``unusable`` (till lines and upload records left out, with the
+    reason) and ``demand``; a rerun into the same ``out`` replaces both. Uploaded records are never matched with till lines.
+    """
+    base, i = _out(spark, out, "consolidate_demand"), Inputs(spark, root)
+    work = run_dir(spark, "consolidate_demand_steps")
+    tills = deduplicate_sales(spark, root, out=f"{work}/tills")
+    till_sales = cleaning.clean_sales(tills.select(i.t.sales_raw.columns), i.t.sku_aliases, i.t.holidays).where("sku_id is not null")
+    records = cleaning.normalize_skus(scan_uploads(spark, root, out=f"{work}/uploads"), i.t.sku_aliases)
+    usable = F.col("date").isNotNull() & F.col("sku_id").isNotNull() & F.col("quantity_sold").isNotNull()
+    sums = lambda lines, name, number: lines.groupBy("sku_id", "date").agg(F.sum(F.col("quantity_sold").cast("double")).alias(name), F.count(F.lit(1)).alias(number))
+    both = sums(till_sales, "till_units", "n_till_lines").join(sums(records.where(usable), "upload_units", "n_upload_records"), ["sku_id", "date"], "full")
+    both = both.fillna(0, ["till_units", "upload_units", "n_till_lines", "n_upload_records"])
+    both.select("sku_id", "date", "till_units", "upload_units", (F.col("till_units") + F.col("upload_units")).alias("total_units"),
+                "n_till_lines", "n_upload_records").write.mode("overwrite").parquet(f"{base}/demand")
+
+    lacks = lambda date, quantity: F.when(date.isNull(), "no valid date").when(F.col("sku_id").isNull(), "no SKU").when(quantity.isNull(), "no valid quantity")
+    left_out = tills.select(F.lit("till").alias("source"), F.col("record_id").alias("id"), F.lit(None).cast("long").alias("row_no"),
+                            lacks(parsing.parse_date(F.col("date")), parsing.parse_quantity(F.col("quantity_sold"))).alias("reason"))
+    left_out = left_out.unionByName(records.select(F.lit("upload").alias("source"), F.col("upload_id").alias("id"), "row_no",
+                                                   lacks(F.col("date"), F.col("quantity_sold")).alias("reason")))
+    left_out.where("reason is not null").write.mode("overwrite").parquet(f"{base}/unusable")
+    return spark.read.parquet(f"{base}/demand")
+
+
+def choose_suppliers(spark: SparkSession, root: str) -> DataFrame:
+    """The best supplier for every SKU that needs a reorder, and what the order costs."""
+    i = Inputs(spark, root)
+    return purchasing.choose_suppliers(i.recommendations(), inv.line_demand(i.sales), i.t.sku_suppliers, i.t.suppliers, i.t.products, i.primary)
+
+
+def simulate_reorder_policy(spark: SparkSession, root: str) -> DataFrame:
+    """Every SKU's sales history replayed under the reorder policy."""
+    i = Inputs(spark, root)
+    current = i.inventory
+    policy = i.recommendations(current).select("sku_id", "lead_time_days", "min_order_qty").join(current.select("sku_id", "min_stock_level"), "sku_id")
+    return purchasing.simulate_reorder_policy(native.daily_arrays(series.daily_demand(i.sales)), policy)

@@ -799,3 +799,51 @@ FROM (SELECT i.sku_id, i.expiry_date, i.current_stock, CAST(greatest(datediff('d
         COALESCE(f.y, 0.0) AS y
       FROM cur_inv i LEFT JOIN (SELECT sku_id, any_value(yhat) AS y FROM tsb GROUP BY sku_id) f USING (sku_id)
       WHERE i.expiry_date IS NOT NULL AND i.current_stock > 0)""")
+
+REPAIRED_CTE = """
+refs AS (
+  SELECT k.sku_id, COALESCE(max(p.base_price) FILTER (WHERE p.base_price > 0), median(k.price) FILTER (WHERE k.price > 0)) AS ref
+  FROM cs k LEFT JOIN products p USING (sku_id) WHERE k.sku_id IS NOT NULL GROUP BY k.sku_id
+),
+rp0 AS (
+  SELECT c.*, r.ref, c.price / x.exchange_rate AS usd
+  FROM cs c LEFT JOIN refs r USING (sku_id) LEFT JOIN exchange_rates x ON x.period = strftime(c.date, '%Y-%m') AND x.exchange_rate > 0
+),
+rp AS (
+  SELECT *, CASE WHEN price IS NULL OR price <= 0 THEN 'missing' WHEN 2 * price >= ref AND price <= 2 * ref THEN 'kept'
+                 WHEN 2 * usd >= ref AND usd <= 2 * ref THEN 'converted' ELSE 'unresolved' END AS status FROM rp0
+),
+repaired AS (SELECT *, CASE status WHEN 'kept' THEN price WHEN 'converted' THEN usd END AS repaired_price FROM rp)"""
+
+ORACLES["repair_prices"] = _q(CLEAN_SALES_CTE, REPAIRED_CTE, body="""SELECT record_id, date, sku_id, quantity_sold, price,
+  ref AS reference_price, status, repaired_price FROM repaired""")
+
+ORACLES["promotion_impact"] = _q(CLEAN_SALES_CTE, REPAIRED_CTE, """
+months AS (
+  SELECT sku_id, date_trunc('month', date) AS m, count(*) FILTER (WHERE promotion_flag) AS n,
+    sum(quantity_sold) FILTER (WHERE promotion_flag) AS u, sum(quantity_sold * repaired_price) FILTER (WHERE promotion_flag) AS r,
+    avg(quantity_sold) FILTER (WHERE NOT promotion_flag) AS mu, avg(quantity_sold * repaired_price) FILTER (WHERE NOT promotion_flag) AS mr
+  FROM repaired WHERE sku_id IS NOT NULL AND promotion_flag IS NOT NULL AND repaired_price IS NOT NULL GROUP BY ALL
+),
+sums AS (SELECT sku_id, CAST(sum(n) AS BIGINT) AS n, sum(u) AS u, sum(n * mu) AS eu, sum(r) AS r, sum(n * mr) AS er
+         FROM months WHERE n > 0 AND mu IS NOT NULL GROUP BY sku_id)""", body="""
+SELECT sku_id, n AS n_promo_lines, u AS promo_units, eu AS expected_units, CASE WHEN eu > 0 THEN 100 * (u / eu - 1) END AS units_uplift_pct,
+  r AS promo_revenue, er AS expected_revenue, CASE WHEN er > 0 THEN 100 * (r / er - 1) END AS revenue_uplift_pct FROM sums""")
+
+ORACLES["choose_suppliers"] = _q(CLEAN_SALES_CTE, INVENTORY_CTE, PRIMARY_CTE, RECS_CTE, """
+offers AS (
+  SELECT n.sku_id, n.stock, n.a, s.supplier_id, s.name, s.lead, s.moq, COALESCE(p.base_price, 5.0) * o.f AS price, s.lead <= r.days_of_supply AS in_time
+  FROM rec0 n JOIN recs r ON r.sku_id = n.sku_id AND r.reorder_needed
+  LEFT JOIN (SELECT sku_id, supplier_id, min(contract_price_multiplier) AS f FROM sku_suppliers
+             WHERE supplier_id IN (SELECT supplier_id FROM suppliers) GROUP BY ALL) o ON o.sku_id = n.sku_id
+  LEFT JOIN sup s ON s.supplier_id = o.supplier_id LEFT JOIN products p ON p.sku_id = n.sku_id
+),
+ranked AS (
+  SELECT *, count(supplier_id) OVER (PARTITION BY sku_id) AS c, row_number() OVER (PARTITION BY sku_id ORDER BY in_time DESC,
+    CASE WHEN in_time THEN price ELSE lead END, CASE WHEN in_time THEN lead ELSE price END, supplier_id) AS rn FROM offers
+),
+best AS (SELECT *, CASE WHEN c > 0 THEN greatest(CAST(moq AS BIGINT), CAST(trunc(a * (lead + 14) - stock) AS BIGINT)) END AS q FROM ranked WHERE rn = 1)""",
+                                 body="""
+SELECT b.sku_id, b.supplier_id, b.name AS supplier_name, CAST(b.lead AS INTEGER) AS lead_time_days, COALESCE(b.in_time, FALSE) AS in_time, b.price AS unit_price,
+  b.q AS order_quantity, b.q * b.price AS order_cost, CAST(b.c AS INTEGER) AS n_candidates, COALESCE(b.supplier_id = m.supplier_id, FALSE) AS is_primary
+FROM best b LEFT JOIN prim m ON m.sku_id = b.sku_id""")
