@@ -14,7 +14,6 @@ import re
 import string
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
-from functools import cache
 from itertools import accumulate
 
 import pyarrow as pa
@@ -41,6 +40,8 @@ ACCOUNT_LENGTHS = {"AT": 20, "BE": 16, "BG": 22, "CH": 21, "CY": 28, "CZ": 24, "
                    "GB": 22, "GI": 23, "GR": 27, "HR": 21, "HU": 28, "IE": 22, "IS": 26, "IT": 27, "LI": 21, "LT": 20, "LU": 20, "LV": 21,
                    "MC": 27, "MT": 31, "NL": 18, "NO": 15, "PL": 28, "PT": 25, "RO": 24, "SE": 24, "SI": 19, "SK": 24, "SM": 27}
 
+WHOLE_ACCOUNTS = {country: re.compile(rf"[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]){{{size - 4}}}(?![A-Za-z0-9])") for country, size in ACCOUNT_LENGTHS.items()}
+
 # Score of a span by itself, and what words before it add or take away.
 SCORES = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.9, "local_phone": 0.4, "ssn": 0.4}
 CONTEXT = {
@@ -104,16 +105,11 @@ def phones(text: str) -> Iterator[Span]:
             yield "phone", *found.span()
 
 
-@cache
-def account_pattern(size: int) -> re.Pattern:
-    return re.compile(rf"[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]){{{size - 4}}}(?![A-Za-z0-9])")
-
-
 def accounts(text: str) -> Iterator[Span]:
     free = 0
     for head in ACCOUNT.finditer(text):
-        size = ACCOUNT_LENGTHS.get(head[1]) if head.start() >= free else None
-        found = size and account_pattern(size).match(text, head.start())
+        whole = WHOLE_ACCOUNTS.get(head[1]) if head.start() >= free else None
+        found = whole and whole.match(text, head.start())
         if found and mod_97(found[0].replace(" ", "")):
             free = found.end()
             yield "iban", *found.span()
