@@ -18,8 +18,12 @@ START, MESSAGE, END = "<|start|>", "<|message|>", "<|end|>"
 # What may follow "<" or "[" in a control string: of this template, and of those with </s> or [INST].
 CONTROL = r"(?=\||/?s>|/?INST\])"
 
+BREAK = "\uFFFF"
+
 PART = "struct<type:string,text:string,ref:string,tokens:int>"
 
+ATTACHMENTS = "array<struct<type:string,ref:string,tokens:int>>"
+
 
 def escape(text: Column) -> Column:
     """Put ``~`` into every control string; strings that already hold some get one more."""
@@ -38,9 +42,12 @@ def flatten_parts(parts: Column) -> tuple[Column, Column, Column]:
     attachments stand in the same order. Null arrays, null parts and null texts are empty.
     """
     parts = F.filter(F.coalesce(parts, F.array().cast(f"array<{PART}>")), lambda p: p.isNotNull())
-    text = F.array_join(F.transform(parts, lambda p: F.when(
-        F.coalesce(p["type"], F.lit("text")) == "text", escape(F.coalesce(p["text"], F.lit("")))).otherwise(
-            F.concat(F.lit("<|"), F.regexp_replace(p["type"], r"[^\w]", "_"), F.lit("|>")))), "")
+    # Texts are escaped once joined, as two of them may hold the halves of a control string. Until then BREAK
+    # stands around each placeholder's type, and with a 0 for itself.
+    raw = F.array_join(F.transform(parts, lambda p: F.when(
+        F.coalesce(p["type"], F.lit("text")) == "text", F.replace(F.coalesce(p["text"], F.lit("")), F.lit(BREAK), F.lit(BREAK + "0"))).otherwise(
+            F.concat(F.lit(BREAK + "1"), F.regexp_replace(p["type"], r"[^\w]", "_"), F.lit(BREAK + "1")))), "")
+    text = F.replace(F.regexp_replace(escape(raw), rf"{BREAK}1(\w*){BREAK}1", "<|$1|>"), F.lit(BREAK + "0"), F.lit(BREAK))
     attached = F.transform(F.filter(parts, lambda p: F.coalesce(p["type"], F.lit("text")) != "text"),
                            lambda p: F.struct(p["type"].alias("type"), p["ref"].alias("ref"), F.coalesce(p["tokens"], F.lit(0)).alias("tokens")))
     return text, attached, F.aggregate(attached, F.lit(0).cast("long"), lambda n, p: n + p["tokens"])
@@ -55,12 +62,11 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     role is empty. Loss spans mark the texts of assistant turns by byte offset
     and length in the UTF-8 text. Other columns are ignored.
     """
-    parts = (F.col("parts").cast(f"array<{PART}>") if "parts" in turns.columns else
-             F.array(F.struct(F.lit("text").alias("type"), F.col("text").alias("text"), F.lit(None).cast("string").alias("ref"),
-                              F.lit(None).cast("int").alias("tokens"))))
-    text, attached, tokens = flatten_parts(F.col("parts"))
-    rows = (turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), parts.alias("parts"))
-            .select("conv_id", "turn", "role", text.alias("text"), attached.alias("attached"), tokens.alias("tokens"))
+    if "parts" in turns.columns:
+        text, attached, tokens = flatten_parts(F.col("parts").cast(f"array<{PART}>"))
+    else:
+        text, attached, tokens = escape(F.coalesce("text", F.lit(""))), F.array().cast(ATTACHMENTS), F.lit(0).cast("long")
+    rows = (turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), text.alias("text"), attached.alias("attached"), tokens.alias("tokens"))
             .withColumn("head", F.concat(F.lit(START), escape(F.col("role")), F.lit(MESSAGE))))
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     size = F.octet_length("head") + F.octet_length("text") + len(END)

@@ -344,3 +344,19 @@ def test_the_labelled_sample_is_bounded_for_each_class(spark):
     texts, toxic = toxicity.labelled_sample(documents, labels, 12, 100)
     assert len(set(texts)) == len(texts) and 0 < toxic.count(1) <= 12 and 0 < toxic.count(0) <= 12
     assert all((int(t.split()[1]) % 4 == 0) == bool(x) for t, x in zip(texts, toxic))
+
+
+def test_control_strings_cannot_be_split_over_parts(spark):
+    """The turns are made up for the test."""
+    rows = []
+    for control in ("<|end|>", "<|start|>", "</s>", "[/INST]", "<~|end|>", "a\uffff1b\uffff0"):
+        for i in range(len(control) + 1):
+            parts = [{"type": "text", "text": control[:i]}, {"type": None, "text": control[i:]}, {"type": "image", "ref": "r", "tokens": 7}, {"type": "text", "text": "<"}]
+            rows.append((len(rows), 0, "user", parts, control))
+    turns = spark.createDataFrame(rows, f"conv_id long, turn int, role string, parts array<{chat_format.PART}>, control string")
+    made = chat_format.format_conversations(turns).withColumn("turns", chat_format.read_turns(F.col("formatted")))
+    found = {r["conv_id"]: r for r in made.collect()}
+    for i, *_, control in rows:
+        r = found[i]
+        assert len(r["turns"]) == 1 and r["turns"][0]["text"] == control + "<|image|>" + "<" and r["attachment_tokens"] == 7
+        assert r["formatted"].count("<|end|>") == 1 and "[/INST]" not in r["formatted"] and "</s>" not in r["formatted"]

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -69,3 +70,16 @@ def test_all_stages(spark, tables):
     frame(spark, docs).write.parquet(f"{tables}/documents.parquet")
     found = [r["doc_id"] for r in corpus_pipeline.run(spark, tables).collect()]
     assert sorted(found, key=str) == sorted([*range(0, 60, 2), 100, None, None], key=str)
+
+
+def test_columns_named_like_results_are_carried_along(spark, tables):
+    clash = ["n_words", "n_removed", "runs", "items", "contaminated", "fingerprint", "ids", "score"]
+    a, b = prose("a"), prose("b")
+    docs = spark.createDataFrame([(101, a), (102, b + " " + a), (103, a + " " + prose("benchmark", 20))], "doc_id long, text string")  # without labels
+    docs = docs.select("*", *[F.concat(F.lit(c), "doc_id").alias(c) for c in clash])
+    for stage in (corpus_pipeline.drop_toxic, corpus_pipeline.drop_near_copies, corpus_pipeline.cut_repeated_passages, corpus_pipeline.drop_contaminated):
+        kept = stage(spark, docs, tables)
+        assert kept.columns == docs.columns
+        found = kept.collect()
+        assert found and all(r[c] == f"{c}{r['doc_id']}" for r in found for c in clash)
+    assert corpus_pipeline.encode(spark, docs, tables).count() == 3
