@@ -26,22 +26,31 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return simhash.keep_one(docs)
 
 
+def with_plain_names(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """The documents with columns other than id and text under names that no operator uses, and those names."""
+    names = {c: f"_input_{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")}
+    return docs.select("doc_id", "text", *[F.col(f"`{c}`").alias(name) for c, name in names.items()]), names
+
+
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that an earlier one holds; those with nothing left go."""
-    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    kept = substring_dedup.remove_repeats(docs, carry=others).where("n_removed < n_words or n_words = 0")
-    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    rows, names = with_plain_names(docs)
+    kept = substring_dedup.remove_repeats(rows, carry=list(names.values())).where("n_removed < n_words or n_words = 0")
+    size = {"n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {}
+    return kept.select(*[size.get(c, F.col(names.get(c, c))).alias(c) for c in docs.columns])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without benchmark passages."""
-    found = decontaminate.find_contamination(docs, read(spark, sf_dir, "benchmark"), carry=docs.columns)
-    return found.where("not contaminated").select(docs.columns)
+    rows, names = with_plain_names(docs)
+    found = decontaminate.find_contamination(rows, read(spark, sf_dir, "benchmark"), carry=rows.columns).where("not contaminated")
+    return found.select(*[F.col(names.get(c, c)).alias(c) for c in docs.columns])
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, beside its id, language and source."""
-    return docs.select("doc_id", "lang", "source", byte_bpe.encode(F.col("text"), byte_bpe.default_ranks()).alias("ids"))
+    known = [c for c in ("doc_id", "lang", "source") if c in docs.columns]
+    return docs.select(*known, byte_bpe.encode(F.col("text"), byte_bpe.default_ranks()).alias("ids"))
 
 
 STAGES = [
