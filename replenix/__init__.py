@@ -14,11 +14,4 @@ Layout:
   streaming/  Structured Streaming jobs for arriving sales and stock updates
 """
 
-import sys
-
-from pyspark import cloudpickle
-
 __version__ = "0.1.0"
-
-# Functions for Spark's Python workers take their code along, so executors need no installation of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
