@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from replenix.functions import parsing, rules
-from replenix.operators import audit, cleaning, inventory as inv, pricing, purchasing, series
+from replenix.operators import audit, availability, cleaning, inventory as inv, pricing, purchasing, series
 from replenix.operators.forecast import native
 from replenix.plans.common import AS_OF, Inputs
 from replenix.session import run_dir
@@ -56,6 +56,12 @@ def stock_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return audit.stock_reconciliation(i.t.inventory, i.t.deliveries, series.daily_demand(i.sales))
 
 
+def stock_availability(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """How long each SKU was out of stock up to the end of ``as_of``, and how much stock it held on average."""
+    tables = Inputs(spark, root).t
+    return availability.stock_availability(tables.inventory, tables.stock_updates, as_of + dt.timedelta(days=1))
+
+
 def event_impact(spark: SparkSession, root: str) -> DataFrame:
     """Measured demand effect of each calendar event per category, beside the listed one."""
     i = Inputs(spark, root)

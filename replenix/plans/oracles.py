@@ -760,6 +760,25 @@ sums AS (
 )""", body="""SELECT sku_id, from_date, to_date, opening AS opening_stock, r AS received_qty, s AS sold_qty, opening + r - s AS expected_stock,
   counted AS counted_stock, counted - (opening + r - s) AS discrepancy FROM sums""")
 
+ORACLES["stock_availability"] = """
+WITH readings AS (
+  SELECT sku_id, loaded_at AS t, 0 AS u, NULL AS seq, current_stock AS stock FROM inventory
+  UNION ALL SELECT sku_id, updated_at, 1, seq, new_stock FROM stock_updates
+),
+valid AS (SELECT *, epoch_us(t) AS us FROM readings WHERE sku_id IS NOT NULL AND stock IS NOT NULL AND epoch_us(t) < epoch_us(TIMESTAMP '2026-01-01')),
+one AS (
+  SELECT *, stock <= 0 AS out, lead(us, 1, epoch_us(TIMESTAMP '2026-01-01')) OVER (PARTITION BY sku_id ORDER BY us) - us AS held
+  FROM (SELECT *, row_number() OVER (PARTITION BY sku_id, us ORDER BY u DESC, seq DESC NULLS LAST, stock DESC) AS rn FROM valid) WHERE rn = 1
+),
+turns AS (SELECT *, CASE WHEN out IS DISTINCT FROM lag(out) OVER (PARTITION BY sku_id ORDER BY us) THEN 1 ELSE 0 END AS turn FROM one),
+numbered AS (SELECT *, sum(turn) OVER (PARTITION BY sku_id ORDER BY us) AS spell FROM turns),
+spells AS (SELECT sku_id, spell, sum(held) AS length FROM numbered WHERE out GROUP BY ALL),
+lost AS (SELECT sku_id, sum(length) AS out_us, max(length) AS longest, count(*) AS n FROM spells GROUP BY sku_id)
+SELECT o.sku_id, make_timestamp(min(us)) AS first_reading, sum(held) / 3.6e9 AS known_hours, COALESCE(any_value(out_us), 0) / 3.6e9 AS out_hours,
+  100 * COALESCE(any_value(out_us), 0) / sum(held) AS stockout_pct, CAST(COALESCE(any_value(n), 0) AS INTEGER) AS n_stockouts,
+  COALESCE(any_value(longest), 0) / 3.6e9 AS longest_out_hours, sum(greatest(stock, 0) * held) / sum(held) AS mean_stock
+FROM one o LEFT JOIN lost USING (sku_id) WHERE o.sku_id IN (SELECT sku_id FROM valid WHERE u = 0) GROUP BY o.sku_id"""
+
 ORACLES["event_impact"] = _q(CLEAN_SALES_CTE, DAILY_CTE, """
 totals AS (
   SELECT COALESCE(p.category, 'Unknown') AS category, d.date, sum(d.quantity_sold) AS units
