@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from replenix.functions import rules
 from replenix.operators import cleaning, enrich, inventory as inv, quality, series
-from replenix.operators.forecast import backtest, fitted, native
+from replenix.operators.forecast import backtest, fitted, native, shared
 from replenix.plans.common import AS_OF, Inputs
 from replenix.session import run_dir
 from replenix.sources import schemas
@@ -248,3 +248,19 @@ def forecast_demand(spark: SparkSession, root: str, models=MODELS, horizon: int
     """
     forecasts, metrics = forecast_demand_tables(spark, root, models, horizon)
     return forecasts.join(metrics.select("sku_id", "model", "mape", "rmse", "bias"), ["sku_id", "model"], "left")
+
+
+def forecast_global_model(spark: SparkSession, root: str, start: dt.date = dt.date(2025, 12, 1), horizon: int = 31,
+                          out: str | None = None) -> DataFrame:
+    """Forecasts of one model for all SKUs, for ``horizon`` days from ``start``, beside what was sold on them.
+
+    The model sees sales before ``start`` only. Its design rows are written once, for learning and forecasting.
+    """
+    base = _out(spark, out, "forecast_global_model")
+    i = Inputs(spark, root)
+    series.daily_demand(i.sales).write.parquet(f"{base}/daily")
+    daily = spark.read.parquet(f"{base}/daily")
+    shared.design(daily, i.t.products, i.t.holidays, i.t.calendar_events, start, horizon).write.parquet(f"{base}/design")
+    forecast = shared.forecast(spark.read.parquet(f"{base}/design"))
+    sold = daily.select("sku_id", "date", F.col("quantity_sold").alias("actual"))
+    return forecast.join(sold, ["sku_id", "date"], "left").fillna(0.0, ["actual"])
