@@ -25,13 +25,18 @@ RESULT = "struct<lang:string,score:double,accepted:boolean>"
 def learn(documents: DataFrame, per_language: int = 200, longest: int = 20_000) -> dict[str, bytes]:
     """A dictionary for each ``lang``, from at most ``per_language`` whole texts of up to ``longest`` characters.
 
-    Texts are taken in the order of a hash of their id, until the dictionary is full.
+    Texts are taken in the order of a hash of their id, until the dictionary is full. Rows
+    are ranked by hashes alone, so that no task gathers texts, and only the chosen few
+    texts are fetched. A row that repeats an id and its text adds nothing to a dictionary.
     """
-    order = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "text"))
-    known = documents.where(F.col("lang").isNotNull() & F.length("text").between(1, longest))
-    rows = known.select("doc_id", "lang", "text").withColumn("n", order).where(F.col("n") <= per_language).collect()
+    keys = ["lang", "_id", "_text"]
+    known = documents.where(F.col("lang").isNotNull() & F.length("text").between(1, longest)).select(
+        "lang", F.xxhash64("doc_id").alias("_id"), F.xxhash64("text").alias("_text"), "text")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("_id", "_text"))
+    first = known.select(keys).withColumn("_place", place).where(F.col("_place") <= per_language).select(keys).distinct()
+    rows = known.join(F.broadcast(first), keys).groupBy(keys).agg(F.min("text").alias("text")).collect()
     found: dict[str, bytes] = {}
-    for row in sorted(rows, key=lambda r: (r["lang"], r["n"])):
+    for row in sorted(rows, key=lambda r: (r["lang"], r["_id"], r["_text"])):
         held = found.get(row["lang"], b"")
         if len(held) < DICTIONARY_BYTES:
             found[row["lang"]] = held + row["text"].encode() + b"\n"

@@ -4,7 +4,7 @@ import hashlib
 
 import pytest
 
-from replenix.llm import jobs
+from replenix.llm import jobs, language_id
 
 SHA = lambda text: hashlib.sha256(text.encode()).hexdigest()
 DOCS = [(1, "mail a@b.de or +1 (017) 555-7713, card 4111 1111 1111 1111"), (2, None), (3, ""), (4, "call (555) 010-9999 from 10.0.0.1"), (5, "plain words")]
@@ -39,3 +39,12 @@ def test_alignment_digests(spark, tables):
     found = by_id(jobs.align_tokenizers(spark, tables))
     assert len(found) == len(DOCS) and tuple(found[2])[1:] == (0, 0, 0, 0, 0, 0, "")
     assert len(found[5]["groups_sha256"]) == 64 and found[5]["n_links"] >= max(found[5]["n_a"], found[5]["n_b"])
+
+
+def test_language_samples_count_repeated_rows_once_and_keep_rows_without_id(spark):
+    rows = [(1, "one two", "en", "x"), (1, "one two", "en", "x"), (None, "un deux", "fr", "x"), (2, None, "en", "x"), (3, "", "fr", "x"), (4, "three", None, "x")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, _place string")
+    assert language_id.learn(documents) == {"en": b"one two\n", "fr": b"un deux\n"}
+    many = spark.range(500).selectExpr("id AS doc_id", "concat('text ', id) AS text", "'en' AS lang")
+    assert language_id.learn(many, per_language=20)["en"].count(b"\n") == 20
+    assert language_id.learn(documents.limit(0)) == {}
