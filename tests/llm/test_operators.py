@@ -147,15 +147,22 @@ def test_benchmark_passages(spark, texts):
         assert (r["n_words"], r["n_hit"], r["items"], r["contaminated"]) == (len(words), len(hit), sorted(names), bool(hit)), i
 
 
-def test_benchmark_passes_keep_every_row(spark, monkeypatch):
-    """Many small passes find what one finds, also for missing and repeated ids."""
+def test_benchmark_passages_keep_every_row(spark):
+    """Every row gives one, also for missing and repeated ids; a bitmap that picks nearly all words changes nothing."""
     item = lambda i: " ".join(f"w{i}x{k}" for k in range(12))
     benchmark = spark.createDataFrame([(f"b{i}", item(i)) for i in range(8)], "item_id string, text string")
     docs = spark.createDataFrame([(None, item(0)), (None, item(1) + " a " + item(2)), (None, "a"), (5, item(3)), (5, item(3)), (6, None)],
                                  "doc_id long, text string")
     once = sorted(map(str, decontaminate.find_contamination(docs, benchmark).collect()))
-    monkeypatch.setattr(decontaminate, "PASS_BYTES", 200)
-    assert len(once) == 6 and sorted(map(str, decontaminate.find_contamination(docs, benchmark).collect())) == once
+    assert [(r["n_hit"], r["items"]) for r in decontaminate.find_contamination(docs.where("text like '% a %'"), benchmark).collect()] == [(24, ["b1", "b2"])]
+    assert len(once) == 6 and sorted(map(str, decontaminate.find_contamination(docs, benchmark, filter_bits=64).collect())) == once
+
+
+def test_benchmark_passages_in_a_very_long_text(spark):
+    """A text of one repeated word, and an item that repeats it too: each place counts once."""
+    benchmark = spark.createDataFrame([("b", "so " * 30), ("c", "la la")], "item_id string, text string")
+    r = decontaminate.find_contamination(frame(spark, ["so " * 300_000 + "la", "la " * 3]), benchmark).orderBy("doc_id").collect()
+    assert [(x["n_words"], x["n_hit"], x["items"]) for x in r] == [(300_001, 300_000, ["b"]), (3, 3, ["c"])]
 
 
 def test_proximity_matches(spark):
