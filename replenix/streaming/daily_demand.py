@@ -23,6 +23,9 @@ from replenix.functions import calendar
 from replenix.operators import cleaning
 from replenix.sources import schemas
 
+# Bytes of waiting files that one batch takes. Every batch has fixed costs, and a single file keeps only one core busy.
+BATCH_BYTES = 256 << 20
+
 
 def late_condition(lateness_days: int = 3):
     """True for lines received at or after sale date + lateness + 1 days, 00:00 UTC."""
@@ -50,15 +53,16 @@ def _writer(spark: SparkSession, aliases: DataFrame, holidays: DataFrame, out: s
 
 
 def run_daily_demand_stream(spark: SparkSession, inbox: str, aliases: DataFrame, holidays: DataFrame, out: str,
-                            checkpoint: str, lateness_days: int = 3, files_per_batch: int = 1,
+                            checkpoint: str, lateness_days: int = 3, files_per_batch: int | None = None,
                             available_now: bool = True):
     """Start (and with ``available_now`` run to completion) the stream over ``inbox``.
 
-    ``inbox`` holds Parquet files of raw sales lines with the upload schema.
+    ``inbox`` holds Parquet files of raw sales lines with the upload schema. A batch takes waiting files
+    up to ``BATCH_BYTES``, or ``files_per_batch`` of them.
     Returns the streaming query handle.
     """
-    stream = (spark.readStream.schema(schemas.SALES_RAW).option("maxFilesPerTrigger", files_per_batch)
-                   .parquet(inbox))
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    stream = spark.readStream.schema(schemas.SALES_RAW).option(*limit).parquet(inbox)
     writer = (stream.writeStream.foreachBatch(_writer(spark, aliases, holidays, out, lateness_days))
                     .option("checkpointLocation", checkpoint))
     query = writer.trigger(availableNow=True).start() if available_now else writer.start()

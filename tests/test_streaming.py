@@ -38,6 +38,21 @@ def test_daily_stream_matches_batch_and_survives_restart(spark, data_dir, scratc
     assert late == cs.where(dd.late_condition(3)).count() and late > 0
 
 
+def test_waiting_files_share_batches_up_to_a_size(spark, data_dir, scratch, monkeypatch):
+    i = Inputs(spark, os.path.join(data_dir, "sf0.001"))
+    inbox = f"{scratch}/inbox"
+    _stage(i.t.sales_raw, inbox, "received_at", 3)
+    results, batches = [], []
+    for name, size in (("together", dd.BATCH_BYTES), ("single", 1)):
+        monkeypatch.setattr(dd, "BATCH_BYTES", size)
+        out = f"{scratch}/{name}"
+        dd.run_daily_demand_stream(spark, inbox, i.t.sku_aliases, i.t.holidays, out, f"{scratch}/{name}_ckpt")
+        results.append(sorted(map(tuple, dd.daily_demand_result(spark, out).collect())))
+        batches.append(spark.read.parquet(f"{out}/partials").select("batch_id").distinct().count())
+    assert batches == [1, 3]
+    assert results[0] == results[1]
+
+
 def test_stock_alert_stream_matches_batch(spark, data_dir, scratch):
     root = os.path.join(data_dir, "sf0.001")
     i = Inputs(spark, root)
