@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
@@ -70,6 +71,14 @@ def replay(demand: Iterable[float], lead: int, least_order: int, least_stock: in
             "stockout_days": stockouts, "n_orders": orders, "ordered_units": float(ordered), "mean_stock": float(Fraction(held) / days)}
 
 
+def histories(series: DataFrame) -> DataFrame:
+    """Each SKU's days as two arrays of numbers, positions from 0 and units.
+
+    Python gets them as compact arrays. Days as records would each become a Python object, many times their size.
+    """
+    return series.select("sku_id", "n", F.transform("days", lambda day: day["t"] - 1).alias("at"), F.col("days.q").alias("units"))
+
+
 def simulate_reorder_policy(series: DataFrame, policy: DataFrame) -> DataFrame:
     """How much demand each SKU's history would have met under the reorder policy, and with how much stock.
 
@@ -80,12 +89,11 @@ def simulate_reorder_policy(series: DataFrame, policy: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for r in batch.itertuples():
-                demand = [0.0] * r.n
-                for day in r.days:
-                    demand[day["t"] - 1] = day["q"]
-                rows.append({"sku_id": r.sku_id} | replay(demand, r.lead_time_days, r.min_order_qty, r.min_stock_level))
+                demand = np.zeros(r.n)
+                demand[r.at] = r.units
+                rows.append({"sku_id": r.sku_id} | replay(demand.tolist(), r.lead_time_days, r.min_order_qty, r.min_stock_level))
             if rows:
                 yield pd.DataFrame(rows)
 
     terms = policy.select("sku_id", "lead_time_days", "min_order_qty", F.coalesce("min_stock_level", F.lit(rules.DEFAULT_MIN_STOCK)).alias("min_stock_level"))
-    return series.select("sku_id", "n", "days").join(terms, "sku_id").mapInPandas(run, SIMULATION)
+    return histories(series).join(terms, "sku_id").mapInPandas(run, SIMULATION)

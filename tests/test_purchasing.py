@@ -49,6 +49,13 @@ def test_every_sku_with_a_policy_and_sales_is_replayed(spark, data_dir):
         assert 0 <= r["lost_units"] <= r["demand_units"] and r["mean_stock"] >= 0 and r["stockout_days"] <= r["n_days"]
 
 
+def test_histories_reach_python_as_arrays_of_numbers(spark):
+    series = spark.sql("SELECT 'A' AS sku_id, 4 AS n, array(named_struct('t', 1, 'q', 2.5D), named_struct('t', 4, 'q', 1D)) AS days")
+    found = purchasing.histories(series)
+    assert [found.schema[c].dataType.elementType.simpleString() for c in ("at", "units")] == ["int", "double"]
+    assert tuple(found.first()) == ("A", 4, [0, 3], [2.5, 1.0])
+
+
 def test_prices_in_local_currency_are_converted(spark):
     sales = spark.createDataFrame([("A", D(2025, 1, 5), p) for p in (2.0, 1.0, 4.0, 4.1, 60.0, 0.0)] + [("A", D(2025, 2, 5), 60.0), ("X", D(2025, 1, 5), 3.0), ("X", D(2025, 1, 5), 5.0), (None, D(2025, 1, 5), 2.0)],
                                   "sku_id string, date date, price double")
