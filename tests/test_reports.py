@@ -1,6 +1,7 @@
 """Report branches: trend grains and label capping, histogram edges, one-row reports on empty input."""
 
 import datetime as dt
+import re
 
 from replenix.operators import reports
 
@@ -47,3 +48,11 @@ def test_sales_summary_growth(spark):
     s = _sales(spark, [D(2025, 7, 1), D(2025, 7, 2), D(2025, 6, 30), D(2024, 12, 28)])
     r = reports.sales_summary(s, D(2025, 7, 1), D(2025, 12, 31)).first()
     assert (r.units, r.prior_units, r.growth_pct, r.revenue) == (2.0, 1.0, 100.0, 4.0)
+
+
+def test_profile_counts_duplicate_rows_without_moving_their_text(spark, capsys):
+    rows = [("a", None), (None, "a"), ("a", "b"), ("a", "b"), (None, None), (None, None), ("b", "a")]
+    found = reports.profile_table(spark.createDataFrame(rows, "x string, y string"))
+    assert {(r.column_name, r.n_rows, r.n_null, r.n_distinct, r.n_duplicate_rows) for r in found.collect()} == {("x", 7, 3, 2, 2), ("y", 7, 3, 2, 2)}
+    found.explain("formatted")
+    assert not re.search(r"hashpartitioning\(x#\d+, y#\d+", capsys.readouterr().out)
