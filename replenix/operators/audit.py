@@ -8,7 +8,7 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from replenix.functions import rules
+from replenix.functions import digests, rules
 
 
 def _ordered(columns: Sequence[str]) -> Column:
@@ -21,13 +21,15 @@ def deduplicate_lines(lines: DataFrame, key: str = "record_id", arrival: Sequenc
 
     Ties of arrival go to the lowest values of the other columns in their
     order, NULL last. Copies conflict if they differ in a column other than
-    ``arrival``. All of it is one aggregate that combines before the shuffle, so a line may have any number of copies.
+    ``arrival``, which their digests tell. All of it is one aggregate that combines before the shuffle, so a line may
+    have any number of copies, and only the first one's values are moved.
     """
     content = [c for c in lines.columns if c not in (key, *arrival)]
+    one, two = digests.row_digest(content)
     best = lines.groupBy(key).agg(F.min(_ordered([*arrival, *content])).alias("_row"), F.count(F.lit(1)).alias("n_copies"),
-                                  F.min(_ordered(content)).alias("_low"), F.max(_ordered(content)).alias("_high"))
+                                  ((F.min(one) != F.max(one)) | (F.min(two) != F.max(two))).alias("conflicting"))
     return best.select(*[F.col(key) if c == key else F.col(f"_row.{c}").alias(c) for c in lines.columns],
-                       "n_copies", (~F.col("_low").eqNullSafe(F.col("_high"))).alias("conflicting"))
+                       "n_copies", "conflicting")
 
 
 def dropped_copies(lines: DataFrame, kept: DataFrame, key: str = "record_id") -> DataFrame:

@@ -117,6 +117,11 @@ def test_each_line_is_kept_once(spark):
     assert {tuple(r)[:5] for r in again} == {tuple(r)[:5] for r in kept.collect()} and all(r["n_copies"] == 1 and not r["conflicting"] for r in again)
 
 
+def test_only_the_first_copy_s_values_are_moved(spark, capsys):
+    audit.deduplicate_lines(spark.createDataFrame([], LINES)).explain("formatted")
+    assert len(re.findall(r"partial_(?:min|max)\((?:named_)?struct", capsys.readouterr().out)) == 1
+
+
 def test_dropped_and_kept_copies_add_up(spark, data_dir, scratch):
     kept = audits.deduplicate_sales(spark, os.path.join(data_dir, "odd"), out=f"{scratch}/out")
     lines = spark.read.parquet(os.path.join(data_dir, "odd", "sales_raw.parquet")).count()
