@@ -70,3 +70,11 @@ def test_gap_filling_keeps_totals(spark):
     assert t1 == t2
     spans = dense.groupBy("sku_id").agg(F.count("*").alias("n"), F.datediff(F.max("date"), F.min("date")).alias("s")).collect()
     assert all(r.n == r.s + 1 for r in spans)
+
+
+def test_gap_filling_shuffles_only_days_that_sold(spark, capsys):
+    day = lambda d: dt.date(2025, 1, d)
+    dense = series.fill_date_gaps(spark.createDataFrame([("A", day(1), 2.0), ("A", day(4), 3.0), ("B", day(2), 1.0)], "sku_id string, date date, quantity_sold double"))
+    dense.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert sorted(map(tuple, dense.collect())) == [("A", day(1), 2.0, False), ("A", day(2), 0.0, True), ("A", day(3), 0.0, True), ("A", day(4), 3.0, False), ("B", day(2), 1.0, False)]
