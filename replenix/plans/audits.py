@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from replenix.functions import parsing, rules
 from replenix.operators import audit, availability, cleaning, inventory as inv, pricing, purchasing, series
@@ -41,12 +41,19 @@ def scan_uploads(spark: SparkSession, root: str, out: str | None = None) -> Data
 
 
 def deduplicate_sales(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Every till line once, as it first arrived. Writes ``lines`` and ``dropped_copies``."""
+    """Every till line once, as it first arrived. Writes ``lines`` and ``dropped_copies``.
+
+    Most lines have no copies. All are shuffled once to count them, and only repeated ones are compared.
+    """
     base = _out(spark, out, "deduplicate_sales")
     lines = Inputs(spark, root).t.sales_raw
-    audit.deduplicate_lines(lines).write.parquet(f"{base}/lines")
+    lines.withColumn("n_copies", F.count(F.lit(1)).over(Window.partitionBy("record_id"))).write.parquet(f"{base}/counted")
+    counted = spark.read.parquet(f"{base}/counted")
+    repeated = counted.where("n_copies > 1").select(lines.columns)
+    single = counted.where("n_copies = 1").withColumn("conflicting", F.lit(False))
+    single.unionByName(audit.deduplicate_lines(repeated)).write.parquet(f"{base}/lines")
     kept = spark.read.parquet(f"{base}/lines")
-    audit.dropped_copies(lines, kept).write.parquet(f"{base}/dropped_copies")
+    audit.dropped_copies(repeated, kept).write.parquet(f"{base}/dropped_copies")
     return kept
 
 

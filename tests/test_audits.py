@@ -129,6 +129,13 @@ def test_dropped_and_kept_copies_add_up(spark, data_dir, scratch):
     assert kept.agg(F.sum("n_copies")).first()[0] == lines == kept.count() + dropped
 
 
+def test_only_repeated_lines_are_compared(spark, data_dir, scratch, monkeypatch):
+    compared, find = [], audit.deduplicate_lines
+    monkeypatch.setattr(audit, "deduplicate_lines", lambda lines: compared.append(lines.count()) or find(lines))
+    kept = audits.deduplicate_sales(spark, os.path.join(data_dir, "odd"), out=f"{scratch}/out")
+    assert compared == [kept.where("n_copies > 1").agg(F.sum("n_copies")).first()[0]]
+
+
 def test_counts_come_before_the_days_trade(spark):
     at = lambda d, h=6: dt.datetime(2025, 12, d, h)
     loads = spark.createDataFrame([("A", "a", 10.0, at(1)), ("A", "a", 12.0, at(1, 9)), ("A", "a", None, at(1, 10)), ("A", "a", 20.0, at(5)), ("B", "b", 1.0, at(1))],
