@@ -63,10 +63,17 @@ def design(daily: DataFrame, products: DataFrame, holidays: DataFrame, events: D
     """A row per SKU and day of each period since its first sale, with ``x_`` columns and the ``quantity`` sold (NULL in period 0)."""
     history = daily.where(F.col("date") < F.lit(start)).select("sku_id", "date", "quantity_sold")
     levels = period_levels(history, products, start, horizon)
+    ago = F.datediff(F.lit(start), "date")
+    sold = (history.groupBy("sku_id", F.ceil(ago / horizon).cast("int").alias("period"))
+            .agg(F.map_from_entries(F.collect_list(F.struct("date", "quantity_sold"))).alias("_sold")))
+    # A period's sales are joined as one value, and its days unfold last, spread over all cores: only short rows are shuffled.
+    spark = daily.sparkSession
+    n = max(spark.sparkContext.defaultParallelism * 4, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    rows = levels.join(sold, ["sku_id", "period"], "left").repartition(n, "period", "sku_id")
     day = F.date_add(F.lit(start), F.col("_day") - F.col("period") * horizon)
-    rows = levels.withColumn("_day", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1)))).withColumn("date", day)
+    rows = rows.withColumn("_day", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1)))).withColumn("date", day)
+    rows = rows.withColumn("quantity_sold", F.col("_sold")[F.col("date")]).drop("_sold")
     rows = rows.join(F.broadcast(calendar_effects(holidays, events)), "date", "left").fillna(0.0, ["holiday", "event"])  # at most one row a day
-    rows = rows.join(history, ["sku_id", "date"], "left")
     rows = rows.withColumn("same_weekday", F.get("weekday_levels", F.weekday("date")))
     flag = lambda condition: condition.cast("double")
     effects = {"holiday": F.col("holiday"), "event": F.col("event"), "payday": flag(calendar.is_payday("date", "late_month")),

@@ -71,3 +71,10 @@ def test_levels_use_only_days_before_their_period(spark, tables, horizon):
         level = total(28) / min(known, 28)
         for w in shared.WINDOWS:
             assert r[f"mean_{w}"] == pytest.approx((total(w) + 14 * level) / (min(known, w) + 14))
+
+
+def test_design_rows_are_made_in_many_tasks(spark, tables):
+    """Few short rows unfold into all days of all SKUs, which may not happen in one task."""
+    daily, t = tables
+    design = shared.design(daily, t.products, t.holidays, t.calendar_events, START, HORIZON)
+    assert design.select(F.spark_partition_id().alias("part")).distinct().count() > 4
