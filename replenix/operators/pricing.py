@@ -4,16 +4,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from replenix.session import run_dir
+
+BROADCAST_SKUS = 100_000  # about 10 MB of ids and prices
+
+
+def beside_sales(per_sku: DataFrame) -> DataFrame:
+    """A stored table with one row per SKU, marked for joins that never sort sales: a hot SKU's lines would be sorted in one task.
+
+    Up to ``BROADCAST_SKUS`` rows go to all tasks. More are shuffled by SKU, and each task keeps only its own in memory.
+    """
+    few = per_sku.limit(BROADCAST_SKUS + 1).count() <= BROADCAST_SKUS
+    return per_sku.hint("broadcast" if few else "shuffle_hash")
+
 
 def reference_prices(sales: DataFrame, products: DataFrame) -> DataFrame:
     """``reference_price`` per SKU: its catalogue price, or the exact median of its sales prices if the catalogue has none.
 
-    Prices are counted by value first, so a hot SKU sends each price once.
+    Prices are counted by value first, so a hot SKU sends each price once. The result is stored in the work folder.
     """
-    listed = products.where(F.col("base_price") > 0).groupBy("sku_id").agg(F.min("base_price").alias("reference_price"))
-    unlisted = sales.where("price > 0 and sku_id is not null").join(listed, "sku_id", "left_anti")
+    spark = sales.sparkSession
+    path = run_dir(spark, "reference_prices")
+    listed = products.where(F.col("base_price") > 0).groupBy("sku_id").agg(F.min("base_price").cast("double").alias("reference_price"))
+    listed.write.parquet(f"{path}/listed")
+    unlisted = sales.where("price > 0 and sku_id is not null").join(beside_sales(spark.read.parquet(f"{path}/listed")), "sku_id", "left_anti")
     counted = unlisted.groupBy("sku_id", "price").agg(F.count(F.lit(1)).alias("_n"))
-    return listed.unionByName(counted.groupBy("sku_id").agg(F.percentile("price", F.lit(0.5), F.col("_n")).alias("reference_price")))
+    counted.groupBy("sku_id").agg(F.percentile("price", F.lit(0.5), F.col("_n")).alias("reference_price")).write.parquet(f"{path}/unlisted")
+    return spark.read.parquet(f"{path}/listed", f"{path}/unlisted")
 
 
 def repair_prices(sales: DataFrame, products: DataFrame, rates: DataFrame) -> DataFrame:
@@ -24,7 +41,7 @@ def repair_prices(sales: DataFrame, products: DataFrame, rates: DataFrame) -> Da
     without a price are ``missing``, and those that nothing explains ``unresolved``; both have no repaired price.
     """
     monthly = rates.where(F.col("exchange_rate") > 0).groupBy(F.col("period").alias("_period")).agg(F.min("exchange_rate").alias("_rate"))
-    priced = sales.join(reference_prices(sales, products), "sku_id", "left").join(monthly, F.date_format("date", "yyyy-MM") == F.col("_period"), "left")
+    priced = sales.join(beside_sales(reference_prices(sales, products)), "sku_id", "left").join(monthly, F.date_format("date", "yyyy-MM") == F.col("_period"), "left")
     fits = lambda price: F.coalesce((2 * price >= F.col("reference_price")) & (price <= 2 * F.col("reference_price")), F.lit(False))
     in_dollars = F.col("price") / F.col("_rate")
     status = (F.when(F.coalesce(F.col("price") <= 0, F.lit(True)), "missing").when(fits(F.col("price")), "kept")

@@ -67,6 +67,22 @@ def test_prices_in_local_currency_are_converted(spark):
         ("A", 0.0, 2.0, "missing", None), ("A", 60.0, 2.0, "unresolved", None), ("X", 3.0, 4.0, "kept", 3.0), ("X", 5.0, 4.0, "kept", 5.0), (None, 2.0, None, "unresolved", None)], key=str)
 
 
+@pytest.mark.parametrize("broadcast_skus", [100, 0])
+def test_sales_are_not_sorted_to_find_their_reference_prices(spark, monkeypatch, capsys, broadcast_skus):
+    monkeypatch.setattr(pricing, "BROADCAST_SKUS", broadcast_skus, raising=False)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if all tables were large
+    try:
+        sales = spark.createDataFrame([("A", D(2025, 1, 5), 3.0), ("X", D(2025, 1, 5), 3.0), ("X", D(2025, 1, 6), 5.0), (None, D(2025, 1, 5), 2.0)], "sku_id string, date date, price double")
+        products = spark.createDataFrame([("A", 2.0)], "sku_id string, base_price double")
+        repaired = pricing.repair_prices(sales, products, spark.createDataFrame([("2025-01", 30.0)], "period string, exchange_rate double"))
+        repaired.explain()
+        assert "SortMergeJoin [sku_id" not in capsys.readouterr().out
+        assert sorted((r["sku_id"] or "", r["price"], r["reference_price"]) for r in repaired.collect()) == [("", 2.0, None), ("A", 3.0, 2.0), ("X", 3.0, 4.0), ("X", 5.0, 4.0)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_promotions_are_compared_within_their_month(spark):
     row = lambda month, promoted, units, price=2.0: ("A", D(2025, month, 3), promoted, float(units), price)
     lines = spark.createDataFrame([row(1, True, 6), row(1, True, 4), row(1, False, 2), row(1, False, 4), row(2, True, 99), row(3, False, 99), row(1, None, 50), row(1, True, 50, None)],
