@@ -182,6 +182,7 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW, bucket_limit: int
                                           ["text", "n_words", "n_removed"])
 
     lists = find_repeats(documents, window, bucket_limit).groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
-    result = F.arrow_udf(run, "struct<text:binary,n_words:long,n_removed:long>")(F.col("text").cast("binary"), "runs")
+    # As a deterministic function it would run a second time, in Python workers of its own, for a filter on what it returns.
+    result = F.arrow_udf(run, "struct<text:binary,n_words:long,n_removed:long>").asNondeterministic()(F.col("text").cast("binary"), "runs")
     return (documents.select("doc_id", "text", *carry).join(lists, "doc_id", "left").select("doc_id", *carry, result.alias("r"))
             .select("doc_id", *carry, F.col("r.text").cast("string").alias("text"), "r.n_words", "r.n_removed"))

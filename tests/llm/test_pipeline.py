@@ -1,6 +1,7 @@
 """The stages from documents to token ids, on rows with missing and repeated ids. All texts here are made up for the tests."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,6 +54,11 @@ def test_repeated_passages_are_cut_row_by_row(spark, tables):
     assert all(r["n_chars"] == len(r["text"]) and r["source"] == "web" for r in result.collect())
 
 
+def test_passages_are_cut_in_one_python_step(spark, tables, capsys):
+    corpus_pipeline.cut_repeated_passages(spark, frame(spark, [(1, prose(1)), (2, prose(1))]), tables).explain()
+    assert len(re.findall(r"\bArrowEvalPython\b", capsys.readouterr().out)) == 1
+
+
 def test_benchmark_passages_drop_only_their_own_rows(spark, tables):
     a, leak = prose("a"), prose("b") + " " + prose("benchmark", 20)
     docs = frame(spark, [(1, a), (1, a), (1, leak), (None, a), (None, leak)])
